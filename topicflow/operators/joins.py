@@ -31,6 +31,11 @@ def _interval(ms: int) -> Column:
     return F.expr(f"INTERVAL '{int(ms)}' MILLISECOND")
 
 
+def _distinct(df: DataFrame, keys: list[str]) -> DataFrame:
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+
+
 def _prefixed(df: DataFrame, prefix: str, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
@@ -75,8 +80,8 @@ def interval_join(
             lhs = lhs.dropDuplicates([f"l_{c}" for c in RECORD_ID] + [lt] + lkeys[1:])
             rhs = rhs.dropDuplicates([f"r_{c}" for c in RECORD_ID] + [rt])
     elif dedup:
-        lhs = lhs.repartition(*lkeys).dropDuplicates(lkeys + [f"l_{c}" for c in RECORD_ID])
-        rhs = rhs.repartition(*rkeys).dropDuplicates(rkeys + [f"r_{c}" for c in RECORD_ID])
+        lhs = _distinct(lhs.repartition(*lkeys), lkeys + [f"l_{c}" for c in RECORD_ID])
+        rhs = _distinct(rhs.repartition(*rkeys), rkeys + [f"r_{c}" for c in RECORD_ID])
 
     cond = F.col(rt).between(F.col(lt) - _interval(w), F.col(lt) + _interval(w))
     for a, b in zip(lkeys, rkeys):

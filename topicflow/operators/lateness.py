@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicflow.sources.topics import distinct_records
+
 DEFAULT_BLOCK_ROWS = 1_000_000
 
 
@@ -52,7 +54,7 @@ def late_records(
         *tp, "offset", "event_time", F.floor((F.col("offset") - F.col("lo")) / F.col("width")).alias("block")
     )
     tpb = tp + ["block"]
-    distinct = blocked.repartition(*tpb).dropDuplicates(tpb + ["offset"])
+    distinct = distinct_records(blocked.repartition(*tpb), ("block",))
     ms = F.unix_millis(F.col("event_time"))
     inside = Window.partitionBy(*tpb).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     rows = distinct.withColumn("__ms", ms).withColumn("__before", F.max("__ms").over(inside))

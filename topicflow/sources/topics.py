@@ -103,7 +103,13 @@ def distinct_records(df: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     add columns that are functions of the record (they leave the result
     unchanged) so that the step can reuse an existing partitioning.
     """
-    return df.dropDuplicates(list(extra_keys) + list(RECORD_ID))
+    keys = list(extra_keys) + [c for c in RECORD_ID if c not in extra_keys]
+    others = [c for c in df.columns if c not in keys]
+    # Copies are identical, so any value of the other columns is the value.
+    # (A grouping rather than dropDuplicates: the optimizer mishandles a
+    # dropDuplicates whose key columns are projected away before a later
+    # aggregation such as exceptAll.)
+    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 
 
 def write_topic(
