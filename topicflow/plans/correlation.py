@@ -203,3 +203,24 @@ def late_join_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = read_topic(spark, table_path(tables_dir, "left_purchases"))
     right = read_topic(spark, table_path(tables_dir, "right_purchases"))
     return late_record_rows(left.unionByName(right))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# running maximum over each whole topic partition, as the definition states it.
+
+LATE_RECORDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, partition, "offset", timestamp AS event_time FROM left_purchases
+  UNION
+  SELECT DISTINCT topic, partition, "offset", timestamp AS event_time FROM right_purchases
+), s AS (
+  SELECT *, max(event_time) OVER (
+           PARTITION BY topic, partition ORDER BY "offset"
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seen
+  FROM r
+)
+SELECT topic, partition, "offset", event_time, max_seen,
+       epoch_ms(max_seen) - epoch_ms(event_time) AS lateness_ms
+FROM s
+WHERE epoch_ms(max_seen) - epoch_ms(event_time) > 86400000
+"""

@@ -123,3 +123,20 @@ def trace_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(text_records(spark, tables_dir))
     out = important_text_records(records, on_error=QUARANTINE)
     return text_trace(records, out)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Re-read copies are identical rows, so DISTINCT counts them once.
+
+READ_TEXT_TOPIC_SQL = """
+SELECT DISTINCT topic, partition, "offset", decode(key) AS key, decode(value) AS value,
+       timestamp AS event_time
+FROM text_log
+"""
+
+FILTER_IMPORTANT_SQL = """
+SELECT DISTINCT partition, "offset", decode(key) AS key, decode(value) AS value,
+       timestamp AS event_time
+FROM text_log
+WHERE value IS NOT NULL AND contains(decode(value), 'important')
+"""
