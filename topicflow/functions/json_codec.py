@@ -71,15 +71,20 @@ def _text_value(v: Column, t: Column, literal: Column | None, absent: str | None
     return out.when(t != "VOID", as_text)
 
 
-def _double_value(v: Column, t: Column) -> tuple[Column, Column]:
-    """A double field and whether it has a bad type. Absent or null gives 0.0."""
+def _double_value(v: Column, t: Column, literal: Column | None = None) -> tuple[Column, Column]:
+    """A double field and whether it has a bad type. Absent or null gives 0.0.
+
+    The parser keeps ``-0.0`` as a decimal zero; given the field's literal
+    text, a zero takes its sign from it.
+    """
     from_text = F.variant_get(v, "$", "string").try_cast("double")
     from_number = F.try_variant_get(v, "$", "double")
-    value = (
-        F.when(v.isNull() | (t == "VOID"), F.lit(0.0))
-        .when(t == "STRING", from_text)
-        .when(_is_numeric(t), from_number)
-    )
+    value = F.when(v.isNull() | (t == "VOID"), F.lit(0.0)).when(t == "STRING", from_text)
+    if literal is not None:
+        # Not literals: the optimizer treats the constants -0.0 and 0.0 as equal.
+        signed_zero = F.when(literal.startswith("-"), -F.abs(from_number)).otherwise(F.abs(from_number))
+        value = value.when(_is_numeric(t) & (from_number == 0.0), signed_zero)
+    value = value.when(_is_numeric(t), from_number)
     bad = (
         _is_container(t)
         | (t == "BOOLEAN")
@@ -128,7 +133,8 @@ def _purchase_parts(
         absent = DEFAULT_CURRENCY if f == "currency" else None
         values[f] = _text_value(field_value[f], field_type[f], literal, absent)
         bad.append(_flag(_is_container(field_type[f])))
-    values["price"], price_bad = _double_value(field_value["price"], field_type["price"])
+    price_literal = _number_literal(raw, "price") if raw is not None else None
+    values["price"], price_bad = _double_value(field_value["price"], field_type["price"], price_literal)
     values["timestamp"], ts_bad = _long_value(field_value["timestamp"], field_type["timestamp"])
     bad += [price_bad, ts_bad]
     record = F.struct(*[values[f].alias(f) for f in PURCHASE_FIELDS])
