@@ -27,6 +27,8 @@ Parsing uses Spark's Variant type, so everything runs inside the JVM.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,23 @@ from topicflow.schemas import (
 from topicflow.session import enable_json_duplicate_keys
 
 _TEXT_FIELDS = ("id", "name", "currency")
+_observations = itertools.count()
+
+
+def _with_decode_metrics(df: DataFrame, kind: str) -> DataFrame:
+    """Publish per-status record counts as observed metrics of the query.
+
+    The metrics node also keeps later filters on ``status`` from being pushed
+    into the decoding projections, where the optimizer would inline the whole
+    parse into the predicate and evaluate it again.
+    """
+    name = f"{kind}_decode_{next(_observations)}"
+    return df.observe(
+        name,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("status") == STATUS_OK).alias("ok"),
+        F.count_if(F.col("status") != STATUS_OK).alias("not_ok"),
+    )
 
 
 def _is_numeric(t: Column) -> Column:
@@ -200,7 +219,7 @@ def decode_purchases(df: DataFrame, value: str = "value") -> DataFrame:
         "status",
         *[F.when(ok, F.col("__rec").getField(f)).alias(f) for f in PURCHASE_FIELDS],
     )
-    return out
+    return _with_decode_metrics(out, "purchase")
 
 
 def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:
@@ -238,7 +257,7 @@ def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:
     status = _top_status(raw, F.col("__parsed"), F.col("__top"), unknown, bad)
     staged = staged.withColumn("status", status)
     ok = F.col("status") == STATUS_OK
-    return staged.select(
+    out = staged.select(
         *[c for c in df.columns],
         "status",
         F.when(ok, first).alias("firstPurchaseDateTime"),
@@ -246,6 +265,7 @@ def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, total).alias("totalPrice"),
         F.when(ok, F.transform(parts, lambda x: x["rec"])).alias("purchases"),
     )
+    return _with_decode_metrics(out, "correlated")
 
 
 def purchase_struct(prefix: str = "") -> Column:

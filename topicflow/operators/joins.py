@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.schemas import PURCHASE_FIELDS, RECORD_ID
+from topicflow.sources.topics import _group_identical
 
 
 def _interval(ms: int) -> Column:
@@ -32,8 +33,7 @@ def _interval(ms: int) -> Column:
 
 
 def _distinct(df: DataFrame, keys: list[str]) -> DataFrame:
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+    return _group_identical(df, keys)
 
 
 def _prefixed(df: DataFrame, prefix: str, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ from topicflow.operators.quality import FAIL, QUARANTINE, keep_good, quarantined
 from topicflow.plans.purchases import decoded_purchases
 from topicflow.schemas import PURCHASE_FIELDS, STATUS_NULL_VALUE, STATUS_OK
 from topicflow.session import table_path
-from topicflow.sources.topics import distinct_records, read_topic, write_topic
+from topicflow.sources.topics import distinct_output, distinct_records, read_topic, write_topic
 
 LEFT_TOPIC = "input-topic-join-1"
 RIGHT_TOPIC = "input-topic-join-2"
@@ -177,10 +177,10 @@ def decode_correlated_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation records read back from their topic, decoded and classified."""
     records = read_topic(spark, table_path(tables_dir, "correlated_log"))
     decoded = decode_correlated(records.withColumnRenamed("value", "payload"), value="payload")
-    return distinct_records(decoded).select(
+    return distinct_output(decoded, (
         "topic", "partition", "offset", "key", "event_time", "status",
         "firstPurchaseDateTime", "secondPurchaseDateTime", "totalPrice", "purchases",
-    )
+    ))
 
 
 def unnest_correlated_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def unnest_correlated_purchases(spark: SparkSession, tables_dir: str) -> DataFra
         "topic", "partition", "offset", F.col("position").cast("int").alias("position"), "key",
         *[F.col("p").getField(f).alias(f) for f in PURCHASE_FIELDS],
     )
-    return distinct_records(out, ("position",)).select("partition", "offset", "position", "key", *PURCHASE_FIELDS)
+    return distinct_output(out, ("partition", "offset", "position", "key", *PURCHASE_FIELDS), ("position",))
 
 
 def late_join_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from topicflow.operators.records import (
 )
 from topicflow.schemas import PURCHASE_FIELDS, STATUS_NULL_NAME, STATUS_OK
 from topicflow.session import table_path
-from topicflow.sources.topics import distinct_records, publish_table, read_topic, write_topic
+from topicflow.sources.topics import distinct_output, distinct_records, publish_table, read_topic, write_topic
 
 NORMALIZE_TOPIC = "json-topic"
 REKEY_TOPIC = "json-select-key-topic"
@@ -43,6 +43,7 @@ MAX_RULES = 10_000
 DECODED_COLUMNS = ("topic", "partition", "offset", "key", "event_time", "status") + PURCHASE_FIELDS
 NORMALIZED_COLUMNS = ("partition", "offset", "key") + PURCHASE_FIELDS + ("event_time", "value")
 ROUTED_COLUMNS = ("target_topic",) + NORMALIZED_COLUMNS
+TRACE_INPUT_COLUMNS = ("topic", "partition", "offset", "key", "event_time", "status") + PURCHASE_FIELDS
 
 
 def decoded_purchases(records: DataFrame) -> DataFrame:
@@ -147,15 +148,15 @@ def run_purchase_job(
     default_topic = {"normalize": NORMALIZE_TOPIC, "rekey": REKEY_TOPIC, "route": BRANCH_TOPIC}[job]
     decoded = decoded_purchases(read_topic(spark, input_path, topics=input_topic or default_topic))
     if job == "route":
-        out = distinct_records(price_routed(decoded, threshold, on_error), ("target_topic",))
+        out = distinct_output(price_routed(decoded, threshold, on_error), ROUTED_COLUMNS, ("target_topic",))
         write_topic(out.withColumn("topic", F.col("target_topic")), output_path, partition_by=["topic"])
     else:
-        out = distinct_records(normalized(decoded, rekey=(job == "rekey"), on_error=on_error))
+        out = distinct_output(normalized(decoded, rekey=(job == "rekey"), on_error=on_error), NORMALIZED_COLUMNS)
         write_topic(out.withColumn("topic", F.lit(output_topic)), output_path)
     if on_error == QUARANTINE and quarantine_path:
         write_topic(distinct_records(purchase_quarantine(decoded, require_name=(job != "route"))), quarantine_path)
     if trace_path:
-        write_topic(job_trace(distinct_records(decoded), job, threshold), trace_path)
+        write_topic(job_trace(distinct_output(decoded, TRACE_INPUT_COLUMNS), job, threshold), trace_path)
 
 
 def job_trace(decoded: DataFrame, job: str, threshold: float = 50.0) -> DataFrame:
@@ -174,7 +175,7 @@ def job_trace(decoded: DataFrame, job: str, threshold: float = 50.0) -> DataFram
 
 def decode_purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every purchase record decoded with the model's defaults and classified."""
-    return distinct_records(purchase_records(spark, tables_dir)).select(*DECODED_COLUMNS)
+    return distinct_output(purchase_records(spark, tables_dir), DECODED_COLUMNS)
 
 
 def quarantine_bad_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,60 +186,58 @@ def quarantine_bad_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_purchases_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ok purchases re-encoded as compact JSON, key kept."""
     good = good_purchases(purchase_records(spark, tables_dir), on_error=QUARANTINE)
-    return distinct_records(with_json_value(good)).select("topic", "partition", "offset", "key", "value")
+    return distinct_output(with_json_value(good), ("topic", "partition", "offset", "key", "value"))
 
 
 def normalize_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized purchases of ``json-topic``: name upper-cased, currency cleared."""
     out = normalized(purchase_records(spark, tables_dir, NORMALIZE_TOPIC), on_error=QUARANTINE)
-    return distinct_records(out).select(*NORMALIZED_COLUMNS)
+    return distinct_output(out, NORMALIZED_COLUMNS)
 
 
 def normalize_purchases_keep_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized purchases of ``json-topic`` that keep their decoded currency."""
     out = normalized(purchase_records(spark, tables_dir, NORMALIZE_TOPIC), keep_currency=True, on_error=QUARANTINE)
-    return distinct_records(out).select(*NORMALIZED_COLUMNS)
+    return distinct_output(out, NORMALIZED_COLUMNS)
 
 
 def rekey_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized purchases of ``json-select-key-topic`` keyed by purchase id."""
     out = normalized(purchase_records(spark, tables_dir, REKEY_TOPIC), rekey=True, on_error=QUARANTINE)
-    return distinct_records(out).select(*NORMALIZED_COLUMNS)
+    return distinct_output(out, NORMALIZED_COLUMNS)
 
 
 def price_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases of ``json-branch-topic`` routed below or above 50, values unchanged."""
     out = price_routed(purchase_records(spark, tables_dir, BRANCH_TOPIC), on_error=QUARANTINE)
-    return distinct_records(out).select(*ROUTED_COLUMNS)
+    return distinct_output(out, ROUTED_COLUMNS)
 
 
 def normalize_purchase_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalize step over all purchase topics: ok records with a name."""
     good = good_purchases(purchase_records(spark, tables_dir), on_error=QUARANTINE, require_name=True)
     out = normalize_purchase(good)
-    return distinct_records(out).select("topic", "partition", "offset", "key", *PURCHASE_FIELDS)
+    return distinct_output(out, ("topic", "partition", "offset", "key", *PURCHASE_FIELDS))
 
 
 def select_key_by_id_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The re-key step over all purchase topics: key replaced by the purchase id."""
     good = good_purchases(purchase_records(spark, tables_dir), on_error=QUARANTINE)
     out = select_key_by_id(good, keep_previous="previous_key")
-    return distinct_records(out).select("topic", "partition", "offset", "previous_key", "key", *PURCHASE_FIELDS)
+    return distinct_output(out, ("topic", "partition", "offset", "previous_key", "key", *PURCHASE_FIELDS))
 
 
 def branch_by_price_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The branch step over all purchase topics: ``below``, ``above`` or null for 50."""
     good = good_purchases(purchase_records(spark, tables_dir), on_error=QUARANTINE)
-    return distinct_records(branch_by_price(good)).select("topic", "partition", "offset", "price", "branch")
+    return distinct_output(branch_by_price(good), ("topic", "partition", "offset", "price", "branch"))
 
 
 def route_by_rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases routed by the ordered rules table, one row per rule set and routed record."""
     rules = load_rules(spark.read.parquet(table_path(tables_dir, "route_rules")))
     out = rule_routed(purchase_records(spark, tables_dir), rules, on_error=QUARANTINE)
-    return distinct_records(out, ("rule_set",)).select(
-        "rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"
-    )
+    return distinct_output(out, ("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"), ("rule_set",))
 
 
 def publish_rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,11 +248,11 @@ def publish_rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trace_routing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price-routing job's audit trace."""
-    decoded = distinct_records(purchase_records(spark, tables_dir, BRANCH_TOPIC))
+    decoded = distinct_output(purchase_records(spark, tables_dir, BRANCH_TOPIC), TRACE_INPUT_COLUMNS)
     return job_trace(decoded, "route")
 
 
 def trace_rekey_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The re-key job's audit trace."""
-    decoded = distinct_records(purchase_records(spark, tables_dir, REKEY_TOPIC))
+    decoded = distinct_output(purchase_records(spark, tables_dir, REKEY_TOPIC), TRACE_INPUT_COLUMNS)
     return job_trace(decoded, "rekey")

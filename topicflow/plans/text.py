@@ -19,7 +19,7 @@ from topicflow.operators.quality import FAIL, QUARANTINE, keep_good, quarantined
 from topicflow.operators.records import upper_values
 from topicflow.schemas import STATUS_NULL_VALUE
 from topicflow.session import table_path
-from topicflow.sources.topics import distinct_records, read_topic, write_topic
+from topicflow.sources.topics import distinct_output, distinct_records, read_topic, write_topic
 
 TEXT_TOPIC = "string-topic"
 OUTPUT_TOPIC = "output-topic"
@@ -82,7 +82,7 @@ def run_text_job(
     are written when given.
     """
     records = read_topic(spark, input_path, topics=input_topic)
-    out = distinct_records(important_text_records(records, needle, on_error))
+    out = distinct_output(important_text_records(records, needle, on_error), OUTPUT_COLUMNS)
     write_topic(out.withColumn("topic", F.lit(output_topic)), output_path)
     if on_error == QUARANTINE and quarantine_path:
         write_topic(distinct_records(text_quarantine(records)), quarantine_path)
@@ -95,27 +95,25 @@ def run_text_job(
 
 def read_text_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text topic read as UTF-8 key and value with millisecond event time, copies once."""
-    return distinct_records(text_records(spark, tables_dir)).select(
-        "topic", "partition", "offset", "key", "value", "event_time"
-    )
+    return distinct_output(text_records(spark, tables_dir), ("topic", "partition", "offset", "key", "value", "event_time"))
 
 
 def important_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages containing ``important``, upper-cased; null values set aside."""
     out = important_text_records(text_records(spark, tables_dir), on_error=QUARANTINE)
-    return distinct_records(out).select(*OUTPUT_COLUMNS)
+    return distinct_output(out, OUTPUT_COLUMNS)
 
 
 def filter_important(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The filter step alone: messages containing ``important``, unchanged."""
     out = filter_text(text_records(spark, tables_dir), on_error=QUARANTINE)
-    return distinct_records(out).select(*OUTPUT_COLUMNS)
+    return distinct_output(out, OUTPUT_COLUMNS)
 
 
 def upper_case_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The map step alone: every non-null value upper-cased, key and time kept."""
     records = text_records(spark, tables_dir).where(F.col("value").isNotNull())
-    return distinct_records(upper_values(records)).select(*OUTPUT_COLUMNS)
+    return distinct_output(upper_values(records), OUTPUT_COLUMNS)
 
 
 def trace_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

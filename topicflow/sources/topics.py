@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.schemas import ENVELOPE_SCHEMA, RECORD_ID
 
@@ -104,12 +105,49 @@ def distinct_records(df: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     unchanged) so that the step can reuse an existing partitioning.
     """
     keys = list(extra_keys) + [c for c in RECORD_ID if c not in extra_keys]
-    others = [c for c in df.columns if c not in keys]
-    # Copies are identical, so any value of the other columns is the value.
-    # (A grouping rather than dropDuplicates: the optimizer mishandles a
-    # dropDuplicates whose key columns are projected away before a later
-    # aggregation such as exceptAll.)
-    return df.groupBy(*keys).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
+    return _group_identical(df, keys)
+
+
+def distinct_output(df: DataFrame, columns, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``columns`` of ``df``, one row per delivered record.
+
+    Projects to the output columns (plus the record identity) before removing
+    copies, so the shuffle carries only what the job returns.
+    """
+    cols = list(columns)
+    keep = list(dict.fromkeys(list(extra_keys) + list(RECORD_ID) + cols))
+    return distinct_records(df.select(*keep), extra_keys).select(*cols)
+
+
+def _has_floating(dt: T.DataType) -> bool:
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_floating(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_floating(dt.elementType)
+    if isinstance(dt, T.MapType):
+        return _has_floating(dt.keyType) or _has_floating(dt.valueType)
+    return False
+
+
+def _group_identical(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` value, for frames whose rows with equal keys are identical.
+
+    Since such rows agree on every column, the other columns can join the
+    grouping keys, which lets Spark use a hash aggregate. Columns holding
+    floating-point values are carried with ``any_value`` instead, because
+    grouping would normalize ``-0.0`` to ``0.0``. (A grouping rather than
+    ``dropDuplicates``: the optimizer mishandles a ``dropDuplicates`` whose
+    key columns are projected away before a later aggregation such as
+    ``exceptAll``.)
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    carried = [c for c in df.columns if c not in keys and _has_floating(types[c])]
+    grouped = keys + [c for c in df.columns if c not in keys and c not in carried]
+    if not carried:
+        return df.groupBy(*grouped).agg(F.count(F.lit(1)).alias("__n")).select(*df.columns)
+    return df.groupBy(*grouped).agg(*[F.any_value(c).alias(c) for c in carried]).select(*df.columns)
 
 
 def write_topic(

@@ -24,7 +24,7 @@ from topicflow.plans import purchases as pur
 from topicflow.plans import text as txt
 from topicflow.schemas import STATUS_OK
 from topicflow.session import run_dir, table_path
-from topicflow.sources.topics import distinct_records, read_topic
+from topicflow.sources.topics import distinct_output, distinct_records, read_topic
 from topicflow.streaming.runner import Outputs, batch_dir, read_sink, run_to_end, run_topic_stream, stage_segments
 
 RESUME_SEGMENTS = 4
@@ -35,8 +35,8 @@ RESUME_SEGMENTS = 4
 
 def text_transform(needle: str = txt.NEEDLE, on_error: str = FAIL) -> Callable[[DataFrame], Outputs]:
     def transform(fresh: DataFrame) -> Outputs:
-        out = distinct_records(txt.important_text_records(fresh, needle, on_error))
-        outputs = {"output": out.select(*txt.OUTPUT_COLUMNS), "trace": txt.text_trace(distinct_records(fresh), out)}
+        out = distinct_output(txt.important_text_records(fresh, needle, on_error), txt.OUTPUT_COLUMNS)
+        outputs = {"output": out, "trace": txt.text_trace(distinct_records(fresh), out)}
         if on_error == QUARANTINE:
             outputs["quarantine"] = distinct_records(txt.text_quarantine(fresh))
         return outputs
@@ -50,12 +50,11 @@ def purchase_transform(job: str, on_error: str = FAIL, threshold: float = 50.0)
     def transform(fresh: DataFrame) -> Outputs:
         decoded = pur.decoded_purchases(fresh)
         if job == "route":
-            out = distinct_records(pur.price_routed(decoded, threshold, on_error), ("target_topic",))
-            out = out.select(*pur.ROUTED_COLUMNS)
+            out = distinct_output(pur.price_routed(decoded, threshold, on_error), pur.ROUTED_COLUMNS, ("target_topic",))
         else:
-            out = distinct_records(pur.normalized(decoded, rekey=(job == "rekey"), on_error=on_error))
-            out = out.select(*pur.NORMALIZED_COLUMNS)
-        outputs = {"output": out, "trace": pur.job_trace(distinct_records(decoded), job, threshold)}
+            out = distinct_output(pur.normalized(decoded, rekey=(job == "rekey"), on_error=on_error), pur.NORMALIZED_COLUMNS)
+        trace = pur.job_trace(distinct_output(decoded, pur.TRACE_INPUT_COLUMNS), job, threshold)
+        outputs = {"output": out, "trace": trace}
         if on_error == QUARANTINE:
             outputs["quarantine"] = distinct_records(pur.purchase_quarantine(decoded, require_name=(job != "route")))
         return outputs
@@ -65,21 +64,19 @@ def purchase_transform(job: str, on_error: str = FAIL, threshold: float = 50.0)
 
 def decode_transform(fresh: DataFrame) -> Outputs:
     decoded = pur.decoded_purchases(fresh)
-    return {"output": distinct_records(decoded).select(*pur.DECODED_COLUMNS)}
+    return {"output": distinct_output(decoded, pur.DECODED_COLUMNS)}
 
 
 def quarantine_transform(fresh: DataFrame) -> Outputs:
     decoded = pur.decoded_purchases(fresh)
-    ok = decoded.where(F.col("status") == STATUS_OK).select(*pur.DECODED_COLUMNS)
-    return {"quarantine": distinct_records(pur.purchase_quarantine(decoded)), "output": distinct_records(ok)}
+    ok = distinct_output(decoded, pur.DECODED_COLUMNS).where(F.col("status") == STATUS_OK)
+    return {"quarantine": distinct_records(pur.purchase_quarantine(decoded)), "output": ok}
 
 
 def rules_transform(rules: list[dict], on_error: str = FAIL) -> Callable[[DataFrame], Outputs]:
     def transform(fresh: DataFrame) -> Outputs:
         routed = pur.rule_routed(pur.decoded_purchases(fresh), rules, on_error)
-        out = distinct_records(routed, ("rule_set",)).select(
-            "rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"
-        )
+        out = distinct_output(routed, ("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"), ("rule_set",))
         return {"output": out}
 
     return transform
