@@ -1,3 +1,4 @@
+import collections
 import os
 
 import pytest
@@ -104,3 +105,26 @@ def test_stream_join_late_data_and_expiry(spark, scratch_dir):
     assert {("L1", "R2"), ("L1", "R3"), ("L1", "R4"), ("L1", "R9")} <= pairs
     assert pairs <= {("L1", "R2"), ("L1", "R3"), ("L1", "R4"), ("L1", "R9"), ("L1", "R11")}
     assert out.count() == out.select("left_partition", "left_offset", "right_partition", "right_offset").distinct().count()
+
+
+def test_batch_job_runners_write_outputs(spark, scratch_dir):
+    from topicflow.plans import purchases as pur
+
+    src = os.path.join(scratch_dir, "in")
+    rows = [
+        ("json-branch-topic", 0, 1, None, '{"id":"a","name":"x","price":10}', BASE_MS),
+        ("json-branch-topic", 0, 2, "k", '{"id":"b","name":"y","price":50.0}', BASE_MS),
+        ("json-branch-topic", 0, 3, "k", '{"id":"c","price":5.0E2,"currency":null}', BASE_MS),
+        ("json-branch-topic", 0, 4, "k", '{"id":"d","price":"abc"}', BASE_MS),
+        ("json-branch-topic", 0, 3, "k", '{"id":"c","price":5.0E2,"currency":null}', BASE_MS),
+    ]
+    _write_file(spark, src, rows)
+    out, quarantine, trace = (os.path.join(scratch_dir, n) for n in ("out", "q", "t"))
+    pur.run_purchase_job(spark, src, out, job="route", on_error=QUARANTINE, quarantine_path=quarantine, trace_path=trace)
+    routed = {(r.topic, r.id) for r in spark.read.parquet(out).collect()}
+    assert routed == {("output-less-50-topic", "a"), ("output-above-50-topic", "c")}
+    assert [(r.offset, r.status) for r in spark.read.parquet(quarantine).collect()] == [(4, "bad_type")]
+    labels = collections.Counter(r.label for r in spark.read.parquet(trace).collect())
+    assert labels == {"input-data": 3, "output-less-50-data": 1, "output-above-50-data": 1}
+    with pytest.raises(PySparkException, match="json-branch-topic"):
+        pur.run_purchase_job(spark, src, os.path.join(scratch_dir, "out2"), job="route")

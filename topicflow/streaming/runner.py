@@ -6,8 +6,8 @@ Each micro-batch goes through ``foreachBatch``:
    topic partition, records arrive in offset order, and a re-read copy repeats
    an offset already seen; so a record is new exactly when its offset is above
    the partition's high-water mark from earlier batches. The state is one row
-   per topic partition and batch, not one per record, and is stored beside the
-   checkpoint as ``offsets/batch=N``.
+   per topic partition, not one per record: each batch stores the cumulative
+   marks beside the checkpoint as ``offsets/batch=N``.
 2. The job's transform turns the new records into named outputs; copies
    inside one batch are removed there, after narrowing.
 3. Each output is written to ``<sink>/batch=N``, replacing whatever a failed
@@ -45,16 +45,20 @@ def batch_dir(sink: str, batch_id: int) -> str:
 
 
 def _read_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        state = spark.read.schema(_STATE_SCHEMA).parquet(state_dir)
-    except AnalysisException:
+    """High-water marks after the previous batch.
+
+    Each batch stores the cumulative marks, so only the previous batch's
+    folder is read. Batch ids are consecutive and a batch starts only after
+    the previous one committed, so that folder exists unless this is the
+    first batch.
+    """
+    if batch_id == 0:
         return None
-    marks = (
-        state.where(F.col("batch") < batch_id)
-        .groupBy("topic", "partition")
-        .agg(F.max("high_offset").alias("high_offset"))
-    )
-    return marks
+    try:
+        state = spark.read.schema(_STATE_SCHEMA).parquet(batch_dir(state_dir, batch_id - 1))
+    except AnalysisException as err:
+        raise RuntimeError(f"offset state of batch {batch_id - 1} is missing under {state_dir}") from err
+    return state.select("topic", "partition", "high_offset")
 
 
 def new_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
@@ -91,13 +95,17 @@ def run_topic_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            fresh = new_records(batch, _read_state(spark, state_dir, batch_id))
+            previous = _read_state(spark, state_dir, batch_id)
+            fresh = new_records(batch, previous)
             for name, out in transform(fresh).items():
                 writer = out.write.mode("overwrite")
                 if layout.get(name):
                     writer = writer.partitionBy(*layout[name])
                 writer.parquet(batch_dir(sinks[name], batch_id))
-            marks = batch.groupBy("topic", "partition").agg(F.max("offset").alias("high_offset"))
+            marks = batch.select("topic", "partition", F.col("offset").alias("high_offset"))
+            if previous is not None:
+                marks = marks.unionByName(previous)
+            marks = marks.groupBy("topic", "partition").agg(F.max("high_offset").alias("high_offset"))
             marks.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
                 batch_dir(state_dir, batch_id)
             )
