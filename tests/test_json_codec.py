@@ -114,3 +114,20 @@ def test_correlated_decode(spark):
     assert first.purchases[0].id == "a" and first.purchases[0].currency == "RUR"
     assert first.purchases[2].price == 3.0
     assert rows[4].purchases == [] and rows[6].purchases == []
+
+
+def test_decode_json_with_a_custom_payload_type(spark):
+    from pyspark.sql import types as T
+
+    from topicflow.functions.json_codec import decode_json
+
+    schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("qty", T.LongType()),
+                           T.StructField("weight", T.DoubleType()), T.StructField("unit", T.StringType())])
+    rows = [('{"sku":"a"}',), ('{"sku":1,"qty":"3","weight":null,"unit":null}',), ('{"sku":"a","id":1}',), ('{"qty":[1]}',)]
+    out = decode_json(spark.createDataFrame(rows, "value string"), schema, {"qty": 1, "weight": 2.5, "unit": "kg"}).collect()
+    assert [(r.status, r.sku, r.qty, r.weight, r.unit) for r in out] == [
+        ("ok", "a", 1, 2.5, "kg"),
+        ("ok", "1", 3, 2.5, None),
+        ("unknown_field", None, None, None, None),
+        ("bad_type", None, None, None, None),
+    ]

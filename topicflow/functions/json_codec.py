@@ -31,11 +31,13 @@ import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicflow.schemas import (
     CORRELATED_FIELDS,
     DEFAULT_CURRENCY,
     PURCHASE_FIELDS,
+    PURCHASE_TYPE,
     STATUS_BAD_TYPE,
     STATUS_MALFORMED,
     STATUS_NULL_VALUE,
@@ -141,26 +143,56 @@ def _unknown_keys(members: Column, allowed: tuple[str, ...]) -> Column:
     return _flag(F.size(F.array_except(F.map_keys(members), F.array(*[F.lit(f) for f in allowed]))) > 0)
 
 
-def _purchase_parts(
-    members: Column, field_value: dict[str, Column], field_type: dict[str, Column], raw: Column | None
+def _field_parts(
+    v: Column, t: Column, dtype: T.DataType, default, literal: Column | None
+) -> tuple[Column, Column]:
+    """Decoded value and bad-type flag of one field of a flat record.
+
+    Text fields: absent gives ``default``, explicit null stays null. Numbers
+    are primitives: absent or null gives ``default`` (0 when none is given).
+    """
+    if isinstance(dtype, T.StringType):
+        return _text_value(v, t, literal, default), _flag(_is_container(t))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        value, bad = _double_value(v, t, literal)
+        if default not in (None, 0, 0.0):
+            value = F.when(v.isNull() | (t == "VOID"), F.lit(float(default))).otherwise(value)
+        return value.cast(dtype), bad
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+        value, bad = _long_value(v, t)
+        if default not in (None, 0):
+            value = F.when(v.isNull() | (t == "VOID"), F.lit(int(default))).otherwise(value)
+        return value.cast(dtype), bad
+    raise TypeError(f"unsupported field type {dtype.simpleString()}")
+
+
+def _record_parts(
+    members: Column,
+    field_value: dict[str, Column],
+    field_type: dict[str, Column],
+    schema: T.StructType,
+    defaults: dict,
+    raw: Column | None,
 ) -> tuple[Column, Column, Column]:
-    """Decoded purchase struct, unknown-field flag and bad-type flag of one JSON object."""
+    """Decoded record struct, unknown-field flag and bad-type flag of one JSON object."""
     values = {}
-    bad = []
-    for f in _TEXT_FIELDS:
+    any_bad = F.lit(False)
+    for field in schema.fields:
+        f = field.name
         literal = _number_literal(raw, f) if raw is not None else None
-        absent = DEFAULT_CURRENCY if f == "currency" else None
-        values[f] = _text_value(field_value[f], field_type[f], literal, absent)
-        bad.append(_flag(_is_container(field_type[f])))
-    price_literal = _number_literal(raw, "price") if raw is not None else None
-    values["price"], price_bad = _double_value(field_value["price"], field_type["price"], price_literal)
-    values["timestamp"], ts_bad = _long_value(field_value["timestamp"], field_type["timestamp"])
-    bad += [price_bad, ts_bad]
-    record = F.struct(*[values[f].alias(f) for f in PURCHASE_FIELDS])
-    any_bad = bad[0]
-    for b in bad[1:]:
-        any_bad = any_bad | b
-    return record, _unknown_keys(members, PURCHASE_FIELDS), any_bad
+        values[f], bad = _field_parts(field_value[f], field_type[f], field.dataType, defaults.get(f), literal)
+        any_bad = any_bad | bad
+    record = F.struct(*[values[f.name].alias(f.name) for f in schema.fields])
+    return record, _unknown_keys(members, tuple(schema.fieldNames())), any_bad
+
+
+PURCHASE_DEFAULTS = {"currency": DEFAULT_CURRENCY}
+
+
+def _purchase_parts(
+    members: Column, field_value: dict[str, Column], field_type: dict[str, Column], raw: Column | None
+) -> tuple[Column, Column, Column]:
+    return _record_parts(members, field_value, field_type, PURCHASE_TYPE, PURCHASE_DEFAULTS, raw)
 
 
 def _element_purchase(e: Column) -> Column:
@@ -190,36 +222,51 @@ def _top_status(raw: Column, parsed: Column, top_type: Column, unknown: Column,
     )
 
 
-def decode_purchases(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status`` and the decoded purchase fields for the JSON text column ``value``.
-
-    The text column itself is kept. Fields are null unless ``status`` is ok.
+def decode_json(
+    df: DataFrame,
+    schema: T.StructType,
+    defaults: dict | None = None,
+    value: str = "value",
+    kind: str = "json",
+) -> DataFrame:
+    """Add ``status`` and the fields of ``schema`` decoded from the JSON text column ``value``.
+
+    ``schema`` is a flat record type of text, double and long fields;
+    ``defaults`` gives a field's value when it is absent (and, for numbers,
+    when it is null). Field names outside the schema make the record
+    ``unknown_field``. The text column itself is kept; fields are null
+    unless ``status`` is ok. Per-status counts are published as observed
+    metrics named after ``kind``.
     """
     enable_json_duplicate_keys(df.sparkSession)
+    names = schema.fieldNames()
     raw = F.col(value)
     staged = df.withColumn("__parsed", F.try_parse_json(raw))
     staged = staged.withColumn("__top", F.schema_of_variant("__parsed")).withColumn(
         "__m", _members(F.col("__parsed"))
     )
-    staged = staged.select(
-        "*",
-        *[F.col("__m").getItem(f).alias(f"__v_{f}") for f in PURCHASE_FIELDS],
-    )
-    staged = staged.select(
-        "*", *[F.schema_of_variant(f"__v_{f}").alias(f"__t_{f}") for f in PURCHASE_FIELDS]
-    )
-    vals = {f: F.col(f"__v_{f}") for f in PURCHASE_FIELDS}
-    types = {f: F.col(f"__t_{f}") for f in PURCHASE_FIELDS}
-    record, unknown, bad = _purchase_parts(F.col("__m"), vals, types, raw)
+    staged = staged.select("*", *[F.col("__m").getItem(f).alias(f"__v_{f}") for f in names])
+    staged = staged.select("*", *[F.schema_of_variant(f"__v_{f}").alias(f"__t_{f}") for f in names])
+    vals = {f: F.col(f"__v_{f}") for f in names}
+    types = {f: F.col(f"__t_{f}") for f in names}
+    record, unknown, bad = _record_parts(F.col("__m"), vals, types, schema, defaults or {}, raw)
     status = _top_status(raw, F.col("__parsed"), F.col("__top"), unknown, bad)
     staged = staged.withColumn("status", status).withColumn("__rec", record)
     ok = F.col("status") == STATUS_OK
     out = staged.select(
         *[c for c in df.columns],
         "status",
-        *[F.when(ok, F.col("__rec").getField(f)).alias(f) for f in PURCHASE_FIELDS],
+        *[F.when(ok, F.col("__rec").getField(f)).alias(f) for f in names],
     )
-    return _with_decode_metrics(out, "purchase")
+    return _with_decode_metrics(out, kind)
+
+
+def decode_purchases(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``status`` and the decoded purchase fields for the JSON text column ``value``.
+
+    Absent ``currency`` gives ``RUR``; absent or null numbers give 0.
+    """
+    return decode_json(df, PURCHASE_TYPE, PURCHASE_DEFAULTS, value, kind="purchase")
 
 
 def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from topicflow.schemas import ENVELOPE_SCHEMA, RECORD_ID
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "key", "value", "event_time")
+# Files per micro-batch of a streaming read, so a large backlog is taken in bounded batches.
+DEFAULT_MAX_FILES_PER_TRIGGER = 256
 
 
 def to_record_frame(raw: DataFrame) -> DataFrame:
@@ -39,13 +41,14 @@ def read_topic(
     path: str,
     topics: list[str] | tuple[str, ...] | str | None = None,
     streaming: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Read a Parquet-backed topic dump as a record frame.
 
     ``path`` is a Parquet file or a folder of them. ``topics`` keeps only those
     topics; the filter reaches the Parquet scan. A streaming read starts from
-    the earliest file and always uses the fixed envelope schema.
+    the earliest file, always uses the fixed envelope schema, and takes at most
+    ``max_files_per_trigger`` files per micro-batch.
     """
     if streaming:
         folder, pattern = _stream_location(path)

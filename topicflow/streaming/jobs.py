@@ -24,7 +24,7 @@ from topicflow.plans import purchases as pur
 from topicflow.plans import text as txt
 from topicflow.schemas import STATUS_OK
 from topicflow.session import run_dir, table_path
-from topicflow.sources.topics import distinct_output, distinct_records, read_topic
+from topicflow.sources.topics import DEFAULT_MAX_FILES_PER_TRIGGER, distinct_output, distinct_records, read_topic
 from topicflow.streaming.runner import Outputs, batch_dir, read_sink, run_to_end, run_topic_stream, stage_segments
 
 RESUME_SEGMENTS = 4
@@ -95,7 +95,7 @@ def start_correlation_stream(
     lateness: str = corr.LATENESS,
     on_error: str = FAIL,
     pairs_only: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
     trace_sink: str | None = None,
 ):
     """Start the correlation as a stream-stream join; returns the started query.
