@@ -128,3 +128,18 @@ def test_batch_job_runners_write_outputs(spark, scratch_dir):
     assert labels == {"input-data": 3, "output-less-50-data": 1, "output-above-50-data": 1}
     with pytest.raises(PySparkException, match="json-branch-topic"):
         pur.run_purchase_job(spark, src, os.path.join(scratch_dir, "out2"), job="route")
+
+
+def test_rule_routing_job_and_rules_publishing(spark, sf001, scratch_dir):
+    from topicflow.plans import purchases as pur
+
+    out = os.path.join(scratch_dir, "routed")
+    pur.run_rule_routing_job(spark, os.path.join(sf001, "purchase_log.parquet"),
+                             os.path.join(sf001, "route_rules.parquet"), out, on_error=QUARANTINE)
+    written = spark.read.parquet(out)
+    assert written.count() == pur.route_by_rules_table(spark, sf001).count()
+    assert written.where("topic <> target_topic").count() == 0
+    topic_dir = os.path.join(scratch_dir, "rules-topic")
+    pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
+    pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
+    assert spark.read.parquet(topic_dir).count() == 2 * spark.read.parquet(os.path.join(sf001, "route_rules.parquet")).count()

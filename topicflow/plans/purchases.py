@@ -159,6 +159,35 @@ def run_purchase_job(
         write_topic(job_trace(distinct_output(decoded, TRACE_INPUT_COLUMNS), job, threshold), trace_path)
 
 
+def run_rule_routing_job(
+    spark: SparkSession,
+    input_path: str,
+    rules_path: str,
+    output_path: str,
+    on_error: str = FAIL,
+    quarantine_path: str | None = None,
+) -> None:
+    """Route a Parquet-backed purchase dump by a rules table.
+
+    One read of each source topic feeds all of its targets; every target
+    topic's rows land in their own ``topic=<target>`` folder of one write.
+    """
+    rules = load_rules(spark.read.parquet(rules_path))
+    sources = sorted({r["source_topic"] for r in rules})
+    decoded = decoded_purchases(read_topic(spark, input_path, topics=sources))
+    cols = ("rule_set", "rule_id", "target_topic", "topic", "partition", "offset", "key", "event_time") + PURCHASE_FIELDS
+    routed = distinct_output(rule_routed(decoded, rules, on_error), cols, ("rule_set",))
+    out = routed.withColumnRenamed("topic", "source_topic").withColumn("value", purchase_json(purchase_struct()))
+    write_topic(out.withColumn("topic", F.col("target_topic")), output_path, partition_by=["topic"])
+    if on_error == QUARANTINE and quarantine_path:
+        write_topic(distinct_records(purchase_quarantine(decoded)), quarantine_path)
+
+
+def publish_rules(spark: SparkSession, rules_path: str, topic_path: str, topic: str = RULES_TOPIC) -> None:
+    """Append the rules table to a topic folder as ``rule_id`` keyed JSON records."""
+    write_topic(publish_table(spark.read.parquet(rules_path), topic, "rule_id"), topic_path)
+
+
 def job_trace(decoded: DataFrame, job: str, threshold: float = 50.0) -> DataFrame:
     """Audit trace of a purchase job: every ok input, and every output under its label."""
     inputs = purchase_trace(decoded.where(F.col("status") == STATUS_OK), "input-data")
