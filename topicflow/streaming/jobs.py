@@ -84,6 +84,21 @@ def rules_transform(rules: list[dict], on_error: str = FAIL) -> Callable[[DataFr
 
 # Correlation stream ----------------------------------------------------------
 
+_STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep join state in RocksDB (off-heap, spilled to local disk) unless the session chose a store.
+
+    A day of both join inputs is held as state; the default store keeps it on
+    the JVM heap. The choice is recorded in each new checkpoint.
+    """
+    current = spark.conf.get(_STATE_STORE_CONF, None)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if current in (None, "", default):
+        spark.conf.set(_STATE_STORE_CONF, _ROCKSDB_PROVIDER)
+
 
 def start_correlation_stream(
     spark: SparkSession,
@@ -104,6 +119,8 @@ def start_correlation_stream(
     trace lines to ``trace_sink``), replacing any earlier attempt of the batch.
     ``pairs_only`` writes the plain pair rows instead of correlation records.
     """
+    use_rocksdb_state(spark)
+
     def side(path: str) -> DataFrame:
         records = read_topic(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
         return corr.join_side(pur.decoded_purchases(records), on_error)
