@@ -254,7 +254,7 @@ def _resume_records_job(spark, tables_dir, table, job_name, transform, topics=No
     half = RESUME_SEGMENTS // 2
     for first, last in ((0, half - 1), (half, RESUME_SEGMENTS - 1)):
         stage_segments(spark, table_path(tables_dir, table), staged, RESUME_SEGMENTS, first, last)
-        source = read_topic(spark, staged, topics=topics, streaming=True, max_files_per_trigger=1)
+        source = read_topic(spark, staged, topics=topics, streaming=True)
         run_to_end(run_topic_stream(source, transform, sinks, f"{run}/checkpoint", partition_by))
     return read_sink(spark, sinks["output"])
 
@@ -296,6 +296,6 @@ def correlate_purchases_resume(spark: SparkSession, tables_dir: str) -> DataFram
         stage_segments(spark, table_path(tables_dir, "left_purchases"), left_dir, RESUME_SEGMENTS, first, last)
         stage_segments(spark, table_path(tables_dir, "right_purchases"), right_dir, RESUME_SEGMENTS, first, last)
         q = start_correlation_stream(spark, left_dir, right_dir, f"{run}/output", f"{run}/checkpoint",
-                                     on_error=QUARANTINE, max_files_per_trigger=1)
+                                     on_error=QUARANTINE)
         run_to_end(q)
     return read_sink(spark, f"{run}/output").select(*corr.CORRELATION_COLUMNS)
