@@ -1,6 +1,8 @@
 """Small builders for record frames used across the tests."""
 
 import datetime as dt
+import json
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import types as T
 
@@ -44,3 +46,65 @@ def envelope_rows(rows):
             )
         )
     return out
+
+
+FIELDS = ("id", "name", "price", "currency", "timestamp")
+WS = " \t\n\r"
+
+
+class Num(str):
+    """A JSON number kept as its literal text."""
+
+
+def _reject(_):
+    raise ValueError("non-numeric constant")
+
+
+_DECODER = json.JSONDecoder(parse_int=Num, parse_float=Num, parse_constant=_reject)
+
+
+def reference_decode(raw: bytes | None):
+    """Status and fields of one payload, written from the model's reading rules."""
+    if raw is None:
+        return "null_value", None
+    s = raw.decode("utf-8", errors="replace").lstrip(WS)
+    try:
+        obj, _ = _DECODER.raw_decode(s)
+    except (ValueError, RecursionError):
+        return "malformed", None
+    if obj is None:
+        return "null_value", None
+    if not isinstance(obj, dict):
+        return "malformed", None
+    if set(obj) - set(FIELDS):
+        return "unknown_field", None
+    out = {}
+    for f in ("id", "name", "currency"):
+        v = obj.get(f, "RUR" if f == "currency" else None)
+        if isinstance(v, (dict, list)):
+            return "bad_type", None
+        out[f] = ("true" if v else "false") if isinstance(v, bool) else v
+    p = obj.get("price")
+    if isinstance(p, (dict, list, bool)):
+        return "bad_type", None
+    try:
+        out["price"] = 0.0 if p is None else float(p)
+    except ValueError:
+        return "bad_type", None
+    t = obj.get("timestamp")
+    if isinstance(t, (dict, list, bool)):
+        return "bad_type", None
+    try:
+        if t is None:
+            ts = 0
+        elif isinstance(t, Num):
+            # Fractional and exponent numbers are read as a double, then truncated.
+            ts = int(t) if not any(c in t for c in ".eE") else int(float(t))
+        else:
+            ts = int(Decimal(t.strip(WS)))
+    except (InvalidOperation, ValueError, OverflowError):
+        return "bad_type", None
+    if not -(2**63) <= ts < 2**63:
+        return "bad_type", None
+    out["timestamp"] = ts
+    return "ok", out

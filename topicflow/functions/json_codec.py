@@ -116,9 +116,16 @@ def _double_value(v: Column, t: Column, literal: Column | None = None) -> tuple[
 
 
 def _long_value(v: Column, t: Column) -> tuple[Column, Column]:
-    """A long field and whether it has a bad type. Fractions truncate; absent or null gives 0."""
+    """A long field and whether it has a bad type. Absent or null gives 0.
+
+    A fractional or exponent number is read as a double and truncated, as the
+    model's reader does; a value outside the long range is a bad type.
+    """
     from_text = F.variant_get(v, "$", "string").try_cast("decimal(38,6)").try_cast("bigint")
-    from_number = F.try_variant_get(v, "$", "bigint")
+    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    from_number = F.when(integral, F.try_variant_get(v, "$", "bigint")).otherwise(
+        F.try_variant_get(v, "$", "double").try_cast("bigint")
+    )
     value = (
         F.when(v.isNull() | (t == "VOID"), F.lit(0).cast("bigint"))
         .when(t == "STRING", from_text)
