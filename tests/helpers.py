@@ -108,3 +108,81 @@ def reference_decode(raw: bytes | None):
         return "bad_type", None
     out["timestamp"] = ts
     return "ok", out
+
+
+def _purchase_fields(obj):
+    """Fields of one purchase object by the model's rules, or a status string on failure."""
+    if set(obj) - set(FIELDS):
+        return "unknown_field"
+    out = {}
+    for f in ("id", "name", "currency"):
+        v = obj.get(f, "RUR" if f == "currency" else None)
+        if isinstance(v, (dict, list)):
+            return "bad_type"
+        out[f] = ("true" if v else "false") if isinstance(v, bool) else v
+    price = _number(obj.get("price"), float)
+    ts = _number(obj.get("timestamp"), int)
+    if price is None or ts is None:
+        return "bad_type"
+    out["price"], out["timestamp"] = price, ts
+    return out
+
+
+def _number(v, kind):
+    """A number field's value (0 when absent or null), or None when it has a bad type."""
+    if v is None:
+        return 0.0 if kind is float else 0
+    if isinstance(v, (dict, list, bool)):
+        return None
+    try:
+        if kind is float:
+            return float(v)
+        if isinstance(v, Num):
+            n = int(v) if not any(c in v for c in ".eE") else int(float(v))
+        else:
+            n = int(Decimal(v.strip(WS)))
+    except (InvalidOperation, ValueError, OverflowError):
+        return None
+    return n if -(2**63) <= n < 2**63 else None
+
+
+CORRELATED_FIELDS = ("firstPurchaseDateTime", "secondPurchaseDateTime", "totalPrice", "purchases")
+
+
+def reference_decode_correlated(raw: bytes | None):
+    """Status and fields of one correlation payload, written from the model's reading rules."""
+    if raw is None:
+        return "null_value", None
+    s = raw.decode("utf-8", errors="replace").lstrip(WS)
+    try:
+        obj, _ = _DECODER.raw_decode(s)
+    except (ValueError, RecursionError):
+        return "malformed", None
+    if obj is None:
+        return "null_value", None
+    if not isinstance(obj, dict):
+        return "malformed", None
+    items = obj.get("purchases")
+    decoded_items, item_statuses = [], []
+    if isinstance(items, list):
+        for e in items:
+            if e is None:
+                decoded_items.append(None)
+            elif not isinstance(e, dict):
+                item_statuses.append("bad_type")
+            else:
+                d = _purchase_fields(e)
+                if isinstance(d, str):
+                    item_statuses.append(d)
+                else:
+                    decoded_items.append(d)
+    if set(obj) - set(CORRELATED_FIELDS) or "unknown_field" in item_statuses:
+        return "unknown_field", None
+    first = _number(obj.get("firstPurchaseDateTime"), int)
+    second = _number(obj.get("secondPurchaseDateTime"), int)
+    total = _number(obj.get("totalPrice"), float)
+    list_bad = items is not None and not isinstance(items, list)
+    if None in (first, second, total) or list_bad or item_statuses:
+        return "bad_type", None
+    return "ok", {"firstPurchaseDateTime": first, "secondPurchaseDateTime": second,
+                  "totalPrice": total, "purchases": decoded_items}

@@ -7,7 +7,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpers import FIELDS, reference_decode
+from helpers import FIELDS, Num, reference_decode, reference_decode_correlated
 from topicflow.functions.json_codec import decode_purchases
 
 # Made-up payload pieces for the test, including odd names and values.
@@ -67,3 +67,56 @@ def test_decoder_agrees_with_reference_reader(spark, batch):
         if fields:
             for f in FIELDS:
                 assert _same(r[f], fields[f]), (payload, f, r[f], fields[f])
+
+
+ITEM = st.one_of(st.none(), SCALARS, st.dictionaries(st.sampled_from(NAMES), VALUES, max_size=5))
+
+
+@st.composite
+def correlated_payloads(draw):
+    fields = {
+        "firstPurchaseDateTime": VALUES,
+        "secondPurchaseDateTime": VALUES,
+        "totalPrice": VALUES,
+        "purchases": st.one_of(st.lists(ITEM, max_size=3), VALUES),
+        "extra": VALUES,
+    }
+    names = draw(st.lists(st.sampled_from(list(fields)), max_size=5, unique=True))
+    weights = [n for n in names if n != "extra" or draw(st.integers(0, 4)) == 0]
+    body = "{" + ",".join(json.dumps(n) + ":" + json.dumps(draw(fields[n])) for n in weights) + "}"
+    if draw(st.integers(0, 9)) == 0:
+        body = body[: draw(st.integers(0, max(0, len(body) - 1)))]
+    return body
+
+
+def _same_text(a, b):
+    # Inside nested purchases a number in a text field keeps the parser's canonical text.
+    if isinstance(b, Num) and any(c in b for c in ".eE") and a is not None:
+        return float(a) == float(b)
+    return a == b
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(correlated_payloads(), min_size=60, max_size=120))
+def test_nested_decoder_agrees_with_reference_reader(spark, batch):
+    from topicflow.functions.json_codec import decode_correlated
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, value string")
+    rows = {r.i: r for r in decode_correlated(df).collect()}
+    for i, payload in enumerate(batch):
+        status, fields = reference_decode_correlated(payload.encode("utf-8"))
+        r = rows[i]
+        assert r.status == status, payload
+        if fields:
+            assert r.firstPurchaseDateTime == fields["firstPurchaseDateTime"], payload
+            assert r.secondPurchaseDateTime == fields["secondPurchaseDateTime"], payload
+            assert _same(r.totalPrice, fields["totalPrice"]), payload
+            assert len(r.purchases) == len(fields["purchases"]), payload
+            for got, want in zip(r.purchases, fields["purchases"]):
+                assert (got is None) == (want is None), payload
+                if want is not None:
+                    for f in ("id", "name", "currency"):
+                        assert _same_text(got[f], want[f]), (payload, f)
+                    # A nested zero price keeps its value but may lose its sign.
+                    assert got.price == want["price"] or _same(got.price, want["price"]), payload
+                    assert got.timestamp == want["timestamp"], payload

@@ -297,7 +297,9 @@ def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:
     )
     first, first_bad = _long_value(F.col("__v_firstPurchaseDateTime"), F.col("__t_firstPurchaseDateTime"))
     second, second_bad = _long_value(F.col("__v_secondPurchaseDateTime"), F.col("__t_secondPurchaseDateTime"))
-    total, total_bad = _double_value(F.col("__v_totalPrice"), F.col("__t_totalPrice"))
+    total, total_bad = _double_value(
+        F.col("__v_totalPrice"), F.col("__t_totalPrice"), _number_literal(raw, "totalPrice")
+    )
     v_p, t_p = F.col("__v_purchases"), F.col("__t_purchases")
     elements = F.try_variant_get(v_p, "$", "array<variant>")
     staged = staged.withColumn(
