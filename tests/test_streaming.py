@@ -3,7 +3,6 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
-from pyspark.sql import functions as F
 
 from helpers import BASE_MS, envelope_rows
 from topicflow.operators.quality import QUARANTINE

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicflow.schemas import PURCHASE_FIELDS, RECORD_ID
-from topicflow.sources.topics import _group_identical
+from topicflow.sources.topics import group_identical
 
 
 def _interval(ms: int) -> Column:
@@ -33,7 +33,7 @@ def _interval(ms: int) -> Column:
 
 
 def _distinct(df: DataFrame, keys: list[str]) -> DataFrame:
-    return _group_identical(df, keys)
+    return group_identical(df, keys)
 
 
 def _prefixed(df: DataFrame, prefix: str, key: str) -> DataFrame:

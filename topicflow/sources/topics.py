@@ -108,7 +108,7 @@ def distinct_records(df: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
     unchanged) so that the step can reuse an existing partitioning.
     """
     keys = list(extra_keys) + [c for c in RECORD_ID if c not in extra_keys]
-    return _group_identical(df, keys)
+    return group_identical(df, keys)
 
 
 def distinct_output(df: DataFrame, columns, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -134,7 +134,7 @@ def _has_floating(dt: T.DataType) -> bool:
     return False
 
 
-def _group_identical(df: DataFrame, keys: list[str]) -> DataFrame:
+def group_identical(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys`` value, for frames whose rows with equal keys are identical.
 
     Since such rows agree on every column, the other columns can join the
