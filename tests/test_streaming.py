@@ -142,3 +142,17 @@ def test_rule_routing_job_and_rules_publishing(spark, sf001, scratch_dir):
     pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
     pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
     assert spark.read.parquet(topic_dir).count() == 2 * spark.read.parquet(os.path.join(sf001, "route_rules.parquet")).count()
+
+
+def test_correlation_job_runner_writes_pairs_and_trace(spark, sf001, scratch_dir):
+    from topicflow.plans import correlation as corr
+
+    out, trace = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "trace")
+    for _ in range(2):
+        corr.run_correlation_job(spark, os.path.join(sf001, "left_purchases.parquet"),
+                                 os.path.join(sf001, "right_purchases.parquet"), out,
+                                 on_error=QUARANTINE, trace_path=trace)
+    expected = corr.correlate_purchases(spark, sf001).count()
+    assert spark.read.parquet(out).count() == 2 * expected
+    assert spark.read.parquet(trace).count() == 2 * expected
+    assert spark.read.parquet(trace).where("line NOT LIKE '[joined-data]: %'").count() == 0

@@ -112,13 +112,13 @@ def run_correlation_job(
     """Run the correlation job over two Parquet-backed topic dumps and append its outputs."""
     left_dec = decoded_purchases(read_topic(spark, left_path, topics=left_topic))
     right_dec = decoded_purchases(read_topic(spark, right_path, topics=right_topic))
-    out = with_correlated_json(correlated(join_side(left_dec, on_error), join_side(right_dec, on_error), window_ms))
-    write_topic(out.withColumn("topic", F.lit(output_topic)), output_path)
+    pairs = correlated(join_side(left_dec, on_error), join_side(right_dec, on_error), window_ms)
+    write_topic(with_correlated_json(pairs).withColumn("topic", F.lit(output_topic)), output_path)
     if on_error == QUARANTINE and quarantine_path:
         bad = join_quarantine(left_dec).unionByName(join_quarantine(right_dec))
         write_topic(distinct_records(bad), quarantine_path)
     if trace_path:
-        write_topic(correlation_trace(spark.read.parquet(output_path)), trace_path)
+        write_topic(correlation_trace(pairs), trace_path)
 
 
 # Queries over a folder of tables -------------------------------------------

@@ -152,9 +152,10 @@ def stage_segments(
 
     Each topic partition's offset range is cut into ``segments`` equal
     spans; segment *i* holds span *i* of every partition, with each topic
-    partition in one file, so a stream over ``target`` with one file per
-    trigger sees every partition in offset order. Segments are written one
-    after another, so later segments are newer files.
+    partition in one file, so a stream over ``target`` sees every partition
+    in offset order whatever its batch size. Segments are written one after
+    another, so later segments are newer files; more segments make each
+    file, and the task writing it, smaller.
     """
     raw = spark.read.parquet(table)
     spans = raw.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
