@@ -156,3 +156,19 @@ def test_correlation_job_runner_writes_pairs_and_trace(spark, sf001, scratch_dir
     assert spark.read.parquet(out).count() == 2 * expected
     assert spark.read.parquet(trace).count() == 2 * expected
     assert spark.read.parquet(trace).where("line NOT LIKE '[joined-data]: %'").count() == 0
+
+
+def test_text_job_runner_outputs_and_fail_mode(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    for b in _text_batches():
+        _write_file(spark, src, b)
+    _write_file(spark, src, [("string-topic", 2, 1, "n", None, BASE_MS)])
+    out, q, trace = (os.path.join(scratch_dir, n) for n in ("out", "q", "t"))
+    txt.run_text_job(spark, src, out, on_error=QUARANTINE, quarantine_path=q, trace_path=trace)
+    assert {(r.partition, r.offset, r.key, r.value) for r in spark.read.parquet(out).collect()} == EXPECTED_TEXT
+    assert {r.topic for r in spark.read.parquet(out).collect()} == {"output-topic"}
+    assert [(r.partition, r.status) for r in spark.read.parquet(q).collect()] == [(2, "null_value")]
+    labels = collections.Counter(r.label for r in spark.read.parquet(trace).collect())
+    assert labels == {"input-data": 6, "output-data": 4}
+    with pytest.raises(PySparkException, match="string-topic"):
+        txt.run_text_job(spark, src, os.path.join(scratch_dir, "out2"))
