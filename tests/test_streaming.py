@@ -172,3 +172,19 @@ def test_text_job_runner_outputs_and_fail_mode(spark, scratch_dir):
     assert labels == {"input-data": 6, "output-data": 4}
     with pytest.raises(PySparkException, match="string-topic"):
         txt.run_text_job(spark, src, os.path.join(scratch_dir, "out2"))
+
+
+def test_correlation_quarantine_stream(spark, sf001, scratch_dir):
+    from topicflow.plans import correlation as corr
+    from topicflow.plans import purchases as pur
+
+    sink, cp = os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "cp")
+    left, right = (os.path.join(sf001, f"{t}.parquet") for t in ("left_purchases", "right_purchases"))
+    run_to_end(jobs.start_correlation_quarantine_stream(spark, left, right, sink, cp))
+    got = {(r.topic, r.partition, r.offset, r.status) for r in read_sink(spark, sink).collect()}
+    expected = set()
+    for path in (left, right):
+        bad = corr.join_quarantine(pur.decoded_purchases(read_topic(spark, path)))
+        expected |= {(r.topic, r.partition, r.offset, r.status) for r in bad.collect()}
+    assert got == expected and got
+    assert not {s for *_, s in got} & {"ok", "null_value"}

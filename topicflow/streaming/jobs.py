@@ -148,6 +148,31 @@ def start_correlation_stream(
     )
 
 
+def start_correlation_quarantine_stream(
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+):
+    """Start the correlation's quarantine stream; returns the started query.
+
+    A stream-stream join has one output, so the records the correlation sets
+    aside in quarantine mode (bad ones other than null keys and null values)
+    are written by this companion query over both inputs, with its own
+    checkpoint, exactly once per record.
+    """
+    def side(path: str) -> DataFrame:
+        return read_topic(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+    def transform(fresh: DataFrame) -> Outputs:
+        return {"quarantine": distinct_records(corr.join_quarantine(pur.decoded_purchases(fresh)))}
+
+    source = side(left_path).unionByName(side(right_path))
+    return run_topic_stream(source, transform, {"quarantine": sink}, checkpoint)
+
+
 # Queries over a folder of tables ------------------------------------------
 
 
@@ -229,6 +254,14 @@ def _correlation_run(spark, tables_dir, name, pairs_only):
         trace_sink=f"{run}/trace",
     )
     run_to_end(q)
+    if not pairs_only:
+        run_to_end(start_correlation_quarantine_stream(
+            spark,
+            table_path(tables_dir, "left_purchases"),
+            table_path(tables_dir, "right_purchases"),
+            f"{run}/quarantine",
+            f"{run}/quarantine-checkpoint",
+        ))
     return read_sink(spark, f"{run}/output")
 
 
