@@ -63,7 +63,7 @@ def _reject(_):
 _DECODER = json.JSONDecoder(parse_int=Num, parse_float=Num, parse_constant=_reject)
 
 
-def reference_decode(raw: bytes | None):
+def stdlib_decode(raw: bytes | None):
     """Status and fields of one payload, written from the model's reading rules."""
     if raw is None:
         return "null_value", None
@@ -149,7 +149,7 @@ def _number(v, kind):
 CORRELATED_FIELDS = ("firstPurchaseDateTime", "secondPurchaseDateTime", "totalPrice", "purchases")
 
 
-def reference_decode_correlated(raw: bytes | None):
+def stdlib_decode_correlated(raw: bytes | None):
     """Status and fields of one correlation payload, written from the model's reading rules."""
     if raw is None:
         return "null_value", None

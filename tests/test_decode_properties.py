@@ -6,7 +6,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpers import FIELDS, Num, reference_decode, reference_decode_correlated
+from helpers import FIELDS, Num, stdlib_decode, stdlib_decode_correlated
 from topicflow.functions.json_codec import decode_purchases
 
 # Made-up payload pieces for the test, including odd names and values.
@@ -56,11 +56,11 @@ def _same(a, b):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(payloads(), min_size=60, max_size=120))
-def test_decoder_agrees_with_reference_reader(spark, batch):
+def test_decoder_agrees_with_stdlib_reader(spark, batch):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, value string")
     rows = {r.i: r for r in decode_purchases(df).collect()}
     for i, payload in enumerate(batch):
-        status, fields = reference_decode(payload.encode("utf-8"))
+        status, fields = stdlib_decode(payload.encode("utf-8"))
         r = rows[i]
         assert r.status == status, payload
         if fields:
@@ -97,13 +97,13 @@ def _same_text(a, b):
 
 @settings(max_examples=8, deadline=None)
 @given(st.lists(correlated_payloads(), min_size=60, max_size=120))
-def test_nested_decoder_agrees_with_reference_reader(spark, batch):
+def test_nested_decoder_agrees_with_stdlib_reader(spark, batch):
     from topicflow.functions.json_codec import decode_correlated
 
     df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i int, value string")
     rows = {r.i: r for r in decode_correlated(df).collect()}
     for i, payload in enumerate(batch):
-        status, fields = reference_decode_correlated(payload.encode("utf-8"))
+        status, fields = stdlib_decode_correlated(payload.encode("utf-8"))
         r = rows[i]
         assert r.status == status, payload
         if fields:

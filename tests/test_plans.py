@@ -38,3 +38,24 @@ def test_interval_join_is_keyed_on_time_bins(spark, sf001):
 def test_rule_routing_has_no_join(spark, sf001):
     plan = _formatted(purchases.route_by_rules_table(spark, sf001))
     assert "Join" not in plan, plan
+
+
+def test_large_rules_tables_route_by_hash_joins(spark, sf001):
+    """Past the collect bound, routing is equi-joins and hash aggregates with the same rows."""
+    table = spark.read.parquet(f"{sf001}/route_rules.parquet")
+    records = purchases.purchase_records(spark, sf001)
+    small = purchases.load_rules(table)
+    large = purchases.load_rules(table, limit=0)
+    assert isinstance(small, list) and large is table
+    cols = ["rule_set", "topic", "partition", "offset", "rule_id", "target_topic"]
+    by_case = purchases.rule_routed(records, small, on_error="quarantine").select(cols)
+    by_join = purchases.rule_routed(records, large, on_error="quarantine").select(cols)
+    assert by_join.count() == by_case.count() > 0
+    assert by_join.exceptAll(by_case).count() == 0 and by_case.exceptAll(by_join).count() == 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _formatted(by_join)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
+    assert "SortAggregate" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, plan

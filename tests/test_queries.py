@@ -1,4 +1,4 @@
-"""Queries over the sf0.01 tables: independent decoding, contract laws, brute force and SQL."""
+"""Queries over the sf0.01 tables: independent decoding, data laws, brute force and SQL."""
 
 import collections
 import json
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import FIELDS, reference_decode
+from helpers import FIELDS, stdlib_decode
 from topicflow.plans import correlation, purchases, stops, text
 
 
@@ -23,12 +23,12 @@ def raw_purchases(sf001):
     return {(t, p, o): v for t, p, o, v in rows}
 
 
-def test_decode_matches_reference_reader(spark, sf001, raw_purchases):
+def test_decode_matches_stdlib_reader(spark, sf001, raw_purchases):
     got = {(r.topic, r.partition, r.offset): r for r in purchases.decode_purchase_log(spark, sf001).collect()}
     assert set(got) == set(raw_purchases)
     mismatches = []
     for k, raw in raw_purchases.items():
-        status, fields = reference_decode(raw)
+        status, fields = stdlib_decode(raw)
         r = got[k]
         if r.status != status:
             mismatches.append((k, raw, r.status, status))

@@ -1,10 +1,19 @@
+import random
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from helpers import BASE_MS, records
 from topicflow.operators.quality import QUARANTINE
-from topicflow.operators.records import branch, branch_by_price, route_by_rules, select_key_by_id
+from topicflow.operators.records import (
+    branch,
+    branch_by_price,
+    route_by_rules,
+    route_by_rules_at_scale,
+    rule_blocks,
+    select_key_by_id,
+)
 from topicflow.plans import text as txt
 
 
@@ -84,3 +93,82 @@ def test_route_by_rules_first_match_per_set(spark):
         ("u", 4, 3, "c"),
         ("v", 6, 4, "d"),
     ]
+
+
+def _brute_route(rows, rules):
+    """Plain-Python routing: per rule set, the first rule by (order, id) whose bounds hold the price."""
+    def holds(p, r):
+        if p is None or p != p:
+            return False
+        lo, hi = r["lower"], r["upper"]
+        if lo is not None and not ((p >= lo) if r["lower_inclusive"] else (p > lo)):
+            return False
+        if hi is not None and not ((p <= hi) if r["upper_inclusive"] else (p < hi)):
+            return False
+        return True
+
+    out = []
+    for t, off, p in rows:
+        for s in sorted({r["rule_set"] for r in rules}):
+            cands = sorted((r["rule_order"], r["rule_id"], r["target_topic"]) for r in rules
+                           if r["rule_set"] == s and r["source_topic"] == t and holds(p, r))
+            if cands:
+                out.append((s, off, cands[0][1], cands[0][2]))
+    return sorted(out)
+
+
+RULE_COLUMNS = ("rule_id bigint, rule_set string, source_topic string, rule_order int, target_topic string, "
+                "lower double, lower_inclusive boolean, upper double, upper_inclusive boolean")
+
+
+def _rules_frame(spark, rules):
+    keys = [c.split()[0] for c in RULE_COLUMNS.split(", ")]
+    return spark.createDataFrame([tuple(r[k] for k in keys) for r in rules], RULE_COLUMNS)
+
+
+def test_route_by_rules_at_scale_matches_expressions(spark):
+    rows = [("t", 1, -0.0), ("t", 2, 10.0), ("t", 3, 100.0), ("t", 4, 100.5), ("t", 5, 50.0), ("other", 6, 1.0),
+            ("t", 7, None), ("t", 8, float("nan")), ("t", 9, float("-inf")), ("other", 10, float("inf"))]
+    df = spark.createDataFrame(rows, "topic string, offset int, price double")
+    got = sorted((r.rule_set, r.offset, r.rule_id, r.target_topic)
+                 for r in route_by_rules_at_scale(df, _rules_frame(spark, RULES)).collect())
+    assert got == sorted((r.rule_set, r.offset, r.rule_id, r.target_topic) for r in route_by_rules(df, RULES).collect())
+    assert got == _brute_route(rows, RULES)
+
+
+def test_route_by_rules_at_scale_random_rules(spark):
+    rng = random.Random(7)
+    edges = [None, -1e300, -50.0, -0.0, 0.0, 0.5, 10.0, 49.99, 50.0, 50.01, 1e6, float("inf"), float("-inf")]
+    rules = []
+    for i in range(60):
+        lo, hi = rng.choice(edges), rng.choice(edges)
+        rules.append(dict(rule_id=i, rule_set=rng.choice("xyz"), source_topic=rng.choice(["t", "u"]),
+                          rule_order=rng.randint(0, 5), target_topic=f"out-{i}", lower=lo,
+                          lower_inclusive=rng.random() < 0.5, upper=hi, upper_inclusive=rng.random() < 0.5))
+    prices = [e for e in edges if e is not None] + [None, float("nan"), 5e-324, -5e-324, 1.7976931348623157e308]
+    prices += [round(rng.uniform(-100, 100), 2) for _ in range(80)]
+    rows = [(rng.choice(["t", "u", "w"]), i, p) for i, p in enumerate(prices)]
+    rows += [(t, off + 1000, p) for t, off, p in rows[:20]]  # repeated prices on other offsets
+    df = spark.createDataFrame(rows, "topic string, offset int, price double")
+    got = sorted((r.rule_set, r.offset, r.rule_id, r.target_topic)
+                 for r in route_by_rules_at_scale(df, _rules_frame(spark, rules)).collect())
+    assert got == _brute_route(rows, rules)
+    assert got == sorted((r.rule_set, r.offset, r.rule_id, r.target_topic) for r in route_by_rules(df, rules).collect())
+
+
+def test_rule_blocks_cover_each_key_once(spark):
+    rules = [dict(rule_id=1, rule_set="s", source_topic="t", rule_order=1, target_topic="a", lower=lo,
+                  lower_inclusive=li, upper=hi, upper_inclusive=ui)
+             for lo, li, hi, ui in [(None, False, None, False), (-3.5, True, 7.25, False), (0.0, False, 0.0, True),
+                                    (1.0, True, 1.0, True), (float("inf"), True, None, False)]]
+    frame = _rules_frame(spark, rules)
+    blocks = rule_blocks(frame.withColumn("rule_id", F.monotonically_increasing_id())).collect()
+    per_rule = {}
+    for b in blocks:
+        per_rule.setdefault(b.rule_id, []).append((b.level, b.block))
+    assert all(len(v) <= 126 for v in per_rule.values())
+    # Blocks of one rule never overlap: no block is an ancestor of another.
+    for v in per_rule.values():
+        s = set(v)
+        for lvl, blk in v:
+            assert not any((lvl + d, blk >> d) in s for d in range(1, 64 - lvl))

@@ -24,6 +24,7 @@ from topicflow.operators.records import (
     branch_by_price,
     normalize_purchase,
     route_by_rules,
+    route_by_rules_at_scale,
     select_key_by_id,
 )
 from topicflow.schemas import PURCHASE_FIELDS, STATUS_NULL_NAME, STATUS_OK
@@ -37,7 +38,8 @@ OUTPUT_TOPIC = "output-topic"
 BELOW_TOPIC = "output-less-50-topic"
 ABOVE_TOPIC = "output-above-50-topic"
 RULES_TOPIC = "route-rules"
-# A rules table is configuration; larger tables are rejected rather than collected.
+# Rules tables up to this size are collected and routed by expressions; larger
+# ones are routed by a distributed join (``load_rules``).
 MAX_RULES = 10_000
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "key", "event_time", "status") + PURCHASE_FIELDS
@@ -101,16 +103,28 @@ def price_routed(decoded: DataFrame, threshold: float = 50.0, on_error: str = FA
     return with_json_value(good.where(F.col("branch").isNotNull()).withColumn("target_topic", target))
 
 
-def load_rules(rules: DataFrame, limit: int = MAX_RULES) -> list[dict]:
-    """Collect a routing rules table, refusing one larger than ``limit`` rows."""
+def load_rules(rules: DataFrame, limit: int = MAX_RULES) -> list[dict] | DataFrame:
+    """A routing rules table, collected when it has at most ``limit`` rows.
+
+    A small table becomes a list, routed by CASE expressions with no join.
+    A larger one is returned as the table itself and routed by a distributed
+    block join, so no rules table of any size passes through the driver.
+    """
     rows = rules.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"routing rules table has more than {limit} rows")
+        return rules
     return [r.asDict() for r in rows]
 
 
-def rule_routed(decoded: DataFrame, rules: list[dict], on_error: str = FAIL) -> DataFrame:
-    """Ok purchases routed by ordered rules; only the rules' source topics are read."""
+def rule_routed(decoded: DataFrame, rules: list[dict] | DataFrame, on_error: str = FAIL) -> DataFrame:
+    """Ok purchases routed by ordered rules; only the rules' source topics are read.
+
+    ``rules`` is what ``load_rules`` gives: a list (CASE expressions, and the
+    topic filter reaches the scan) or a large table (``route_by_rules_at_scale``,
+    whose topic join drops records of other topics).
+    """
+    if isinstance(rules, DataFrame):
+        return route_by_rules_at_scale(good_purchases(decoded, on_error), rules)
     sources = sorted({r["source_topic"] for r in rules})
     good = good_purchases(decoded.where(F.col("topic").isin(sources)), on_error)
     return route_by_rules(good, rules)
@@ -173,7 +187,7 @@ def run_rule_routing_job(
     topic's rows land in their own ``topic=<target>`` folder of one write.
     """
     rules = load_rules(spark.read.parquet(rules_path))
-    sources = sorted({r["source_topic"] for r in rules})
+    sources = None if isinstance(rules, DataFrame) else sorted({r["source_topic"] for r in rules})
     decoded = decoded_purchases(read_topic(spark, input_path, topics=sources))
     cols = ("rule_set", "rule_id", "target_topic", "topic", "partition", "offset", "key", "event_time") + PURCHASE_FIELDS
     routed = distinct_output(rule_routed(decoded, rules, on_error), cols, ("rule_set",))

@@ -73,7 +73,7 @@ def quarantine_transform(fresh: DataFrame) -> Outputs:
     return {"quarantine": distinct_records(pur.purchase_quarantine(decoded)), "output": ok}
 
 
-def rules_transform(rules: list[dict], on_error: str = FAIL) -> Callable[[DataFrame], Outputs]:
+def rules_transform(rules: list[dict] | DataFrame, on_error: str = FAIL) -> Callable[[DataFrame], Outputs]:
     def transform(fresh: DataFrame) -> Outputs:
         routed = pur.rule_routed(pur.decoded_purchases(fresh), rules, on_error)
         out = distinct_output(routed, ("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"), ("rule_set",))
