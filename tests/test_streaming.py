@@ -9,7 +9,7 @@ from topicflow.operators.quality import QUARANTINE
 from topicflow.plans import text as txt
 from topicflow.schemas import ENVELOPE_SCHEMA
 from topicflow.sources.topics import distinct_records, read_topic
-from topicflow.streaming import jobs
+from topicflow.streaming import jobs, runner
 from topicflow.streaming.runner import read_sink, run_to_end, run_topic_stream
 
 H = 3600_000
@@ -188,3 +188,14 @@ def test_correlation_quarantine_stream(spark, sf001, scratch_dir):
         expected |= {(r.topic, r.partition, r.offset, r.status) for r in bad.collect()}
     assert got == expected and got
     assert not {s for *_, s in got} & {"ok", "null_value"}
+
+
+def test_new_records_same_with_broadcast_or_shuffle(spark, monkeypatch):
+    batch = spark.createDataFrame(
+        [("a", 0, 5), ("a", 0, 6), ("a", 1, 1), ("b", 0, 9), ("c", 2, 0), ("a", 0, 6)],
+        "topic string, partition int, offset long")
+    marks = spark.createDataFrame([("a", 0, 5), ("b", 0, 9), ("a", 1, 0)], "topic string, partition int, high_offset long")
+    want = [("a", 0, 6), ("a", 0, 6), ("a", 1, 1), ("c", 2, 0)]
+    assert sorted(tuple(r) for r in runner.new_records(batch, marks).collect()) == want
+    monkeypatch.setattr(runner, "MAX_TOPIC_PARTITIONS", 1)
+    assert sorted(tuple(r) for r in runner.new_records(batch, marks).collect()) == want

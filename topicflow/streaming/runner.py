@@ -36,8 +36,9 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
-# One row per topic partition; a topic dump with more partitions than this is refused.
-MAX_TOPIC_PARTITIONS = 1_000_000
+# Offset marks are one row per topic partition (tens of bytes each); up to this
+# many are broadcast to the batch, more are joined by a shuffle.
+MAX_TOPIC_PARTITIONS = 100_000
 
 
 def batch_dir(sink: str, batch_id: int) -> str:
@@ -65,10 +66,10 @@ def new_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
     """Records of ``batch`` above their partition's high-water mark."""
     if marks is None:
         return batch
-    n = marks.count()
-    if n > MAX_TOPIC_PARTITIONS:
-        raise ValueError(f"offset state has {n} topic partitions, more than {MAX_TOPIC_PARTITIONS}")
-    joined = batch.join(F.broadcast(marks), ["topic", "partition"], "left")
+    # One mark per topic partition: broadcast while that is within the bound,
+    # otherwise an ordinary shuffle join on (topic, partition).
+    small = marks.limit(MAX_TOPIC_PARTITIONS + 1).count() <= MAX_TOPIC_PARTITIONS
+    joined = batch.join(F.broadcast(marks) if small else marks, ["topic", "partition"], "left")
     return joined.where(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))).drop("high_offset")
 
 
