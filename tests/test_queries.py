@@ -51,6 +51,35 @@ def test_quarantine_and_ok_partition_all_records(spark, sf001, raw_purchases):
     assert bad | ok == set(raw_purchases)
 
 
+def test_status_counts_match_stdlib_reader(spark, sf001, raw_purchases):
+    want = collections.Counter((t, stdlib_decode(raw)[0]) for (t, _, _), raw in raw_purchases.items())
+    got = {(r.topic, r.status): r.records for r in purchases.decode_purchases_metrics(spark, sf001).collect()}
+    assert got == dict(want)
+
+
+def test_correlation_quarantine_matches_stdlib_reader(spark, sf001):
+    con = duckdb.connect()
+    want = {}
+    for table in ("left_purchases", "right_purchases"):
+        rows = con.sql(
+            f"SELECT DISTINCT topic, partition, \"offset\", value FROM '{os.path.join(sf001, table + '.parquet')}'"
+        ).fetchall()
+        for t, p, o, v in rows:
+            status = stdlib_decode(v)[0]
+            if status not in ("ok", "null_value"):
+                want[(t, p, o)] = (status, v)
+    got = {(r.topic, r.partition, r.offset): (r.status, r.payload)
+           for r in correlation.correlate_purchases_quarantine(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (status, raw) in want.items():
+        assert got[k][0] == status, (k, raw, got[k])
+        try:
+            text_value = raw.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        assert got[k][1] == text_value, (k, raw, got[k])
+
+
 def test_encoded_json_decodes_back(spark, sf001):
     enc = purchases.encode_purchases_json(spark, sf001)
     dec = purchases.decode_purchase_log(spark, sf001).where("status = 'ok'")

@@ -130,6 +130,18 @@ def _sides(spark: SparkSession, tables_dir: str):
     return join_side(left, QUARANTINE), join_side(right, QUARANTINE)
 
 
+def correlate_purchases_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records the correlation job sets aside in quarantine mode, from both join inputs.
+
+    Bad payloads of either side, with their status; null values and ok
+    records without a key are skipped by the join rather than set aside, so
+    they are not listed. One row per delivered record.
+    """
+    left = join_quarantine(decoded_purchases(read_topic(spark, table_path(tables_dir, "left_purchases"))))
+    right = join_quarantine(decoded_purchases(read_topic(spark, table_path(tables_dir, "right_purchases"))))
+    return distinct_records(left.unionByName(right))
+
+
 def correlate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One correlation record per left and right purchase within 1100 ms on the same key."""
     left, right = _sides(spark, tables_dir)

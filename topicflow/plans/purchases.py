@@ -226,6 +226,18 @@ def quarantine_bad_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(purchase_quarantine(purchase_records(spark, tables_dir)))
 
 
+def decode_purchases_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and payload status, how many records the decoder classified so.
+
+    The same figures the decoder publishes as observed metrics, as a table a
+    monitoring job can store: ``topic, status, records``, each delivered
+    record counted once. Copy removal shuffles only the record identity and
+    the status, and the count is a hash aggregate with a map-side partial.
+    """
+    decoded = distinct_output(purchase_records(spark, tables_dir), ("topic", "status"))
+    return decoded.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("records"))
+
+
 def encode_purchases_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ok purchases re-encoded as compact JSON, key kept."""
     good = good_purchases(purchase_records(spark, tables_dir), on_error=QUARANTINE)
