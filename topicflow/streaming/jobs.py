@@ -25,7 +25,15 @@ from topicflow.plans import text as txt
 from topicflow.schemas import STATUS_OK
 from topicflow.session import run_dir, table_path
 from topicflow.sources.topics import DEFAULT_MAX_FILES_PER_TRIGGER, distinct_output, distinct_records, read_topic
-from topicflow.streaming.runner import Outputs, batch_dir, read_sink, run_to_end, run_topic_stream, stage_segments
+from topicflow.streaming.runner import (
+    Outputs,
+    batch_dir,
+    read_sink,
+    run_to_end,
+    run_topic_stream,
+    stage_segments,
+    start_available_now,
+)
 
 RESUME_SEGMENTS = 4
 
@@ -140,12 +148,8 @@ def start_correlation_stream(
         finally:
             batch.unpersist()
 
-    return (
-        out.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{checkpoint}/query")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = out.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/query")
+    return start_available_now(writer, spark)
 
 
 def start_correlation_quarantine_stream(

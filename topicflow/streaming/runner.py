@@ -41,6 +41,30 @@ _STATE_SCHEMA = T.StructType(
 MAX_TOPIC_PARTITIONS = 100_000
 
 
+_NO_DATA_BATCHES_CONF = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def start_available_now(writer, spark: SparkSession):
+    """Start ``writer`` as an available-now query that skips the trailing empty batch.
+
+    A stateful query normally runs one extra micro-batch with no input once the
+    watermark has moved, only to evict expired state. In an available-now run
+    that batch is pure cost: the next run's first batch evicts with the same
+    watermark, because a batch's watermark depends only on event times seen
+    before it. Every record within the lateness allowance joins exactly as
+    before; a record already behind the watermark, which Spark may drop, can
+    stay joinable for one more batch, and any pair it forms is still a pair of
+    the batch join. The setting is captured when the query starts, so the
+    session's own value is restored right after.
+    """
+    before = spark.conf.get(_NO_DATA_BATCHES_CONF)
+    spark.conf.set(_NO_DATA_BATCHES_CONF, "false")
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_NO_DATA_BATCHES_CONF, before)
+
+
 def batch_dir(sink: str, batch_id: int) -> str:
     return f"{sink}/batch={batch_id}"
 
