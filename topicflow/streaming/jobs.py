@@ -52,11 +52,15 @@ def text_transform(needle: str = txt.NEEDLE, on_error: str = FAIL) -> Callable[[
     return transform
 
 
+# The purchase transforms take a batch already decoded by ``DECODE``, which the
+# runner applies once per batch and persists for all of the batch's outputs.
+DECODE = pur.decoded_purchases
+
+
 def purchase_transform(job: str, on_error: str = FAIL, threshold: float = 50.0) -> Callable[[DataFrame], Outputs]:
-    """``normalize``, ``rekey`` or ``route`` over a batch of new records."""
+    """``normalize``, ``rekey`` or ``route`` over a decoded batch of new records."""
 
-    def transform(fresh: DataFrame) -> Outputs:
-        decoded = pur.decoded_purchases(fresh)
+    def transform(decoded: DataFrame) -> Outputs:
         if job == "route":
             out = distinct_output(pur.price_routed(decoded, threshold, on_error), pur.ROUTED_COLUMNS, ("target_topic",))
         else:
@@ -70,20 +74,18 @@ def purchase_transform(job: str, on_error: str = FAIL, threshold: float = 50.0)
     return transform
 
 
-def decode_transform(fresh: DataFrame) -> Outputs:
-    decoded = pur.decoded_purchases(fresh)
+def decode_transform(decoded: DataFrame) -> Outputs:
     return {"output": distinct_output(decoded, pur.DECODED_COLUMNS)}
 
 
-def quarantine_transform(fresh: DataFrame) -> Outputs:
-    decoded = pur.decoded_purchases(fresh)
+def quarantine_transform(decoded: DataFrame) -> Outputs:
     ok = distinct_output(decoded, pur.DECODED_COLUMNS).where(F.col("status") == STATUS_OK)
     return {"quarantine": distinct_records(pur.purchase_quarantine(decoded)), "output": ok}
 
 
 def rules_transform(rules: list[dict] | DataFrame, on_error: str = FAIL) -> Callable[[DataFrame], Outputs]:
-    def transform(fresh: DataFrame) -> Outputs:
-        routed = pur.rule_routed(pur.decoded_purchases(fresh), rules, on_error)
+    def transform(decoded: DataFrame) -> Outputs:
+        routed = pur.rule_routed(decoded, rules, on_error)
         out = distinct_output(routed, ("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"), ("rule_set",))
         return {"output": out}
 
@@ -170,11 +172,11 @@ def start_correlation_quarantine_stream(
     def side(path: str) -> DataFrame:
         return read_topic(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
-    def transform(fresh: DataFrame) -> Outputs:
-        return {"quarantine": distinct_records(corr.join_quarantine(pur.decoded_purchases(fresh)))}
+    def transform(decoded: DataFrame) -> Outputs:
+        return {"quarantine": distinct_records(corr.join_quarantine(decoded))}
 
     source = side(left_path).unionByName(side(right_path))
-    return run_topic_stream(source, transform, {"quarantine": sink}, checkpoint)
+    return run_topic_stream(source, transform, {"quarantine": sink}, checkpoint, prepare=DECODE)
 
 
 # Queries over a folder of tables ------------------------------------------
@@ -184,11 +186,11 @@ def _sinks(run: str, *names: str) -> dict[str, str]:
     return {n: f"{run}/{n}" for n in names}
 
 
-def _run_records_job(spark, tables_dir, table, job_name, transform, topics=None, partition_by=None):
+def _run_records_job(spark, tables_dir, table, job_name, transform, topics=None, partition_by=None, prepare=None):
     run = run_dir(spark, job_name)
     sinks = _sinks(run, "output", "trace", "quarantine")
     source = read_topic(spark, table_path(tables_dir, table), topics=topics, streaming=True)
-    run_to_end(run_topic_stream(source, transform, sinks, f"{run}/checkpoint", partition_by))
+    run_to_end(run_topic_stream(source, transform, sinks, f"{run}/checkpoint", partition_by, prepare=prepare))
     return read_sink(spark, sinks["output"])
 
 
@@ -201,14 +203,14 @@ def important_text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalize job run as a stream over ``json-topic``."""
     out = _run_records_job(spark, tables_dir, "purchase_log", "normalize_purchases_stream",
-                           purchase_transform("normalize", QUARANTINE), topics=pur.NORMALIZE_TOPIC)
+                           purchase_transform("normalize", QUARANTINE), topics=pur.NORMALIZE_TOPIC, prepare=DECODE)
     return out.select(*pur.NORMALIZED_COLUMNS)
 
 
 def rekey_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalize-and-re-key job run as a stream over ``json-select-key-topic``."""
     out = _run_records_job(spark, tables_dir, "purchase_log", "rekey_purchases_stream",
-                           purchase_transform("rekey", QUARANTINE), topics=pur.REKEY_TOPIC)
+                           purchase_transform("rekey", QUARANTINE), topics=pur.REKEY_TOPIC, prepare=DECODE)
     return out.select(*pur.NORMALIZED_COLUMNS)
 
 
@@ -216,13 +218,14 @@ def price_routing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price routing run as one stream writing both branch topics in one routed write."""
     out = _run_records_job(spark, tables_dir, "purchase_log", "price_routing_stream",
                            purchase_transform("route", QUARANTINE), topics=pur.BRANCH_TOPIC,
-                           partition_by={"output": ["target_topic"]})
+                           partition_by={"output": ["target_topic"]}, prepare=DECODE)
     return out.select(*pur.ROUTED_COLUMNS)
 
 
 def decode_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase topics ingested continuously into typed rows with a status each."""
-    out = _run_records_job(spark, tables_dir, "purchase_log", "decode_purchases_stream", decode_transform)
+    out = _run_records_job(spark, tables_dir, "purchase_log", "decode_purchases_stream", decode_transform,
+                           prepare=DECODE)
     return out.select(*pur.DECODED_COLUMNS)
 
 
@@ -231,7 +234,7 @@ def quarantine_bad_purchases_stream(spark: SparkSession, tables_dir: str) -> Dat
     run = run_dir(spark, "quarantine_bad_purchases_stream")
     sinks = _sinks(run, "output", "quarantine")
     source = read_topic(spark, table_path(tables_dir, "purchase_log"), streaming=True)
-    run_to_end(run_topic_stream(source, quarantine_transform, sinks, f"{run}/checkpoint"))
+    run_to_end(run_topic_stream(source, quarantine_transform, sinks, f"{run}/checkpoint", prepare=DECODE))
     return read_sink(spark, sinks["quarantine"]).select(
         "topic", "partition", "offset", "key", "event_time", "status", "payload"
     )
@@ -241,7 +244,7 @@ def route_by_rules_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule routing run as a stream, the rules read once as a fixed table."""
     rules = pur.load_rules(spark.read.parquet(table_path(tables_dir, "route_rules")))
     out = _run_records_job(spark, tables_dir, "purchase_log", "route_by_rules_stream",
-                           rules_transform(rules, QUARANTINE), partition_by={"output": ["target_topic"]})
+                           rules_transform(rules, QUARANTINE), partition_by={"output": ["target_topic"]}, prepare=DECODE)
     return out.select("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price")
 
 
@@ -283,7 +286,7 @@ def interval_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stop and resume -------------------------------------------------------------
 
 
-def _resume_records_job(spark, tables_dir, table, job_name, transform, topics=None, partition_by=None):
+def _resume_records_job(spark, tables_dir, table, job_name, transform, topics=None, partition_by=None, prepare=None):
     """Run a job over the first half of a table's segments, stop, add the rest, restart."""
     run = run_dir(spark, job_name)
     staged = f"{run}/input"
@@ -292,7 +295,7 @@ def _resume_records_job(spark, tables_dir, table, job_name, transform, topics=No
     for first, last in ((0, half - 1), (half, RESUME_SEGMENTS - 1)):
         stage_segments(spark, table_path(tables_dir, table), staged, RESUME_SEGMENTS, first, last)
         source = read_topic(spark, staged, topics=topics, streaming=True)
-        run_to_end(run_topic_stream(source, transform, sinks, f"{run}/checkpoint", partition_by))
+        run_to_end(run_topic_stream(source, transform, sinks, f"{run}/checkpoint", partition_by, prepare=prepare))
     return read_sink(spark, sinks["output"])
 
 
@@ -305,14 +308,14 @@ def important_text_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def normalize_purchases_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming normalize job stopped part way and restarted on its checkpoint."""
     out = _resume_records_job(spark, tables_dir, "purchase_log", "normalize_purchases_resume",
-                              purchase_transform("normalize", QUARANTINE), topics=pur.NORMALIZE_TOPIC)
+                              purchase_transform("normalize", QUARANTINE), topics=pur.NORMALIZE_TOPIC, prepare=DECODE)
     return out.select(*pur.NORMALIZED_COLUMNS)
 
 
 def rekey_purchases_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming re-key job stopped part way and restarted on its checkpoint."""
     out = _resume_records_job(spark, tables_dir, "purchase_log", "rekey_purchases_resume",
-                              purchase_transform("rekey", QUARANTINE), topics=pur.REKEY_TOPIC)
+                              purchase_transform("rekey", QUARANTINE), topics=pur.REKEY_TOPIC, prepare=DECODE)
     return out.select(*pur.NORMALIZED_COLUMNS)
 
 
@@ -320,7 +323,7 @@ def price_routing_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming price routing stopped part way and restarted on its checkpoint."""
     out = _resume_records_job(spark, tables_dir, "purchase_log", "price_routing_resume",
                               purchase_transform("route", QUARANTINE), topics=pur.BRANCH_TOPIC,
-                              partition_by={"output": ["target_topic"]})
+                              partition_by={"output": ["target_topic"]}, prepare=DECODE)
     return out.select(*pur.ROUTED_COLUMNS)
 
 

@@ -105,13 +105,17 @@ def run_topic_stream(
     partition_by: dict[str, list[str]] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Start a streaming query that feeds every micro-batch through ``transform``.
 
     ``source`` is a streaming record frame; ``transform`` maps the batch's new
     records to named outputs, and ``sinks`` names a folder per output.
-    With ``available_now`` the query processes what is there and stops;
-    otherwise it runs on ``processing_time``. Returns the started query.
+    ``prepare`` (such as decoding) runs once per batch before ``transform``
+    and its result is persisted for the batch, so several outputs read it
+    without repeating the work. With ``available_now`` the query processes
+    what is there and stops; otherwise it runs on ``processing_time``.
+    Returns the started query.
     """
     spark = source.sparkSession
     state_dir = f"{checkpoint}/offsets"
@@ -122,11 +126,16 @@ def run_topic_stream(
         try:
             previous = _read_state(spark, state_dir, batch_id)
             fresh = new_records(batch, previous)
-            for name, out in transform(fresh).items():
-                writer = out.write.mode("overwrite")
-                if layout.get(name):
-                    writer = writer.partitionBy(*layout[name])
-                writer.parquet(batch_dir(sinks[name], batch_id))
+            prepared = prepare(fresh).persist() if prepare else fresh
+            try:
+                for name, out in transform(prepared).items():
+                    writer = out.write.mode("overwrite")
+                    if layout.get(name):
+                        writer = writer.partitionBy(*layout[name])
+                    writer.parquet(batch_dir(sinks[name], batch_id))
+            finally:
+                if prepare:
+                    prepared.unpersist()
             marks = batch.select("topic", "partition", F.col("offset").alias("high_offset"))
             if previous is not None:
                 marks = marks.unionByName(previous)
