@@ -199,3 +199,17 @@ def test_new_records_same_with_broadcast_or_shuffle(spark, monkeypatch):
     assert sorted(tuple(r) for r in runner.new_records(batch, marks).collect()) == want
     monkeypatch.setattr(runner, "MAX_TOPIC_PARTITIONS", 1)
     assert sorted(tuple(r) for r in runner.new_records(batch, marks).collect()) == want
+
+
+def test_available_now_start_restores_the_session_setting(spark, scratch_dir):
+    rows = envelope_rows([("t", 0, i, "k", f"v{i}", BASE_MS + i) for i in range(5)])
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{scratch_dir}/in")
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(key, "true")
+    source = read_topic(spark, f"{scratch_dir}/in", streaming=True)
+    writer = source.writeStream.format("parquet").option("path", f"{scratch_dir}/out").option(
+        "checkpointLocation", f"{scratch_dir}/checkpoint")
+    query = runner.start_available_now(writer, spark)
+    assert spark.conf.get(key) == "true"
+    run_to_end(query)
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 5
