@@ -1,9 +1,11 @@
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import BASE_MS, records
-from topicflow.operators.joins import correlate, interval_join
+from topicflow.operators.joins import correlate, correlate_pair, interval_join
 from topicflow.operators.lateness import late_records
 
 
@@ -76,3 +78,19 @@ def test_late_records_matches_running_max(spark):
     for block_rows in (7, 1_000_000):
         got = {(r.partition, r.offset, r.lateness_ms) for r in late_records(df, block_rows=block_rows).collect()}
         assert got == expected
+
+
+def test_correlate_pair_with_missing_sides(spark):
+    purchase = "struct<id:string,name:string,price:double,currency:string,timestamp:bigint>"
+    rows = [
+        (("a", "x", 1.5, "RUR", 10), ("b", "y", 2.25, None, 20)),
+        (("a", "x", -0.0, "RUR", 10), None),
+        (None, ("b", "y", 7.0, "USD", 20)),
+        (None, None),
+    ]
+    df = spark.createDataFrame(rows, f"l {purchase}, r {purchase}")
+    got = [r.c for r in df.select(correlate_pair(F.col("l"), F.col("r")).alias("c")).collect()]
+    assert [(c.firstPurchaseDateTime, c.secondPurchaseDateTime, c.totalPrice) for c in got] == [
+        (10, 20, 3.75), (10, 0, -0.0), (0, 20, 7.0), (0, 0, 0.0)]
+    assert math.copysign(1, got[1].totalPrice) == -1
+    assert [[p.id for p in c.purchases] for c in got] == [["a", "b"], ["a"], ["b"], []]

@@ -91,21 +91,48 @@ def interval_join(
     return joined.drop(*drop).withColumn("gap_ms", F.unix_millis(F.col(rt)) - F.unix_millis(F.col(lt)))
 
 
-def correlate(joined: DataFrame, key: str = "key", time: str = "event_time") -> DataFrame:
-    """Correlation fields of joined purchase pairs.
+def correlate_pair(left: Column, right: Column) -> Column:
+    """The correlation record of two purchase structs, either of which may be null.
 
     ``firstPurchaseDateTime`` and ``secondPurchaseDateTime`` are the left and
-    right payload timestamps (0 for a missing side), ``purchases`` lists the
-    left then the right purchase, ``totalPrice`` adds their prices whatever
-    the currencies, and ``event_time`` is the later record time.
+    right payload timestamps, 0 for a missing side; ``purchases`` lists the
+    present sides, left first; ``totalPrice`` adds their prices whatever the
+    currencies: one side gives its own price, none gives 0. Built from
+    ``when`` branches, so it stays inside whole-stage code generation; on
+    non-null structs the null branches fold away.
+    """
+    both = F.array(left, right)
+    purchases = (
+        F.when(left.isNull() & right.isNull(), F.slice(both, 1, 0))
+        .when(left.isNull(), F.array(right))
+        .when(right.isNull(), F.array(left))
+        .otherwise(both)
+    )
+    total = (
+        F.when(left.isNull() & right.isNull(), F.lit(0.0))
+        .when(left.isNull(), right.getField("price"))
+        .when(right.isNull(), left.getField("price"))
+        .otherwise(left.getField("price") + right.getField("price"))
+    )
+    return F.struct(
+        F.coalesce(left.getField("timestamp"), F.lit(0).cast("bigint")).alias("firstPurchaseDateTime"),
+        F.coalesce(right.getField("timestamp"), F.lit(0).cast("bigint")).alias("secondPurchaseDateTime"),
+        total.alias("totalPrice"),
+        purchases.alias("purchases"),
+    )
+
+
+def correlate(joined: DataFrame, key: str = "key", time: str = "event_time") -> DataFrame:
+    """Correlation fields of joined purchase pairs (see :func:`correlate_pair`).
+
+    Both sides are present after the inner join; ``pair_time`` is the later
+    record time.
     """
     left = F.struct(*[F.col(f"l_{f}").alias(f) for f in PURCHASE_FIELDS])
     right = F.struct(*[F.col(f"r_{f}").alias(f) for f in PURCHASE_FIELDS])
+    pair = correlate_pair(left, right)
     return joined.select(
         "*",
-        F.coalesce(F.col("l_timestamp"), F.lit(0).cast("bigint")).alias("firstPurchaseDateTime"),
-        F.coalesce(F.col("r_timestamp"), F.lit(0).cast("bigint")).alias("secondPurchaseDateTime"),
-        (F.col("l_price") + F.col("r_price")).alias("totalPrice"),
-        F.array(left, right).alias("purchases"),
+        *[pair.getField(f).alias(f) for f in ("firstPurchaseDateTime", "secondPurchaseDateTime", "totalPrice", "purchases")],
         F.greatest(F.col(f"l_{time}"), F.col(f"r_{time}")).alias("pair_time"),
     )
