@@ -66,6 +66,7 @@ def test_purchase_status_and_defaults(decoded, i):
 
 
 def test_encode_then_decode_round_trip(spark):
+    # Made-up purchases for the test.
     rows = [
         ("a", "Cola", 100.0, "USD", 1726458268937),
         ("b", None, 1e7, None, 0),
@@ -123,6 +124,7 @@ def test_decode_json_with_a_custom_payload_type(spark):
 
     schema = T.StructType([T.StructField("sku", T.StringType()), T.StructField("qty", T.LongType()),
                            T.StructField("weight", T.DoubleType()), T.StructField("unit", T.StringType())])
+    # Made-up payloads for the test, some with deliberately wrong fields or types.
     rows = [('{"sku":"a"}',), ('{"sku":1,"qty":"3","weight":null,"unit":null}',), ('{"sku":"a","id":1}',), ('{"qty":[1]}',)]
     out = decode_json(spark.createDataFrame(rows, "value string"), schema, {"qty": 1, "weight": 2.5, "unit": "kg"}).collect()
     assert [(r.status, r.sku, r.qty, r.weight, r.unit) for r in out] == [

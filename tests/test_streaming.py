@@ -71,6 +71,7 @@ def test_stream_fail_mode_stops_on_null_value(spark, scratch_dir):
 
 
 def _purchase(topic, p, o, key, t, pid):
+    """A made-up purchase record for the test."""
     return (topic, p, o, key, '{"id":"%s","name":"n","price":1.0,"timestamp":%d}' % (pid, t), t)
 
 
@@ -110,6 +111,7 @@ def test_batch_job_runners_write_outputs(spark, scratch_dir):
     from topicflow.plans import purchases as pur
 
     src = os.path.join(scratch_dir, "in")
+    # Made-up purchases for the test; offset 4 is deliberately bad and offset 3 is re-read.
     rows = [
         ("json-branch-topic", 0, 1, None, '{"id":"a","name":"x","price":10}', BASE_MS),
         ("json-branch-topic", 0, 2, "k", '{"id":"b","name":"y","price":50.0}', BASE_MS),
