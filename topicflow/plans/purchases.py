@@ -38,9 +38,12 @@ OUTPUT_TOPIC = "output-topic"
 BELOW_TOPIC = "output-less-50-topic"
 ABOVE_TOPIC = "output-above-50-topic"
 RULES_TOPIC = "route-rules"
-# Rules tables up to this size are collected and routed by expressions; larger
-# ones are routed by a distributed join (``load_rules``).
-MAX_RULES = 10_000
+# Rules tables up to this size are collected and routed by CASE expressions (a
+# projection, no shuffle); larger ones by the distributed block join
+# (``load_rules``). Expression routing slows steeply with the rule count (about
+# 7x at 1,000 rules and 40x at 3,000 against the join), while the two are even
+# near 100.
+MAX_RULES = 100
 
 DECODED_COLUMNS = ("topic", "partition", "offset", "key", "event_time", "status") + PURCHASE_FIELDS
 NORMALIZED_COLUMNS = ("partition", "offset", "key") + PURCHASE_FIELDS + ("event_time", "value")
