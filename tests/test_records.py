@@ -9,6 +9,7 @@ from topicflow.operators.quality import QUARANTINE
 from topicflow.operators.records import (
     branch,
     branch_by_price,
+    price_order_key,
     route_by_rules,
     route_by_rules_at_scale,
     rule_blocks,
@@ -172,3 +173,17 @@ def test_rule_blocks_cover_each_key_once(spark):
         s = set(v)
         for lvl, blk in v:
             assert not any((lvl + d, blk >> d) in s for d in range(1, 64 - lvl))
+
+
+def test_price_order_key_orders_like_spark(spark):
+    rng = random.Random(11)
+    values = [0.0, -0.0, 5e-324, -5e-324, 2.2250738585072014e-308, -2.2250738585072014e-308, 1.0, -1.0,
+              1.7976931348623157e308, -1.7976931348623157e308, float("inf"), float("-inf"), float("nan"), 49.99, 50.0]
+    values += [rng.uniform(-1e6, 1e6) for _ in range(200)] + [rng.uniform(-1, 1) * 10.0 ** rng.randint(-300, 300) for _ in range(200)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    rows = df.select("i", "x", price_order_key(F.col("x")).alias("k")).orderBy("x", "i").collect()
+    keys = [r.k for r in rows]
+    assert keys == sorted(keys)
+    for a, b in zip(rows, rows[1:]):
+        same = (a.x == b.x) or (a.x != a.x and b.x != b.x)
+        assert (a.k == b.k) == same, (a.x, b.x, a.k, b.k)
