@@ -215,3 +215,21 @@ def test_available_now_start_restores_the_session_setting(spark, scratch_dir):
     assert spark.conf.get(key) == "true"
     run_to_end(query)
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 5
+
+
+def test_rule_routing_stream_with_a_large_rules_table(spark, sf001, scratch_dir):
+    """A rules table past the collect bound is routed by the block join inside each micro-batch."""
+    from topicflow.plans import purchases as pur
+
+    table = spark.read.parquet(os.path.join(sf001, "route_rules.parquet"))
+    rules = pur.load_rules(table, limit=0)
+    assert rules is table
+    sinks = {"output": os.path.join(scratch_dir, "out")}
+    source = read_topic(spark, os.path.join(sf001, "purchase_log.parquet"), streaming=True)
+    run_to_end(run_topic_stream(source, jobs.rules_transform(rules, QUARANTINE), sinks, os.path.join(scratch_dir, "cp"),
+                                prepare=jobs.DECODE))
+    cols = ["rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"]
+    got = read_sink(spark, sinks["output"]).select(cols)
+    want = pur.route_by_rules_table(spark, sf001).select(cols)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
