@@ -16,6 +16,11 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def small(frame: DataFrame, most: int = 1 << 20) -> DataFrame:
+    """The frame, marked for broadcast if it has at most `most` rows; otherwise a join shuffles it as usual."""
+    return F.broadcast(frame) if frame.limit(most + 1).count() <= most else frame
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it is linked with over any number of links.
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.llm import arrow_text
-from topicflow.llm.components import connected_components, stored
+from topicflow.llm.components import connected_components, small, stored
 
 WORDS = 5
 PERCENT = 80
@@ -170,11 +170,12 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     place = F.row_number().over(own.orderBy("uses", "ngram"))
     # Linked documents are in the same or in neighbouring classes of length.
     length = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))) if percent < 100 else F.col("size")
-    lists = (
+    lists = stored(
         each.join(common, "ngram")
         .withColumn("keep", place + lone <= prefix)
         .filter("keep")
-        .select("doc", "ngram", F.explode(F.array(length, length + 1)).alias("length"))
+        .select("doc", "ngram", F.explode(F.array(length, length + 1)).alias("length")),
+        "similar_groups",
     )
     first = lists.groupBy("ngram", "length").agg(F.min("doc").alias("b"), F.count("*").alias("members")).filter("members > 1")
     return connected_components(lists.join(first, ["ngram", "length"]).select(F.col("doc").alias("a"), "b").distinct())
@@ -236,7 +237,7 @@ def _verified_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFra
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(F.col("node").alias("doc"), "tile", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    return placed.join(sets.select("doc", "ngrams"), "doc").groupBy("tile", "low", "high").applyInArrow(_links(percent), "a long, b long")
+    return sets.select("doc", "ngrams").join(small(placed), "doc").groupBy("tile", "low", "high").applyInArrow(_links(percent), "a long, b long")
 
 
 def similar_groups(documents: DataFrame, key: str, text: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -250,12 +251,12 @@ def similar_groups(documents: DataFrame, key: str, text: str, words: int = WORDS
     rows = documents.select(F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("doc is not null")
     profile = stored(likely_documents(rows, words, percent), "similar_groups")
     likely = profile.filter("likely").select("doc").distinct()
-    every = stored(rows.join(likely, "doc").mapInArrow(_sets(words), "doc long, print_a long, print_b long, ngrams array<long>"), "similar_groups")
+    every = stored(rows.join(small(likely), "doc").mapInArrow(_sets(words), "doc long, print_a long, print_b long, ngrams array<long>"), "similar_groups")
     prints = ["print_a", "print_b"]
     classes = every.groupBy(*prints).agg(F.min("doc").alias("first"))
     members = every.select("doc", *prints).join(classes, prints).groupBy("doc").agg(F.min("first").alias("first"))
     first = classes.withColumnRenamed("first", "doc")
-    sets = stored(every.join(first, ["doc", *prints], "left_semi").dropDuplicates(["doc", *prints]), "similar_groups")
+    sets = stored(every.join(small(first), ["doc", *prints], "left_semi").dropDuplicates(["doc", *prints]), "similar_groups")
     linked = connected_components(_verified_links(sets, _candidate_groups(sets, percent), percent))
     known = members.join(linked, F.col("first") == F.col("node"), "left").select("doc", F.coalesce("component", "first").alias("component"))
     return profile.join(known, "doc", "left").select("doc", "size", F.coalesce("component", "doc").alias("component"))
