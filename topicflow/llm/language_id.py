@@ -100,6 +100,8 @@ def fit(labelled: DataFrame, text: str, language: str) -> Model:
     if len(totals) >= MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages in column {language}")
     languages = sorted(totals)
+    if not languages:
+        return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((SCRIPTS, 0), bool))
     counts = np.array([totals[x].ravel() for x in languages]).reshape(len(languages), -1)
     grams = counts[:, :BUCKETS] + 0.5
     scores = np.log(grams / grams.sum(axis=1, keepdims=True)).astype(np.float32)
