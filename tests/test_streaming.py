@@ -3,6 +3,7 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from helpers import BASE_MS, envelope_rows
 from topicflow.operators.quality import QUARANTINE
@@ -233,3 +234,21 @@ def test_rule_routing_stream_with_a_large_rules_table(spark, sf001, scratch_dir)
     want = pur.route_by_rules_table(spark, sf001).select(cols)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_no_record_is_lost_whatever_the_order_of_files(spark, sf001, scratch_dir):
+    """Two files a batch, dealt at random: later batches hold lower offsets, and some re-read copies."""
+    source = f"{scratch_dir}/text_log.parquet"
+    raw = spark.read.parquet(f"{sf001}/text_log.parquet")
+    raw.repartition(6, F.xxhash64("value", "offset")).write.parquet(source)
+    raw.limit(50).coalesce(1).write.mode("append").parquet(source)
+    query = runner.run_topic_stream(
+        read_topic(spark, f"file://{source}", streaming=True, max_files_per_trigger=2),
+        lambda new: {"output": new.select("topic", "partition", "offset").distinct()},
+        {"output": f"{scratch_dir}/out"},
+        f"{scratch_dir}/checkpoint",
+    )
+    runner.run_to_end(query)
+    got = runner.read_sink(spark, f"{scratch_dir}/out")
+    want = raw.select("topic", "partition", "offset").distinct()
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

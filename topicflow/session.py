@@ -15,12 +15,14 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, staged inputs and job outputs.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local run) is a fresh local folder
-    made and registered as the session's checkpoint folder.
+    Only a local session that names none gets a fresh local folder, which is
+    registered as its checkpoint folder; on a cluster that is an error.
     """
     configured = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError(f"{_CHECKPOINT_CONF} must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="topicflow-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

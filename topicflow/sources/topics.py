@@ -8,8 +8,6 @@ value as UTF-8 text, event time as the record timestamp in milliseconds.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +49,7 @@ def read_topic(
     ``max_files_per_trigger`` files per micro-batch.
     """
     if streaming:
-        folder, pattern = _stream_location(path)
+        folder, pattern = _stream_location(spark, path)
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if pattern:
             reader = reader.option("pathGlobFilter", pattern)
@@ -90,10 +88,12 @@ def read_kafka_topic(
     return to_record_frame(reader.load())
 
 
-def _stream_location(path: str) -> tuple[str, str | None]:
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream reads folders; a single file is read through a name filter."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return place.getParent().toString(), place.getName()
     return path, None
 
 

@@ -120,11 +120,15 @@ def start_correlation_stream(
     lateness: str = corr.LATENESS,
     on_error: str = FAIL,
     pairs_only: bool = False,
-    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
+    max_files_per_trigger: int | None = None,
     trace_sink: str | None = None,
 ):
     """Start the correlation as a stream-stream join; returns the started query.
 
+    A stored backlog is taken in one micro-batch unless ``max_files_per_trigger``
+    bounds it: files need not lie in event-time order, and the watermark of an
+    early batch would drop punctual records of a later one.
+
     Each micro-batch of new pairs is written to ``<sink>/batch=N`` (and its
     trace lines to ``trace_sink``), replacing any earlier attempt of the batch.
     ``pairs_only`` writes the plain pair rows instead of correlation records.

@@ -2,12 +2,11 @@
 
 Each micro-batch goes through ``foreachBatch``:
 
-1. Records a topic partition has already delivered are dropped. Within a
-   topic partition, records arrive in offset order, and a re-read copy repeats
-   an offset already seen; so a record is new exactly when its offset is above
-   the partition's high-water mark from earlier batches. The state is one row
-   per topic partition, not one per record: each batch stores the cumulative
-   marks beside the checkpoint as ``offsets/batch=N``.
+1. Records that an earlier batch has delivered are dropped. A record above its
+   topic partition's high-water mark is new. One at or below it may be a
+   re-read copy, or may come from a file that was read late; it is looked up
+   among the record ids of earlier batches. Marks and ids are stored beside the
+   checkpoint as ``offsets/batch=N`` and ``delivered/batch=N``.
 2. The job's transform turns the new records into named outputs; copies
    inside one batch are removed there, after narrowing.
 3. Each output is written to ``<sink>/batch=N``, replacing whatever a failed
@@ -27,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicflow.schemas import RECORD_ID
+
 Outputs = dict[str, DataFrame]
 _STATE_SCHEMA = T.StructType(
     [
@@ -86,15 +87,37 @@ def _read_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame
     return state.select("topic", "partition", "high_offset")
 
 
-def new_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Records of ``batch`` above their partition's high-water mark."""
+def _delivered(spark: SparkSession, delivered_dir: str, batch_id: int) -> DataFrame | None:
+    """Ids of the records of all batches before this one."""
+    if batch_id == 0:
+        return None
+    fields = [*(f for f in _STATE_SCHEMA if f.name in RECORD_ID), T.StructField("offset", T.LongType()), _STATE_SCHEMA["batch"]]
+    return spark.read.schema(T.StructType(fields)).parquet(delivered_dir).where(F.col("batch") < batch_id)
+
+
+def new_records(batch: DataFrame, marks: DataFrame | None, delivered: DataFrame | None = None) -> DataFrame:
+    """Records of ``batch`` that no earlier batch has delivered.
+
+    ``delivered`` holds the ids of earlier records. It is only read when some
+    record lies at or below its partition's mark, and then only in the range of
+    offsets of such records. Without it, all of those count as delivered.
+    """
     if marks is None:
         return batch
     # One mark per topic partition: broadcast while that is within the bound,
     # otherwise an ordinary shuffle join on (topic, partition).
     small = marks.limit(MAX_TOPIC_PARTITIONS + 1).count() <= MAX_TOPIC_PARTITIONS
     joined = batch.join(F.broadcast(marks) if small else marks, ["topic", "partition"], "left")
-    return joined.where(F.col("high_offset").isNull() | (F.col("offset") > F.col("high_offset"))).drop("high_offset")
+    below = F.coalesce(F.col("offset") <= F.col("high_offset"), F.lit(False))
+    above = joined.where(~below).drop("high_offset")
+    if delivered is None:
+        return above
+    late = joined.where(below).drop("high_offset")
+    low, high = late.agg(F.min("offset"), F.max("offset")).first()
+    if low is None:
+        return above
+    seen = delivered.where(F.col("offset").between(low, high)).select(*RECORD_ID)
+    return above.unionByName(late.join(seen, list(RECORD_ID), "left_anti"))
 
 
 def run_topic_stream(
@@ -119,13 +142,14 @@ def run_topic_stream(
     """
     spark = source.sparkSession
     state_dir = f"{checkpoint}/offsets"
+    delivered_dir = f"{checkpoint}/delivered"
     layout = partition_by or {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             previous = _read_state(spark, state_dir, batch_id)
-            fresh = new_records(batch, previous)
+            fresh = new_records(batch, previous, _delivered(spark, delivered_dir, batch_id))
             prepared = prepare(fresh).persist() if prepare else fresh
             try:
                 for name, out in transform(prepared).items():
@@ -136,6 +160,7 @@ def run_topic_stream(
             finally:
                 if prepare:
                     prepared.unpersist()
+            batch.select(*RECORD_ID).write.mode("overwrite").parquet(batch_dir(delivered_dir, batch_id))
             marks = batch.select("topic", "partition", F.col("offset").alias("high_offset"))
             if previous is not None:
                 marks = marks.unionByName(previous)
