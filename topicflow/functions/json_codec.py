@@ -92,13 +92,18 @@ def _text_value(v: Column, t: Column, literal: Column | None, absent: str | None
     return out.when(t != "VOID", as_text)
 
 
+#: A number as JSON writes it.
+_JSON_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
+
+
 def _double_value(v: Column, t: Column, literal: Column | None = None) -> tuple[Column, Column]:
     """A double field and whether it has a bad type. Absent or null gives 0.0.
 
     The parser keeps ``-0.0`` as a decimal zero; given the field's literal
     text, a zero takes its sign from it.
     """
-    from_text = F.variant_get(v, "$", "string").try_cast("double")
+    text = F.variant_get(v, "$", "string")
+    from_text = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
     from_number = F.try_variant_get(v, "$", "double")
     value = F.when(v.isNull() | (t == "VOID"), F.lit(0.0)).when(t == "STRING", from_text)
     if literal is not None:
@@ -121,7 +126,7 @@ def _long_value(v: Column, t: Column) -> tuple[Column, Column]:
     A fractional or exponent number is read as a double and truncated, as the
     model's reader does; a value outside the long range is a bad type.
     """
-    from_text = F.variant_get(v, "$", "string").try_cast("decimal(38,6)").try_cast("bigint")
+    from_text = F.variant_get(v, "$", "string").try_cast("decimal(38,18)").try_cast("bigint")
     integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     from_number = F.when(integral, F.try_variant_get(v, "$", "bigint")).otherwise(
         F.try_variant_get(v, "$", "double").try_cast("bigint")

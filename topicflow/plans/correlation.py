@@ -71,9 +71,9 @@ def pair_columns(joined: DataFrame) -> list:
 
 
 def correlated(left: DataFrame, right: DataFrame, window_ms: int = WINDOW_MS, lateness: str = LATENESS,
-               binned: bool = True, time: str = "event_time") -> DataFrame:
+               binned: bool = True, time: str = "event_time", dedup: bool = True) -> DataFrame:
     """Correlation records of two prepared join sides (see :func:`join_side`)."""
-    pairs = correlate(interval_join(left, right, window_ms, time=time, binned=binned, lateness=lateness), time=time)
+    pairs = correlate(interval_join(left, right, window_ms, time=time, binned=binned, lateness=lateness, dedup=dedup), time=time)
     return pairs.select(
         *pair_columns(pairs),
         "firstPurchaseDateTime",
@@ -177,11 +177,17 @@ def trace_joined_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_trace(correlated(left, right))
 
 
+def _payload_time():
+    """The payload's own time; null, which pairs with nothing, where no timestamp can hold it."""
+    millis = F.col("timestamp")
+    return F.when(millis.between(-(2**53), 2**53), F.timestamp_millis(F.when(millis.between(-(2**53), 2**53), millis)))
+
+
 def correlate_by_payload_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The correlation matched on the payloads' own timestamps instead of record times."""
     left, right = _sides(spark, tables_dir)
-    left = left.withColumn("payload_time", F.timestamp_millis(F.col("timestamp")))
-    right = right.withColumn("payload_time", F.timestamp_millis(F.col("timestamp")))
+    left = left.withColumn("payload_time", _payload_time())
+    right = right.withColumn("payload_time", _payload_time())
     return correlated(left, right, time="payload_time").select(*CORRELATION_COLUMNS)
 
 

@@ -123,11 +123,12 @@ def rule_routed(decoded: DataFrame, rules: list[dict] | DataFrame, on_error: str
     """Ok purchases routed by ordered rules; only the rules' source topics are read.
 
     ``rules`` is what ``load_rules`` gives: a list (CASE expressions, and the
-    topic filter reaches the scan) or a large table (``route_by_rules_at_scale``,
-    whose topic join drops records of other topics).
+    topic filter reaches the scan) or a large table (``route_by_rules_at_scale``).
+    Records of topics that no rule names are left out before bad records count.
     """
     if isinstance(rules, DataFrame):
-        return route_by_rules_at_scale(good_purchases(decoded, on_error), rules)
+        topics = rules.select(F.col("source_topic").alias("topic")).distinct()
+        return route_by_rules_at_scale(good_purchases(decoded.join(topics, "topic", "left_semi"), on_error), rules)
     sources = sorted({r["source_topic"] for r in rules})
     good = good_purchases(decoded.where(F.col("topic").isin(sources)), on_error)
     return route_by_rules(good, rules)
