@@ -234,6 +234,9 @@ def test_threads_without_quotes(spark):
     messages = spark.createDataFrame([(i, i * 10, t) for i, t in enumerate(texts)], "id long, sent long, text string")
     got = {r.id: r for r in quotations.unquoted_threads(messages, "id", "sent", "text").collect()}
     assert [(got[i].conversation, got[i].parent, got[i].depth) for i in range(6)] == [(0, None, 0), (1, None, 0), (1, 1, 1), (1, 2, 2), (4, None, 0), (5, None, 0)]
+    chain = [("" if i == 0 else f"> word {i - 1}\n") + f"word {i}" for i in range(21)]  # made up: each message quotes the one before
+    replies = quotations.unquoted_threads(spark.createDataFrame(list(enumerate(chain)), "id long, text string"), "id", "id", "text")
+    assert sorted((r.id, r.conversation, r.depth) for r in replies.collect()) == [(i, 0, i) for i in range(21)]
     assert [got[i].said for i in (2, 3, 4, 5)] == ["Fine, thanks\n\nAnn wrote:", "And now?", "", "Yes"]
 
 

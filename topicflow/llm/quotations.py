@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from topicflow.llm.components import stored
 
-#: Messages that say the same are searched in blocks of so many time steps (50 days of milliseconds), so that one text never fills a task.
-TIME_BLOCK = 1 << 32
+#: Messages that say the same are searched in blocks of so many time steps (3 days of milliseconds), so that one text never fills a task.
+TIME_BLOCK = 1 << 28
 _INTRODUCTION = r"(?i)^\s*(on\b.*\bwrote:|.*\bschrieb:|.*\ba écrit\s?:|.*\bescribió:)\s*$"
 
 
@@ -72,12 +72,13 @@ def unquoted_threads(messages: DataFrame, key: str, time: str, text: str) -> Dat
     rows = messages.select(F.col(key).cast("long").alias("id"), F.col(time).cast("long").alias("at"), F.col(text).alias("text"))
     parsed = stored(parse_quotes(rows, "text").drop("text"), "quotations")
     parents = _parents(parsed)
-    # Each round doubles how far `up` reaches, until every message reaches its first.
-    reach = stored(parsed.select("id").join(parents, "id", "left").select("id", "parent", F.col("parent").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"), F.coalesce("parent", "id").alias("top")), "quotations")
-    while reach.filter("up is not null").limit(1).count():
-        above = reach.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("top").alias("higher"))
-        reach = stored(
-            reach.join(above, "up", "left").select("id", "parent", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("higher", "top").alias("top")),
-            "quotations",
-        )
-    return parsed.join(reach, "id").select("id", F.col("top").alias("conversation"), "parent", "depth", "at", "said", "levels")
+    parent = F.col("parent")
+    start = parsed.select("id").join(parents, "id", "left").select("id", parent, parent.alias("up"), parent.isNotNull().cast("long").alias("depth"), F.coalesce(parent, "id").alias("top"))
+    moved = stored(start, "quotations")
+    settled, rest = moved.filter("up is null"), moved.filter("up is not null")
+    # Each round doubles how far `up` reaches; only messages that have not reached their first take part in the next.
+    while rest.limit(1).count():
+        above = settled.unionByName(rest).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("top").alias("higher"))
+        moved = stored(rest.join(above, "up").select("id", "parent", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("higher").alias("top")), "quotations")
+        settled, rest = settled.unionByName(moved.filter("up is null")), moved.filter("up is not null")
+    return parsed.join(settled, "id").select("id", F.col("top").alias("conversation"), "parent", "depth", "at", "said", "levels")
