@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -38,9 +39,9 @@ def shard_of(key: Column, shards: int, seed: int) -> Column:
 def _shuffle_bucket(seed: int):
     def shuffled(key: tuple, bucket: pa.Table) -> pa.Table:
         shard, part = (int(k.as_py()) for k in key)
-        bucket = bucket.sort_by([("key", "ascending"), ("tie", "ascending")])  # the fetch order may differ when a task runs again
-        order = np.arange(bucket.num_rows)
-        np.random.default_rng([seed, shard, part]).shuffle(order)  # Fisher-Yates
+        # The fetch order may differ when a task runs again, so start from a sorted bucket.
+        order = pc.sort_indices(bucket.select(["key", "tie"]), [("key", "ascending"), ("tie", "ascending")]).to_numpy()
+        order = np.random.default_rng([seed, shard, part]).permutation(order)  # Fisher-Yates
         return bucket.take(pa.array(order)).append_column("at", pa.array(np.arange(len(order)), pa.int64()))
 
     return shuffled
