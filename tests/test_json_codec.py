@@ -16,6 +16,9 @@ PURCHASE_CASES = [
     ('{"id":7.50}', "ok", dict(id="7.50")),
     ('{"id":"a","id":"b"}', "ok", dict(id="b")),
     ('{"id":"a"} x', "ok", dict(id="a")),
+    ('{"id":7} {"id":8}', "ok", dict(id="7")),
+    ('{"id":7.50,"price":-0.0,"name":"} \\"{"} {"id":8,"price":0.0}', "ok", dict(id="7.50", price=-0.0, name='} "{')),
+    ('{"name":"' + "long \\n" * 50_000 + '","id":7} {"id":8}', "ok", dict(id="7")),
     ('  {"id":"a"}\n', "ok", dict(id="a")),
     ('{"name":"straße","price":5.0E1,"timestamp":"1788230455361"}', "ok", dict(name="straße", price=50.0, timestamp=1788230455361)),
     ('{"price":-0.0}', "ok", dict(price=-0.0)),
@@ -133,3 +136,12 @@ def test_decode_json_with_a_custom_payload_type(spark):
         ("unknown_field", None, None, None, None),
         ("bad_type", None, None, None, None),
     ]
+
+
+def test_infinite_prices_are_written_as_numbers(spark):
+    # Made-up payloads; the second holds text that looks like an infinite price.
+    rows = [('{"id":"a","price":-1e999}',), ('{"id":"\\"price\\":\\"Infinity\\"","price":1}',)]
+    decoded = decode_purchases(spark.createDataFrame(rows, "value string")).select(purchase_json(purchase_struct()).alias("value"))
+    again = decode_purchases(decoded).collect()
+    assert [json.loads(r.value)["price"] for r in again] == [-math.inf, 1.0]
+    assert [(r.status, r.id, r.price) for r in again] == [("ok", "a", -math.inf), ("ok", '"price":"Infinity"', 1.0)]

@@ -151,6 +151,15 @@ def _number_literal(raw: Column, name: str) -> Column:
     return F.try_element_at(F.regexp_extract_all(raw, F.lit(pattern), 1), F.lit(-1))
 
 
+#: A JSON object without nested objects, at the start of a text. Possessive, so that long strings need no stack.
+_FIRST_OBJECT = r'^\s*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
+
+def _first_object(raw: Column) -> Column:
+    """The text without what follows its first flat object; the parser ignores that too."""
+    return F.when(raw.rlike(r"\}\s*\S"), F.regexp_extract(raw, _FIRST_OBJECT, 0)).otherwise(raw)
+
+
 def _unknown_keys(members: Column, allowed: tuple[str, ...]) -> Column:
     return _flag(F.size(F.array_except(F.map_keys(members), F.array(*[F.lit(f) for f in allowed]))) > 0)
 
@@ -253,7 +262,7 @@ def decode_json(
     enable_json_duplicate_keys(df.sparkSession)
     names = schema.fieldNames()
     raw = F.col(value)
-    staged = df.withColumn("__parsed", F.try_parse_json(raw))
+    staged = df.withColumn("__parsed", F.try_parse_json(raw)).withColumn("__text", _first_object(raw))
     staged = staged.withColumn("__top", F.schema_of_variant("__parsed")).withColumn(
         "__m", _members(F.col("__parsed"))
     )
@@ -261,7 +270,7 @@ def decode_json(
     staged = staged.select("*", *[F.schema_of_variant(f"__v_{f}").alias(f"__t_{f}") for f in names])
     vals = {f: F.col(f"__v_{f}") for f in names}
     types = {f: F.col(f"__t_{f}") for f in names}
-    record, unknown, bad = _record_parts(F.col("__m"), vals, types, schema, defaults or {}, raw)
+    record, unknown, bad = _record_parts(F.col("__m"), vals, types, schema, defaults or {}, F.col("__text"))
     status = _top_status(raw, F.col("__parsed"), F.col("__top"), unknown, bad)
     staged = staged.withColumn("status", status).withColumn("__rec", record)
     ok = F.col("status") == STATUS_OK
@@ -334,19 +343,23 @@ def purchase_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + f).alias(f) for f in PURCHASE_FIELDS])
 
 
+def _numeric_prices(json: Column) -> Column:
+    """Infinite prices as a number beyond the double range, which reads back as infinite, instead of text."""
+    return F.regexp_replace(json, r'"(?<field>price|totalPrice)":"(?<sign>-?)Infinity"', '"${field}":${sign}1e999')
+
+
 def purchase_json(purchase: Column) -> Column:
     """Compact JSON of a purchase struct: fields in model order, null fields left out."""
-    return F.to_json(F.struct(*[purchase.getField(f).alias(f) for f in PURCHASE_FIELDS]))
+    return _numeric_prices(F.to_json(F.struct(*[purchase.getField(f).alias(f) for f in PURCHASE_FIELDS])))
 
 
 def correlated_json(first: Column, second: Column, total: Column, purchases: Column) -> Column:
     """Compact JSON of a correlation record, purchases nested, null fields left out."""
     items = F.transform(purchases, lambda p: F.struct(*[p.getField(f).alias(f) for f in PURCHASE_FIELDS]))
-    return F.to_json(
-        F.struct(
-            first.alias("firstPurchaseDateTime"),
-            second.alias("secondPurchaseDateTime"),
-            total.alias("totalPrice"),
-            items.alias("purchases"),
-        )
+    record = F.struct(
+        first.alias("firstPurchaseDateTime"),
+        second.alias("secondPurchaseDateTime"),
+        total.alias("totalPrice"),
+        items.alias("purchases"),
     )
+    return _numeric_prices(F.to_json(record))
