@@ -165,6 +165,20 @@ def test_network_gives_probabilities_and_learns_order():
     assert right > wrong + 5
 
 
+def test_network_learns_from_every_document(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(12)]
+    n = 5000
+    chosen = spark.range(n).selectExpr("id", "pmod(xxhash64(id), 1 << 30) / (1 << 30) < 0.3 as chosen").collect()
+    # Only documents outside the network's starting sample have their words in order.
+    rows = [(r.id, " ".join(rng.choices(words, k=240) if r.chosen else words * 20), True) for r in chosen]
+    rows += [(n, " ".join(words * 20), False), (n + 1, " ".join(rng.sample(words * 20, 240)), False)]
+    documents = spark.createDataFrame(rows, "doc long, text string, learned boolean").coalesce(2)
+    got = {r.doc: r.score for r in language_model.likelihoods(documents, "doc", "text", "learned").filter(f"doc >= {n}").collect()}
+    assert got[n] > got[n + 1] + 20
+    assert language_model.vocabulary_size(1 << 36) > 8 * language_model.vocabulary_size(1 << 24)
+
+
 def test_packed_pieces_put_every_token_in_one_place(documents):
     tokenizers = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:

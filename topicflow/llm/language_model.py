@@ -1,14 +1,18 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The network sees the frequent words; every other word is one token to it and gets
-its share of that token's probability from counts over the whole corpus. The
-output softmax is factored into classes of words, so a token costs two small
-softmaxes. Training truncates backpropagation in time; scoring carries the state
-through the whole document.
+The network sees the frequent words, the more the larger the corpus; every other
+word is one token to it and gets its share of that token's probability from counts
+over the whole corpus. The output softmax is factored into classes of words, so a
+token costs two small softmaxes. Training truncates backpropagation in time;
+scoring carries the state through the whole document.
+
+A small sample gives the network its start. Then every task fits it to all its
+documents, and the tasks' weights are averaged, so each document is learned from.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,13 +27,17 @@ from topicflow.llm.components import stored
 from topicflow.llm.language_id import remainder
 
 HIDDEN = 16
-CLASSES = 40
-CLASS_WORDS = 40
-#: The network's words, besides the token for all others and the end of a document.
-FREQUENT = (CLASSES - 2) * CLASS_WORDS
-#: Documents the network's weights are fitted on; the counts come from all.
-TRAINING_DOCUMENTS = 1500
+#: The network's words in a small corpus, besides the token for all others and the end of a document.
+FREQUENT = 1520
+#: Documents that the network starts from, before it is fitted to all.
+STARTING_DOCUMENTS = 1500
+#: Parts of the corpus between which the tasks' weights are averaged; each document is in one.
+ROUNDS = 2
 STEPS = 24
+#: Texts that a task learns from side by side, and the tokens it gathers for that.
+STREAMS = 512
+STREAM_TOKENS = 1 << 20
+WEIGHT_BLOCK = 1 << 16
 PACKET_WORDS = 3 << 20
 RANGE_BYTES = 48 << 20
 _OTHER, _END = 0, 1
@@ -50,10 +58,15 @@ class Model:
         return np.where(self.hashes[at] == hashes, self.tokens[at], _OTHER)
 
 
-def class_and_place(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def vocabulary_size(n_bytes: int) -> int:
+    """Words the network knows: as many as the root of the corpus's words, since distinct words grow about so."""
+    return max(FREQUENT, math.isqrt(n_bytes // 7))
+
+
+def class_and_place(tokens: np.ndarray, class_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Class of each token, and its place there. The first two tokens are classes of their own."""
     words = tokens - 2
-    return np.where(tokens < 2, tokens, words // CLASS_WORDS + 2), np.where(tokens < 2, 0, words % CLASS_WORDS)
+    return np.where(tokens < 2, tokens, words // class_words + 2), np.where(tokens < 2, 0, words % class_words)
 
 
 def _initial(counts: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
@@ -63,13 +76,16 @@ def _initial(counts: np.ndarray, seed: int = 11) -> dict[str, np.ndarray]:
     def small(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) * 0.1).astype(np.float32)
 
-    group, place = class_and_place(np.arange(len(counts)))
-    inner = np.full((CLASSES, CLASS_WORDS), 1e-9)
+    # As many classes as words in a class keep both softmaxes small.
+    class_words = math.isqrt(len(counts) - 3) + 1
+    group, place = class_and_place(np.arange(len(counts)), class_words)
+    classes = int(group.max()) + 1
+    inner = np.full((classes, class_words), 1e-9)
     inner[group, place] = counts + 0.5
     return {
         "embed": small(len(counts), 2 * HIDDEN), "turn": small(HIDDEN, 2 * HIDDEN),
-        "class": small(HIDDEN, CLASSES), "class_bias": np.log(inner.sum(1) / inner.sum()).astype(np.float32),
-        "word": small(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.log(inner / inner.sum(1, keepdims=True)).astype(np.float32),
+        "class": small(HIDDEN, classes), "class_bias": np.log(inner.sum(1) / inner.sum()).astype(np.float32),
+        "word": small(classes, HIDDEN, class_words), "word_bias": np.log(inner / inner.sum(1, keepdims=True)).astype(np.float32),
     }
 
 
@@ -88,7 +104,8 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 def _outputs(weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target after its state; with `slopes`, also adds up gradients and returns those of the states."""
-    group, place = class_and_place(targets)
+    classes, _, class_words = weights["word"].shape
+    group, place = class_and_place(targets, class_words)
     rows = np.arange(len(targets))
     scores = _log_softmax(states @ weights["class"] + weights["class_bias"])
     found = scores[rows, group]
@@ -100,8 +117,8 @@ def _outputs(weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dic
         slopes["class_bias"] += error.sum(0)
         back = error @ weights["class"].T
     order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    for c in range(2, CLASSES):
+    edges = np.searchsorted(group[order], np.arange(classes + 1))
+    for c in range(2, classes):
         own = order[edges[c] : edges[c + 1]]
         if not len(own):
             continue
@@ -116,16 +133,20 @@ def _outputs(weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dic
     return found, back
 
 
-def train(streams: np.ndarray, counts: np.ndarray, epochs: int = 4, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Fit the network to rows of token ids by backpropagation through STEPS tokens; the state is carried on between them."""
-    weights = _initial(counts)
-    first, second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    updates = 0
-    for _ in range(epochs):
+class Trainer:
+    """Fits weights in place by backpropagation through STEPS tokens, with steps scaled by running moments."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rate: float):
+        self.weights, self.rate, self.updates = weights, rate, 0
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def learn(self, streams: np.ndarray) -> None:
+        """Go once through rows of token ids; the state is carried on between the steps."""
+        weights = self.weights
         state = np.zeros((len(streams), HIDDEN), np.float32)
         for begin in range(0, streams.shape[1] - 1, STEPS):
             window = streams[:, begin : begin + STEPS + 1]
-            slopes = {k: np.zeros_like(v) for k, v in weights.items()}
+            slopes = {k: np.zeros_like(v) for k, v in weights.items() if k != "embed"}
             past = []
             for t in range(window.shape[1] - 1):
                 # A new document starts from an empty state.
@@ -136,21 +157,100 @@ def train(streams: np.ndarray, counts: np.ndarray, epochs: int = 4, rate: float
             _, back = _outputs(weights, states, window[:, 1:].T.ravel(), slopes)
             back = back.reshape(len(past), len(streams), HIDDEN)
             carried = np.zeros_like(state)
+            sums = np.empty((len(past), len(streams), 2 * HIDDEN), np.float32)
             for t in range(len(past) - 1, -1, -1):
                 before, gate, candidate, _ = past[t]
                 slope = back[t] + carried
-                sums = np.concatenate([slope * (candidate - before) * gate * (1 - gate), slope * gate * (1 - candidate**2)], axis=1)
-                slopes["turn"] += before.T @ sums
-                np.add.at(slopes["embed"], window[:, t], sums)
-                carried = slope * (1 - gate) + sums @ weights["turn"].T
+                sums[t, :, :HIDDEN] = slope * (candidate - before) * gate * (1 - gate)
+                sums[t, :, HIDDEN:] = slope * gate * (1 - candidate**2)
+                slopes["turn"] += before.T @ sums[t]
+                carried = slope * (1 - gate) + sums[t] @ weights["turn"].T
                 carried[window[:, t] == _END] = 0
-            updates += 1
-            for k, w in weights.items():
-                slope = slopes[k] / len(states)
-                first[k] += 0.1 * (slope - first[k])
-                second[k] += 0.01 * (slope**2 - second[k])
-                w -= rate * (first[k] / (1 - 0.9**updates)) / (np.sqrt(second[k] / (1 - 0.99**updates)) + 1e-8)
-    return weights
+            self.updates += 1
+            for k, slope in slopes.items():
+                self._move(k, slice(None), slope / len(states))
+            # Only the words of these steps have slopes in the embedding.
+            tokens = window[:, :-1].T.ravel()
+            order = np.argsort(tokens, kind="stable")
+            heads = np.flatnonzero(np.append(True, np.diff(tokens[order]) > 0))
+            self._move("embed", tokens[order][heads], np.add.reduceat(sums.reshape(len(tokens), -1)[order], heads) / len(states))
+
+    def _move(self, name: str, at: slice | np.ndarray, slope: np.ndarray) -> None:
+        first = self.first[name][at] * 0.9 + 0.1 * slope
+        second = self.second[name][at] * 0.99 + 0.01 * slope**2
+        self.first[name][at], self.second[name][at] = first, second
+        self.weights[name][at] -= self.rate * (first / (1 - 0.9**self.updates)) / (np.sqrt(second / (1 - 0.99**self.updates)) + 1e-8)
+
+
+def train(streams: np.ndarray, counts: np.ndarray, epochs: int = 4, rate: float = 0.01) -> dict[str, np.ndarray]:
+    """Fit a new network to rows of token ids."""
+    trainer = Trainer(_initial(counts), rate)
+    for _ in range(epochs):
+        trainer.learn(streams)
+    return trainer.weights
+
+
+def _streams(tokens: np.ndarray, most: int) -> np.ndarray:
+    """One run of tokens as up to `most` rows of equal length, each long enough to learn from.
+
+    Rows overlap by a token, so every token is predicted; the last row is filled up with ends.
+    """
+    width = max(1, min(most, len(tokens) // (4 * STEPS)))
+    length = -(-(len(tokens) - 1) // width)
+    filled = np.append(tokens, np.full(width * length + 1 - len(tokens), _END))
+    return filled[np.arange(width)[:, None] * length + np.arange(length + 1)]
+
+
+def _token_run(model: Model, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Token ids of the texts, each after an end."""
+    words = arrow_text.words(*arrow_text.utf8(texts), lower=True)
+    return np.insert(model.token_ids(words.hash), words.row[:-1], _END)
+
+
+def _learn(model: Model, rate: float):
+    """Fit the weights to a task's documents; gives blocks of the weights times the tokens learned from."""
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer({k: v.copy() for k, v in model.weights.items()}, rate)
+        waiting, held, seen = [], 0, 0
+        for batch in batches:
+            for part in arrow_text.slices(batch, "text"):
+                waiting.append(_token_run(model, part.column("text")))
+                held += len(waiting[-1])
+                if held >= STREAM_TOKENS:
+                    trainer.learn(_streams(np.append(np.concatenate(waiting), _END), STREAMS))
+                    waiting, held, seen = [], 0, seen + held
+        if held:
+            trainer.learn(_streams(np.append(np.concatenate(waiting), _END), STREAMS))
+            seen += held
+        if seen:
+            flat = np.concatenate([w.ravel() for w in trainer.weights.values()])
+            for block, first in enumerate(range(0, len(flat), WEIGHT_BLOCK)):
+                part = flat[first : first + WEIGHT_BLOCK]
+                yield pa.RecordBatch.from_pydict({"block": [block], "tokens": [seen], "weights": [part.tobytes()]})
+
+    return learned
+
+
+def _average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, tokens = 0.0, 0
+    for batch in batches:
+        for n, part in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
+            total = total + n * np.frombuffer(part.as_buffer(), np.float32).astype(float)
+            tokens += n
+    yield pa.RecordBatch.from_pydict({"block": [key[0].as_py()], "tokens": [tokens], "weights": [(total / tokens).astype(np.float32).tobytes()]})
+
+
+def _fit_to_all(model: Model, rows: DataFrame, rate: float = 0.003) -> None:
+    """Fit the model's weights to every document, in ROUNDS parts; after each, the tasks' weights are averaged."""
+    schema = "block long, tokens long, weights binary"
+    for part in range(ROUNDS):
+        own = rows.filter(F.pmod(F.xxhash64("doc"), F.lit(ROUNDS)) == part)
+        blocks = own.mapInArrow(_learn(model, rate), schema).groupBy("block").applyInArrow(_average, schema).collect()
+        if blocks:
+            flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(blocks, key=lambda r: r.block)])
+            ends = np.cumsum([w.size for w in model.weights.values()])
+            model.weights = {k: w.reshape(model.weights[k].shape) for k, w in zip(model.weights, np.split(flat, ends[:-1]), strict=True)}
 
 
 def score_texts(weights: dict[str, np.ndarray], tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -170,31 +270,35 @@ def score_texts(weights: dict[str, np.ndarray], tokens: np.ndarray, row: np.ndar
         targets.append(last)
         owners.append(order[:n])
         held += n
-        if held >= 1 << 16 or t + 1 == sizes[0]:
+        if held * weights["class"].shape[1] >= 5 << 19 or t + 1 == sizes[0]:
             found, _ = _outputs(weights, np.concatenate(states), np.concatenate(targets))
             total += np.bincount(np.concatenate(owners), found, len(total))
             states, targets, owners, held = [], [], [], 0
     return total
 
 
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent(size: int):
     """The most frequent words of each few million, with their counts there."""
-    waiting, held = [], 0
 
-    def counted() -> pa.RecordBatch:
-        word, count = np.unique(np.concatenate(waiting), return_counts=True)
-        top = np.argsort(-count, kind="stable")[: 4 * FREQUENT]
-        return pa.RecordBatch.from_arrays([pa.array(arrow_text.as_long(word[top])), pa.array(count[top])], ["word", "count"])
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
 
-    for batch in batches:
-        for part in arrow_text.slices(batch, "text"):
-            waiting.append(arrow_text.words(*arrow_text.utf8(part.column("text")), lower=True).hash)
-            held += len(waiting[-1])
-            if held >= PACKET_WORDS:
-                yield counted()
-                waiting, held = [], 0
-    if held:
-        yield counted()
+        def counted() -> pa.RecordBatch:
+            word, count = np.unique(np.concatenate(waiting), return_counts=True)
+            top = np.argsort(-count, kind="stable")[: 4 * size]
+            return pa.RecordBatch.from_arrays([pa.array(arrow_text.as_long(word[top])), pa.array(count[top])], ["word", "count"])
+
+        for batch in batches:
+            for part in arrow_text.slices(batch, "text"):
+                waiting.append(arrow_text.words(*arrow_text.utf8(part.column("text")), lower=True).hash)
+                held += len(waiting[-1])
+                if held >= PACKET_WORDS:
+                    yield counted()
+                    waiting, held = [], 0
+        if held:
+            yield counted()
+
+    return frequent
 
 
 def _exact_counts(hashes: np.ndarray):
@@ -215,8 +319,9 @@ def _exact_counts(hashes: np.ndarray):
 
 def fit(rows: DataFrame) -> tuple[Model, int, int]:
     """The model of the texts in `rows`, their number of words, and of documents."""
-    top = rows.mapInArrow(_frequent, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    chosen = top.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()
+    size = vocabulary_size(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    top = rows.mapInArrow(_frequent(size), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    chosen = top.orderBy(F.desc("count"), "word").limit(size).collect()
     hashes = np.sort(np.array([r.word for r in chosen], np.int64).view(np.uint64))
     counts = np.zeros(len(hashes) + 2, np.int64)
     for r in rows.mapInArrow(_exact_counts(hashes), "place long, count long").groupBy("place").agg(F.sum("count").alias("count")).collect():
@@ -228,15 +333,13 @@ def fit(rows: DataFrame) -> tuple[Model, int, int]:
     if not len(hashes):
         hashes, tokens, counts = np.zeros(1, np.uint64), np.array([_OTHER]), np.zeros(1, np.int64)
     model = Model(hashes, tokens, counts, {})
-    by_token = np.zeros(FREQUENT + 2)
+    by_token = np.zeros(size + 2)
     by_token[tokens] = counts
     by_token[_OTHER], by_token[_END] = n_words - counts.sum(), n_documents
     share = F.pmod(F.xxhash64("doc"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.filter(share < TRAINING_DOCUMENTS / max(1, n_documents)).limit(2 * TRAINING_DOCUMENTS).toArrow().sort_by("doc")
-    words = arrow_text.words(*arrow_text.utf8(sample.column("text")), lower=True)
-    stream = np.insert(model.token_ids(words.hash), words.row[1:], _END) if len(words.hash) else np.full(2, _END)
-    width = max(1, min(64, len(stream) // (4 * STEPS)))
-    model.weights = train(stream[: len(stream) // width * width].reshape(width, -1), by_token)
+    sample = rows.filter(share < STARTING_DOCUMENTS / max(1, n_documents)).limit(2 * STARTING_DOCUMENTS).toArrow().sort_by("doc")
+    model.weights = train(_streams(np.append(_token_run(model, sample.column("text")), [_END, _END]), 64), by_token)
+    _fit_to_all(model, rows)
     return model, n_words, n_documents
 
 
