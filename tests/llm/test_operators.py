@@ -107,6 +107,30 @@ def test_changed_values_are_found_only_when_consistent(spark):
     assert sorted((r.key, r.item, r.replaced) for r in found) == [(0, "a", False), (1, "a", True)]
 
 
+def test_items_are_found_in_parts_and_whole(spark):
+    items = {  # made-up benchmark items
+        "name": "On the first day of spring the old teacher Bob counted 40 birds on the roof of the school near the river",
+        "middle": "which of these small towns lies right at the mouth of the longest river here",
+        "short": "name the longest river",
+        "values": "Paris 1889 Rome 1960 Oslo 1952 Turin 2006",
+        "unspaced": "最長的河流",
+    }
+    texts = [
+        items["name"].replace("Bob", "Mary Ann").replace("40", "52"),
+        items["middle"].replace("right", "just"),
+        f"Please {items['short']} now",
+        f"They met in {items['values']} again",
+        "請問這裡最長的河流是哪一條",
+        "name the river that is longest, and Rome 1960",
+        items["middle"].replace("right at", "somewhere close to"),
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.contaminated(documents, "doc_id", "text", spark.createDataFrame(list(items.items()), "item string, text string"), "item", "text")
+    assert sorted((r.key, r.item, r.replaced) for r in found.collect()) == [
+        (0, "name", True), (1, "middle", False), (2, "short", False), (3, "values", False), (4, "unspaced", False), (6, "middle", False),
+    ]
+
+
 def shingles(text, n):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()

@@ -1,9 +1,10 @@
 """Benchmark items inside documents, also when their numbers, names or units were changed.
 
-Numbers, names and units become typed placeholders. Windows of such templates are
-hash-joined between benchmark and documents. Where windows of an item line up, the
-replaced values must be consistent: one value in the item stands for one value in
-the document throughout.
+Numbers, names and units become typed placeholders, one for a name of several
+words. Windows of such templates are hash-joined between benchmark and documents.
+An item may be found in parts, with words added, left out or changed between them.
+The replaced values must be consistent: one value in the item stands for one value
+in the document throughout. Items without windows to compare are looked up whole.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructField, StructType
 
 from topicflow.llm import arrow_text
 
-WINDOW = 8
-#: Share of an item's windows that a document must hold.
+WINDOW = 4
+#: Share of an item's words that a document must hold.
 COVERED = 0.5
 BLOCK_BYTES = 8 << 20
 UNITS = "mm cm m km in ft yd mi mg g kg t lb oz ml l gal s sec min h hr hours days years mph kmh w kw v hz c f k percent dollars euros cents".split()
@@ -33,6 +34,26 @@ _STOP[[ord(c) for c in ".!?:"]] = True
 _COUNTS = _DIGIT | _UPPER | _LOWER_CASE | (np.arange(256) >= 128) | ~arrow_text.IS_WORD_BYTE
 
 
+#: First bytes of characters in scripts without spaces: kana and Han. Each counts as a word.
+_UNSPACED = np.zeros(256, bool)
+_UNSPACED[0xE3:0xEA] = True
+
+
+def _spaced_characters(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same rows with a space on both sides of every character of a script without spaces."""
+    first = _UNSPACED[raw]
+    # Thai, Lao, Burmese and Khmer share their first byte with spaced scripts.
+    second = np.append(raw[1:], np.zeros(min(1, len(raw)), np.uint8))
+    first |= (raw == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    first |= (raw == 0xE1) & (((second >= 0x80) & (second <= 0x82)) | (second == 0x9E) | (second == 0x9F))
+    places = np.flatnonzero(first)
+    if not len(places):
+        return raw, at
+    places = np.sort(np.concatenate([places, places + 3]))
+    # A space at a row's edge belongs to the row before it.
+    return np.insert(raw, places, 32), at + np.searchsorted(places, at, "right")
+
+
 @dataclass
 class Template:
     """Words without punctuation, as they are and as a template, with each row's first word."""
@@ -56,7 +77,7 @@ def _hash_words(texts: pa.Array) -> arrow_text.Words:
 
 def template(texts: pa.Array) -> Template:
     """Replace words with a digit, names (capitalised within a sentence) and units after a number by placeholders."""
-    raw, at = arrow_text.utf8(texts)
+    raw, at = _spaced_characters(*arrow_text.utf8(texts))
     counts = _COUNTS[raw]
     before = np.append(0, np.cumsum(counts))
     found = arrow_text.words(raw, at)
@@ -74,7 +95,15 @@ def template(texts: pa.Array) -> Template:
     unit[1:] &= number[:-1]
     unit[:1] = False
     typed = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain.hash)))
-    return Template(plain.hash, typed, plain.row)
+    # Neighbouring words of one name or number are one value.
+    new = np.ones(len(typed), bool)
+    new[1:] = (typed[1:] != typed[:-1]) | ~(number | name)[1:]
+    new[plain.row[:-1][plain.row[:-1] < len(typed)]] = True
+    head = np.flatnonzero(new)
+    place = np.arange(len(typed)) - np.repeat(head, np.diff(np.append(head, len(typed))))
+    value = np.where(place > 0, arrow_text.mix(plain.hash + place.astype(np.uint64)), plain.hash)
+    literal = np.add.reduceat(value, head) if len(head) else value
+    return Template(literal, typed[head], np.searchsorted(head, plain.row))
 
 
 class _Items:
@@ -87,33 +116,88 @@ class _Items:
         self.place = at[np.argsort(hashes[at], kind="stable")]
         self.hash = hashes[self.place]
         self.item = np.searchsorted(self.template.row, self.place, "right") - 1
-        self.windows = np.bincount(self.item, minlength=len(texts))
+        self.words = np.diff(self.template.row)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.hash >> np.uint64(44)).astype(np.int64)] = True
+        whole = np.flatnonzero((np.bincount(self.item, minlength=len(texts)) == 0) & (self.words > 0))
+        #: Items without windows, by the largest power of two in their length: two runs of so many words cover each.
+        self.whole = []
+        for width in np.unique(1 << np.log2(self.words[whole]).astype(np.int64)).tolist():
+            items = whole[(self.words[whole] >= width) & (self.words[whole] < 2 * width)]
+            runs = arrow_text.ngram_hashes(self.template.literal, width)
+            begin = self.template.row[items]
+            order = np.argsort(runs[begin], kind="stable")
+            items, begin = items[order], begin[order]
+            self.whole.append((width, items, runs[begin], runs[begin + self.words[items] - width]))
+
+    def _pairs(self, hashes: np.ndarray, at: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in a text and in a sorted list of hashes that are equal."""
+        first, last = (np.searchsorted(sought, hashes[at], side) for side in ("left", "right"))
+        n = last - first
+        return np.repeat(at, n), np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, bool]]:
-        """Row, item, share of the item's windows and whether a value was replaced."""
+        """Row, item, share of the item's words and whether a value was replaced."""
         own = template(texts)
+        for width, items, begins, ends in self.whole:
+            runs = arrow_text.ngram_hashes(own.literal, width)
+            here, which = self._pairs(runs, np.arange(len(runs)), begins)
+            row, end = np.searchsorted(own.row, here, "right") - 1, here + self.words[items[which]]
+            held = end <= own.row[row + 1]
+            held[held] = runs[end[held] - width] == ends[which[held]]
+            for r, i in np.unique(np.stack([row[held], items[which[held]]], axis=1), axis=0).tolist():
+                yield r, i, 1.0, False
         hashes, usable = own.windows()
         at = np.flatnonzero(self.filter[(hashes >> np.uint64(44)).astype(np.int64)] & usable)
-        first, last = (np.searchsorted(self.hash, hashes[at], side) for side in ("left", "right"))
-        n = last - first
-        which = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
-        here, there = np.repeat(at, n), self.place[which]
+        here, which = self._pairs(hashes, at, self.hash)
+        there, item = self.place[which], self.item[which]
         row = np.searchsorted(own.row, here, "right") - 1
-        pairs = np.stack([row, self.item[which], here - there, here], axis=1)
-        pairs = pairs[np.lexsort(pairs.T[::-1])]
-        edges = np.flatnonzero(np.any(np.diff(pairs[:, :3], axis=0), axis=1)) + 1
-        for group in np.split(pairs, edges) if len(pairs) else []:
-            row, item, shift, _ = group[0].tolist()
-            share = len(group) / self.windows[item]
-            if share < COVERED:
+        order = np.lexsort((there, item, row))
+        here, there, item, row = here[order], there[order], item[order], row[order]
+        if not len(row):
+            return
+        new = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]))
+        # Words that each window adds to those before it: an upper bound of what the document holds of the item.
+        added = np.where(new, WINDOW, np.minimum(WINDOW, np.append(0, np.diff(there))))
+        heads = np.flatnonzero(new)
+        enough = np.add.reduceat(added, heads) >= COVERED * self.words[item[heads]]
+        for a, b in zip(heads[enough].tolist(), np.append(heads[1:], len(row))[enough].tolist(), strict=True):
+            for share, replaced in self._places(own, here[a:b], there[a:b], int(self.words[item[a]])):
+                yield int(row[a]), int(item[a]), share, replaced
+
+    def _places(self, own: Template, here: np.ndarray, there: np.ndarray, size: int) -> Iterator[tuple[float, bool]]:
+        """Places of one item in one document, from its equal windows: parts no further apart than the item is long."""
+        shift = here - there
+        order = np.argsort(shift, kind="stable")
+        shifts, first = np.unique(shift[order], return_index=True)
+        parts = np.split(here[order], first[1:])
+        left = np.ones(len(parts), bool)
+        for main in np.argsort([-len(p) for p in parts], kind="stable").tolist():
+            low, high = np.searchsorted(shifts, [shifts[main] - size, shifts[main] + size + 1]).tolist()
+            near = [i for i in range(low, high) if left[i]]
+            if not left[main] or WINDOW * sum(len(parts[i]) for i in near) < COVERED * size:
                 continue
-            words = np.unique(group[:, 3][:, None] + np.arange(WINDOW))
-            slots = words[own.typed[words] != own.literal[words]]
-            ours, theirs = own.literal[slots], self.template.literal[slots - shift]
-            if len(set(zip(theirs.tolist(), ours.tolist(), strict=True))) == len(set(theirs.tolist())):
-                yield row, item, share, bool((ours != theirs).any())
+            covered: set[int] = set()
+            values: dict[int, int] = {}
+            used, replaced = [], False
+            for i in sorted(near, key=lambda i: (i != main, -len(parts[i]), abs(int(shifts[i] - shifts[main])))):
+                words = np.unique(parts[i][:, None] + np.arange(WINDOW))
+                theirs = words - shifts[i]
+                if covered.issuperset(theirs.tolist()):
+                    continue
+                slots = own.typed[words] != own.literal[words]
+                pairs = set(zip(self.template.literal[theirs[slots]].tolist(), own.literal[words[slots]].tolist(), strict=True))
+                if len({a for a, _ in pairs}) < len(pairs) or any(values.get(a, b) != b for a, b in pairs):
+                    if i == main:
+                        break
+                    continue
+                values.update(pairs)
+                covered.update(theirs.tolist())
+                used.append(i)
+                replaced |= any(a != b for a, b in pairs)
+            if len(covered) >= COVERED * size:
+                left[used] = False
+                yield len(covered) / size, replaced
 
 
 def _find(texts: list[str], ids: list):
@@ -134,9 +218,10 @@ def _find(texts: list[str], ids: list):
 def contaminated(documents: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, verbatim or with other values.
 
-    Returns `key`, `item`, `share` of the item's windows and `replaced` (whether
-    values differ), a row for each place. Items of fewer than 8 words and null
-    texts never match. The benchmark is taken in blocks of bounded size, with a
+    Returns `key`, `item`, `share` of the item's words and `replaced` (whether
+    values differ), a row for each place. Items too short for windows, or mostly
+    of names and numbers, must be there whole and verbatim. Texts without words
+    never match. The benchmark is taken in blocks of bounded size, with a
     pass over the documents for each.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
