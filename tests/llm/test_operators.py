@@ -233,6 +233,16 @@ def test_repeated_passages_equal_brute_force(documents, length):
         assert got[i].kept == " ".join(w for b, w in enumerate(own) if b not in cut)
 
 
+def test_changed_values_in_repetitive_texts_are_kept(spark):
+    texts = []
+    for n in range(300):  # made-up price lists, each followed by a copy with one other price
+        lines = [f"the price of item{n} in our shop for this week is {i} coins" for i in range(30)]
+        texts += [" ".join(lines), " ".join([*lines[:15], lines[15].replace("15 coins", "changed coins"), *lines[16:]])]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {r.key: r.kept for r in repeated_passages.drop_repeats(documents, "doc_id", "text").collect()}
+    assert all("changed" in kept[i].split() for i in range(1, 600, 2))
+
+
 def test_languages_of_mixed_texts(spark):
     rng = random.Random(2)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["strü", "pfe", "ung"], "cc": ["дом", "лес", "река"]}

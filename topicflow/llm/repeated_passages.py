@@ -63,7 +63,9 @@ def _index(length: int):
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchor, ids, start, passage, first, last in _passages(batches, length):
-            run = arrow_text.mix(passage[first] + arrow_text.mix(passage[last - 1] + (last - first).astype(np.uint64)))
+            # A run is known by the sum over all its passages, so equal runs hold the same ones.
+            total = np.append(np.uint64(0), np.cumsum(arrow_text.mix(passage)))
+            run = arrow_text.mix(total[last] - total[first] + arrow_text.mix((last - first).astype(np.uint64)))
             order = np.lexsort((ids, run, anchor))
             same = (anchor[order][1:] == anchor[order][:-1]) & (run[order][1:] == run[order][:-1])
             group = np.append(0, np.cumsum(~same))[: len(order)]
