@@ -20,7 +20,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text in any language."""
-    found = language_id.identify(docs, "doc_id", "text", language_id.fit(docs, "text", "lang"))
+    model = language_id.fit(docs, "text", "lang")
+    if not model.languages:  # nothing to tell languages apart by, but letters are text in some language
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, "doc_id", "text", model)
     return _without(docs, found.filter(F.col("language") == language_id.UNKNOWN).select("key"))
 
 

@@ -259,6 +259,13 @@ def test_languages_of_mixed_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_letters_of_every_script_and_no_signs(spark):
+    model = language_id.fit(spark.createDataFrame([("some plain words", "aa")], "text string, lang string"), "text", "lang")
+    texts = ["ⴰⵣⵓⵍ", "ﺳﻼﻡ", "ｗｏｒｄ", "слово", "😀 🎉", "。、「」", "× ÷"]
+    got = {r.key: r.language for r in language_id.identify(spark.createDataFrame(list(enumerate(texts)), "d long, text string"), "d", "text", model).collect()}
+    assert [got[i] for i in range(7)] == ["aa"] * 4 + ["und"] * 3
+
+
 def test_misspelt_insults_are_toxic(spark):
     rng = random.Random(3)
     plain = ["table", "river", "morning", "letter", "garden", "window"]

@@ -20,3 +20,8 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().collect()}
     assert 3 not in kept and len(texts) - 1 not in kept and len(texts) - 2 in kept
     assert all(i in kept for i in (1, 2, 5, 6, 7))
+
+
+def test_documents_without_known_languages_are_kept(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 ?!", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch_dir).collect()} == {1, 2}

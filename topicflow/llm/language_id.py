@@ -8,8 +8,10 @@ needs more evidence than one odd word.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +31,45 @@ _BLOCK = 4096
 _IMPOSSIBLE = -1e6
 
 #: Scripts by the first byte of a letter in UTF-8: Latin, Greek, Cyrillic, Armenian and Hebrew,
-#: Arabic, Indic and South-East Asian, Ethiopic to Khmer, kana and Han, Hangul, beyond the first plane.
+#: Arabic, Indic and South-East Asian, Ethiopic to Khmer, Tifinagh and others, kana and Han, Hangul, beyond the first plane.
 SCRIPT_RANGES = [
-    (0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9), (0xCD, 0xCF), (0xD0, 0xD3), (0xD4, 0xD7),
-    (0xD8, 0xDF), (0xE0, 0xE0), (0xE1, 0xE1), (0xE3, 0xE9), (0xEA, 0xED), (0xF0, 0xF4),
+    (0x41, 0x5A), (0x61, 0x7A), (0xC2, 0xCC), (0xCD, 0xCF), (0xD0, 0xD3), (0xD4, 0xD7),
+    (0xD8, 0xDF), (0xE0, 0xE0), (0xE1, 0xE1), (0xE3, 0xE9), (0xEA, 0xED), (0xF0, 0xF4), (0xE2, 0xE2),
 ]
-_SCRIPT_NUMBERS = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
+_SCRIPT_NUMBERS = [1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11]
 SCRIPTS = max(_SCRIPT_NUMBERS) + 1
 _SCRIPT = np.zeros(256, np.uint8)
 for (_first, _last), _number in zip(SCRIPT_RANGES, _SCRIPT_NUMBERS, strict=True):
     _SCRIPT[_first : _last + 1] = _number
+_ASCII_SCRIPT = np.where(np.arange(256) < 128, _SCRIPT, 0).astype(np.uint8)
+
+
+@cache
+def _letter_scripts() -> np.ndarray:
+    """Script of every code point that is a letter by its Unicode category, 0 for others."""
+    out = np.zeros(0x110000, np.uint8)
+    for point in range(0x80, len(out)):
+        letter = chr(point)
+        if unicodedata.category(letter)[0] == "L":
+            # Presentation forms and full-width letters belong to the script of the letter they stand for.
+            plain = unicodedata.normalize("NFKC", letter).strip()[:1] if 0xF900 <= point <= 0xFFFF else letter
+            out[point] = _SCRIPT[plain.encode()[0]] or SCRIPTS - 1
+    return out
+
+
+def _scripts(raw: np.ndarray) -> np.ndarray:
+    """Script of the letter that begins at each byte, 0 where none does."""
+    out = _ASCII_SCRIPT[raw]
+    at = np.flatnonzero(raw >= 0xC2)
+    if len(at):
+        lead = raw[at].astype(np.int32)
+        second, third, fourth = (raw[np.minimum(at + n, len(raw) - 1)].astype(np.int32) & 0x3F for n in (1, 2, 3))
+        two, three = (lead & 0x1F) << 6 | second, (lead & 0x0F) << 12 | second << 6 | third
+        four = (lead & 0x07) << 18 | second << 12 | third << 6 | fourth
+        out[at] = _letter_scripts()[np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four))]
+    return out
+
+
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 
@@ -54,7 +85,7 @@ def _word_scripts(raw: np.ndarray, found: arrow_text.Words) -> np.ndarray:
     """Script of each word: the highest number among its bytes, 0 for none."""
     if not len(found.start):
         return np.zeros(0, np.uint8)
-    return np.maximum.reduceat(_SCRIPT[raw], found.start)
+    return np.maximum.reduceat(_scripts(raw), found.start)
 
 
 @dataclass
@@ -73,7 +104,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for language in pc.unique(part.column("language")).to_pylist():
                 raw, at = arrow_text.spaced(part.filter(pc.equal(part.column("language"), language)).column("text"))
                 own = counts.setdefault(language, np.zeros(BUCKETS + _BLOCK, np.int64))
-                own[:BUCKETS] += np.bincount(_trigrams(raw)[_SCRIPT[raw] > 0], minlength=BUCKETS)
+                own[:BUCKETS] += np.bincount(_trigrams(raw)[_scripts(raw) > 0], minlength=BUCKETS)
                 own[BUCKETS : BUCKETS + SCRIPTS] += np.bincount(_word_scripts(raw, arrow_text.words(raw, at)), minlength=SCRIPTS)
     for language, own in counts.items():
         for block, part in enumerate(own.reshape(-1, _BLOCK)):
@@ -118,7 +149,7 @@ def word_scores(raw: np.ndarray, found: arrow_text.Words, model: Model) -> np.nd
     while first < len(out):
         last = max(first + 1, int(np.searchsorted(found.end, found.start[first] + (1 << 19), "right")))
         lo, hi = found.start[first], found.end[last - 1]
-        letters = _SCRIPT[raw[lo:hi]] > 0
+        letters = _scripts(raw[lo:hi]) > 0
         scores = model.scores[_trigrams(raw[lo:hi])]
         scores[~letters] = 0
         out[first:last] = np.add.reduceat(scores, found.start[first:last] - lo, axis=0)
@@ -168,7 +199,7 @@ def _label(model: Model):
                 scores = word_scores(raw, found, model)
                 labels = viterbi(scores, found.row)
                 letters = np.zeros(len(raw) + 1, np.int64)
-                np.cumsum(_SCRIPT[raw] > 0, out=letters[1:])
+                np.cumsum(_scripts(raw) > 0, out=letters[1:])
                 weight = letters[found.end] - letters[found.start]
                 document = np.repeat(np.arange(len(part)), found.counts)
                 shares = np.zeros((len(part), len(names)))
