@@ -25,7 +25,7 @@ from topicflow.llm import (
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ODD = [None, "", "  \t\n", "one", "One TWO", "\x1c é ü  x\r\n", "!!! ... ???", "word " * 3000, "Ünïcode straße 東京 " * 5]
+ODD = [None, "", "  \t\n", "one", "One TWO", "\x1c é ü  x\r\n", "!!! ... ???", "word " * 3000, "Ünïcode straße 東京 " * 5, "one <|endoftext|> two<|endoftext|>\n"]
 
 
 def made_up_texts(n=60, seed=4, vocabulary=400, length=90):

@@ -27,6 +27,8 @@ from topicflow.llm import arrow_text
 WINDOW = 2048
 BLOCK_TOKENS = 4 << 20
 END_ID = 1
+#: Tokens of the vocabulary that are found whole inside texts.
+_WHOLE_TOKENS = {"<|endoftext|>": 50256}
 #: The split pattern that belongs to the byte-level vocabulary.
 _PATTERN = r"""'(?:[stmd]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -35,8 +37,8 @@ def tokenizer(ranks_path: str) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit numbers."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(array.array("I", encoding.encode_ordinary(text)), "<u4").tobytes()
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=_WHOLE_TOKENS)
+    return lambda text: np.array(array.array("I", encoding.encode(text, allowed_special="all")), "<u4").tobytes()
 
 
 def fill_patterns(histogram: np.ndarray, window: int, step: int = 8) -> np.ndarray:
