@@ -295,6 +295,16 @@ def test_threads_without_quotes(spark):
     assert [got[i].said for i in (2, 3, 4, 5)] == ["Fine, thanks\n\nAnn wrote:", "And now?", "", "Yes"]
 
 
+def test_partial_quotes_and_equal_answers(spark):
+    texts = [  # made-up exchanges that take turns
+        "Shall we meet on Monday?\nI bring the maps.", "Who has the key?", "Thanks\n> I bring the maps.", "Thanks\n> Who has the key?",
+        "See you\n> Thanks\n> > I bring the maps.", "Both are fine\n> Who has the key?\n\nand\n> I bring the maps.",
+    ]
+    messages = spark.createDataFrame([(i, i * 10, t) for i, t in enumerate(texts)], "id long, sent long, text string")
+    got = {r.id: r.parent for r in quotations.unquoted_threads(messages, "id", "sent", "text").collect()}
+    assert got == {0: None, 1: None, 2: 0, 3: 1, 4: 2, 5: 0}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, learned boolean, toxic int")
     model = language_id.fit(empty, "text", "lang")

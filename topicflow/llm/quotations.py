@@ -1,8 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
-A quoted passage is the run of lines with one more `>` than the reply itself.
-Its normalised text, without deeper quotes, is hashed and joined to the latest
-earlier message that says the same. The links give each message its
+What a reply quotes is hashed as a whole, by paragraph and by line, and joined to
+earlier messages that say the same. The whole counts before its parts, and longer
+parts before shorter ones; between equal messages, the one that answers what the
+deeper quotes say counts first, then the latest. The links give each message its
 conversation and place; the quotes are dropped. All steps are DataFrame functions.
 """
 
@@ -18,46 +19,73 @@ TIME_BLOCK = 1 << 28
 _INTRODUCTION = r"(?i)^\s*(on\b.*\bwrote:|.*\bschrieb:|.*\ba écrit\s?:|.*\bescribió:)\s*$"
 
 
-def _normal(lines: Column) -> Column:
-    """Lines as one text, without introductions to quotes, with case and white space levelled."""
-    kept = F.filter(lines, lambda line: ~line.rlike(_INTRODUCTION))
-    return F.trim(F.regexp_replace(F.lower(F.array_join(kept, " ")), r"\s+", " "))
+#: Weights of a quote of a whole message, and of one whose deeper quotes agree too; a part weighs its length.
+_WHOLE, _WITH_CONTEXT = 1 << 40, 1 << 41
+
+
+def _normal(text: Column) -> Column:
+    """The text with case and white space levelled."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _parts(text: Column) -> Column:
+    """The paragraphs and lines of a text, each once."""
+    parts = F.concat(F.split(text, r"\n\s*\n"), F.split(text, r"\n"))
+    return F.array_distinct(F.filter(F.transform(parts, _normal), lambda part: part != ""))
 
 
 def parse_quotes(messages: DataFrame, text: str) -> DataFrame:
-    """Add `said` (the text without quotes), `levels` (deepest quote level), and hashes of what is said and of what is quoted directly."""
+    """Add `said` (the text without quotes), `levels` (deepest quote level), `offers` (hashes by which replies
+    may quote the message) and `asks` (weights and hashes of what it quotes itself)."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n")
     marks = F.transform(lines, lambda line: F.regexp_extract(line, r"^(\s*>)*", 0))
     levels = F.transform(marks, lambda mark: F.length(F.regexp_replace(mark, r"\s", "")))
     parted = messages.withColumn("_lines", F.arrays_zip(lines.alias("line"), levels.alias("level")))
 
     def at_level(level: int) -> Column:
-        return F.transform(F.filter("_lines", lambda x: x["level"] == level), lambda x: F.regexp_replace(x["line"], r"^\s*> ?", "") if level else x["line"])
+        """The lines of one level; an empty line stands for each other one, so passages stay apart."""
+        bare = F.transform("_lines", lambda x: F.when(x["level"] == level, F.regexp_replace(x["line"], r"^(\s*>)+ ?", "")).otherwise(""))
+        return F.array_join(F.transform(bare, lambda line: F.when(line.rlike(_INTRODUCTION), "").otherwise(line)), "\n")
 
-    own = F.filter(at_level(0), lambda line: ~line.rlike(_INTRODUCTION))
-    said, quoted = _normal(at_level(0)), _normal(at_level(1))
-    return parted.select(
+    own = F.filter("_lines", lambda x: (x["level"] == 0) & ~x["line"].rlike(_INTRODUCTION))
+    parted = parted.select(
         *messages.columns,
-        F.trim(F.array_join(own, "\n")).alias("said"),
+        F.trim(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("said"),
         F.array_max(F.transform("_lines", lambda x: x["level"])).alias("levels"),
-        F.when(said != "", F.xxhash64(said)).alias("said_hash"),
-        F.when(quoted != "", F.xxhash64(quoted)).alias("quote_hash"),
+        *(at_level(n).alias(f"_{n}") for n in range(3)),
+    )
+    said, quoted, deeper = (_normal(F.col(f"_{n}")) for n in range(3))
+
+    def ask(weight: Column, *texts: Column) -> Column:
+        return F.struct(weight.cast("long").alias("weight"), F.xxhash64(*texts).alias("hash"))
+
+    offers = F.concat(F.array(F.xxhash64(said), F.xxhash64(said, quoted)), F.transform(_parts(F.col("_0")), lambda part: F.xxhash64(part)))
+    parts = F.transform(F.filter(_parts(F.col("_1")), lambda part: part != quoted), lambda part: ask(F.length(part), part))
+    context = F.when(deeper != "", F.array(ask(F.lit(_WITH_CONTEXT), quoted, deeper)))
+    asks = F.concat(F.array(ask(F.lit(_WHOLE), quoted)), parts)
+    return parted.select(
+        *messages.columns,
+        "said",
+        "levels",
+        F.when(said != "", F.array_distinct(offers)).alias("offers"),
+        F.when(quoted != "", F.when(context.isNull(), asks).otherwise(F.concat(context, asks))).alias("asks"),
     )
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """`id` and `parent` of each reply: the latest earlier message that says what is quoted."""
-    said = parsed.filter("said_hash is not null").select(F.col("said_hash").alias("hash"), "at", F.lit(0).alias("asks"), "id")
-    asked = parsed.filter("quote_hash is not null").select(F.col("quote_hash").alias("hash"), "at", F.lit(1).alias("asks"), "id")
+    """`id` and `parent` of each reply: of the earlier messages that say what is quoted, the best and then the latest."""
+    said = parsed.select(F.explode("offers").alias("hash"), "at", F.lit(0).alias("asks"), "id", F.lit(None).cast("long").alias("weight"))
+    asked = parsed.select(F.explode("asks").alias("ask"), "at", "id").select("ask.hash", "at", F.lit(1).alias("asks"), "id", "ask.weight")
     both = said.unionByName(asked).withColumn("block", F.floor(F.col("at") / TIME_BLOCK))
     # A message at the same time as the reply is no earlier: replies come first.
     earlier = Window.partitionBy("hash", "block").orderBy("at", F.desc("asks"), "id").rowsBetween(Window.unboundedPreceding, -1)
-    original = F.when(F.col("asks") == 0, F.col("id"))
+    original = F.when(F.col("asks") == 0, F.struct("at", "id"))
     near = both.withColumn("near", F.last(original, ignorenulls=True).over(earlier)).filter("asks = 1")
-    blocks = both.groupBy("hash", "block").agg(F.max(F.when(F.col("asks") == 0, F.struct("at", "id"))).alias("latest"))
+    blocks = both.groupBy("hash", "block").agg(F.max(original).alias("latest"))
     past = Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("hash", "block", F.last("latest.id", ignorenulls=True).over(past).alias("far"))
-    return near.join(blocks, ["hash", "block"]).select("id", F.coalesce("near", "far").alias("parent")).filter("parent is not null")
+    blocks = blocks.select("hash", "block", F.last("latest", ignorenulls=True).over(past).alias("far"))
+    found = near.join(blocks, ["hash", "block"]).select("id", "weight", F.coalesce("near", "far").alias("found")).filter("found is not null")
+    return found.groupBy("id").agg(F.max(F.struct("weight", "found")).alias("best")).select("id", F.col("best.found.id").alias("parent"))
 
 
 def unquoted_threads(messages: DataFrame, key: str, time: str, text: str) -> DataFrame:
