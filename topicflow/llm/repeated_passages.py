@@ -1,11 +1,10 @@
-"""Passages that an earlier document already holds, found by relative Lempel-Ziv parsing.
-
-Every document is factored against all documents with smaller ids. Anchors, the
-smallest word n-grams of a sliding window, index the reference: a passage of
-`length` words always holds an anchor that any other copy of it holds too, with
-the same words around it. At an anchor, the factor is extended word by word as
-far as some earlier document agrees; only factors of at least `length` words
-count, and their ends are exact.
+"""Passages that an earlier document already holds, found by joining hashes of all passages.
+
+Every passage of `length` words is compared with those of all documents with
+smaller ids. Anchors, the smallest word n-grams of a sliding window, bring equal
+passages together: a passage always holds an anchor that any other copy of it
+holds too. Neighbouring passages that share their anchor travel as one run.
+Overlapping repeated passages make up longer ones, so their ends are exact.
 """
 
 from __future__ import annotations
