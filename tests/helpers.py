@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import types as T
@@ -56,6 +57,13 @@ class Num(str):
     """A JSON number kept as its literal text."""
 
 
+def _double(v):
+    """A number, or text that spells one as JSON does."""
+    if not re.fullmatch(r"\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*", v):
+        raise ValueError(v)
+    return float(v)
+
+
 def _reject(_):
     raise ValueError("non-numeric constant")
 
@@ -88,7 +96,7 @@ def stdlib_decode(raw: bytes | None):
     if isinstance(p, (dict, list, bool)):
         return "bad_type", None
     try:
-        out["price"] = 0.0 if p is None else float(p)
+        out["price"] = 0.0 if p is None else _double(p)
     except ValueError:
         return "bad_type", None
     t = obj.get("timestamp")
@@ -136,7 +144,7 @@ def _number(v, kind):
         return None
     try:
         if kind is float:
-            return float(v)
+            return _double(v)
         if isinstance(v, Num):
             n = int(v) if not any(c in v for c in ".eE") else int(float(v))
         else:

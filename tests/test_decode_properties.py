@@ -6,7 +6,7 @@ import math
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpers import FIELDS, Num, stdlib_decode, stdlib_decode_correlated
+from helpers import FIELDS, stdlib_decode, stdlib_decode_correlated
 from topicflow.functions.json_codec import decode_purchases
 
 # Made-up payload pieces for the test, including odd names and values.
@@ -88,13 +88,6 @@ def correlated_payloads(draw):
     return body
 
 
-def _same_text(a, b):
-    # Inside nested purchases a number in a text field keeps the parser's canonical text.
-    if isinstance(b, Num) and any(c in b for c in ".eE") and a is not None:
-        return float(a) == float(b)
-    return a == b
-
-
 @settings(max_examples=8, deadline=None)
 @given(st.lists(correlated_payloads(), min_size=60, max_size=120))
 def test_nested_decoder_agrees_with_stdlib_reader(spark, batch):
@@ -115,7 +108,6 @@ def test_nested_decoder_agrees_with_stdlib_reader(spark, batch):
                 assert (got is None) == (want is None), payload
                 if want is not None:
                     for f in ("id", "name", "currency"):
-                        assert _same_text(got[f], want[f]), (payload, f)
-                    # A nested zero price keeps its value but may lose its sign.
-                    assert got.price == want["price"] or _same(got.price, want["price"]), payload
+                        assert got[f] == want[f], (payload, f)
+                    assert _same(got.price, want["price"]), payload
                     assert got.timestamp == want["timestamp"], payload

@@ -15,6 +15,13 @@ PURCHASE_CASES = [
     ('{"id":7}', "ok", dict(id="7")),
     ('{"id":7.50}', "ok", dict(id="7.50")),
     ('{"id":"a","id":"b"}', "ok", dict(id="b")),
+    ('{"id":{},"id":0.0}', "ok", dict(id="0.0")),
+    ('{"id":[{}],"id":7.50}', "ok", dict(id="7.50")),
+    ('{"id":"-1","name":"a \\"2\\": 3, ","price":4.50,"currency":-0.0}', "ok", dict(id="-1", name='a "2": 3, ', price=4.5, currency="-0.0")),
+    ('{1:2}', "malformed", None),
+    ('{"price":01}', "malformed", None),
+    ('{"price":1.}', "malformed", None),
+    ('{"price":-}', "malformed", None),
     ('{"id":"a"} x', "ok", dict(id="a")),
     ('{"id":7} {"id":8}', "ok", dict(id="7")),
     ('{"id":7.50,"price":-0.0,"name":"} \\"{"} {"id":8,"price":0.0}', "ok", dict(id="7.50", price=-0.0, name='} "{')),
@@ -120,6 +127,14 @@ def test_correlated_decode(spark):
     assert rows[4].purchases == [] and rows[6].purchases == []
 
 
+def test_nested_numbers_keep_their_text_and_sign(spark):
+    # A made-up correlation record.
+    payload = '{"totalPrice":-0.0,"purchases":[{"id":7.50,"price":-0.0},{"id":-1E2,"name":1.0,"price":"-0.0"}]}'
+    row = decode_correlated(spark.createDataFrame([(payload,)], "value string")).first()
+    assert [(p.id, p.name, math.copysign(1, p.price)) for p in row.purchases] == [("7.50", None, -1), ("-1E2", "1.0", -1)]
+    assert math.copysign(1, row.totalPrice) == -1
+
+
 def test_decode_json_with_a_custom_payload_type(spark):
     from pyspark.sql import types as T
 

@@ -28,6 +28,7 @@ Parsing uses Spark's Variant type, so everything runs inside the JVM.
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,6 @@ from topicflow.schemas import (
 )
 from topicflow.session import enable_json_duplicate_keys
 
-_TEXT_FIELDS = ("id", "name", "currency")
 _observations = itertools.count()
 
 
@@ -66,183 +66,187 @@ def _with_decode_metrics(df: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _is_numeric(t: Column) -> Column:
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+#: Put before a number's text to tell it from a string. Payloads written as JSON hold no such characters unescaped.
+_NUMBER_MARK = "\u0001number:"
+_MARKED_NUMBER = r'$1"\\u0001number:$2"'
+#: All up to the next number outside strings, and that number. Possessive, so that long strings need no stack.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+)(?=\s*+(?:[,\]}]|$))"
+)
+
+
+def parse_payload(raw: Column) -> Column:
+    """The payload as a variant in which every number is a marked string holding its literal text.
+
+    The parser alone would keep a number's value but not its spelling, nor the
+    sign of ``-0.0``. Null for anything but JSON; text after the first value is ignored.
+    """
+    return F.try_parse_json(F.regexp_replace(raw, F.lit(_NEXT_NUMBER), F.lit(_MARKED_NUMBER)))
+
+
+def json_members(obj: Column) -> Column:
+    """A JSON object's members as ``map<string, variant>``; null for anything else."""
+    return F.try_variant_get(obj, "$", "map<string,variant>")
 
 
-def _is_container(t: Column) -> Column:
-    return t.startswith("OBJECT") | t.startswith("ARRAY")
+def is_number(text: Column) -> Column:
+    """Whether the text of a string in :func:`parse_payload` stands for a number."""
+    return text.startswith(_NUMBER_MARK)
+
+
+def _literal(text: Column) -> Column:
+    """A number as its payload spells it."""
+    return F.substring(text, len(_NUMBER_MARK) + 1, 1 << 30)
 
 
 def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def _members(obj: Column) -> Column:
-    """A JSON object's members as ``map<string, variant>``; null for anything else."""
-    return F.try_variant_get(obj, "$", "map<string,variant>")
+@dataclass(frozen=True)
+class Field:
+    """A field of a parsed payload: its variant type (null if absent, ``VOID`` if null) and its text."""
+
+    type: Column
+    text: Column
+
+    @staticmethod
+    def of(v: Column) -> tuple[Column, Column]:
+        return F.schema_of_variant(v), F.variant_get(v, "$", "string")
 
+    @property
+    def missing(self) -> Column:
+        return self.type.isNull() | (self.type == "VOID")
 
-def _text_value(v: Column, t: Column, literal: Column | None, absent: str | None) -> Column:
+    @property
+    def is_container(self) -> Column:
+        return _flag(self.type.startswith("OBJECT") | self.type.startswith("ARRAY"))
+
+
+def _text_value(field: Field, absent: str | None) -> Column:
     """A text field: strings as they are, numbers and booleans as their literal text."""
-    as_text = F.variant_get(v, "$", "string")
-    out = F.when(v.isNull(), F.lit(absent)).when(t == "STRING", as_text)
-    if literal is not None:
-        out = out.when(_is_numeric(t), F.coalesce(literal, as_text))
-    return out.when(t != "VOID", as_text)
+    text = F.when(is_number(field.text), _literal(field.text)).otherwise(field.text)
+    return text if absent is None else F.when(field.type.isNull(), F.lit(absent)).otherwise(text)
 
 
 #: A number as JSON writes it.
 _JSON_NUMBER = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\s*$"
 
 
-def _double_value(v: Column, t: Column, literal: Column | None = None) -> tuple[Column, Column]:
-    """A double field and whether it has a bad type. Absent or null gives 0.0.
+def _number_value(field: Field, from_number: Column, from_text: Column, zero: Column) -> tuple[Column, Column]:
+    """A number field and whether it has a bad type. Absent or null gives ``zero``."""
+    parsed = F.when(is_number(field.text), from_number).otherwise(from_text)
+    value = F.when(field.missing, zero).when(field.type == "STRING", parsed)
+    return value, value.isNull()
 
-    The parser keeps ``-0.0`` as a decimal zero; given the field's literal
-    text, a zero takes its sign from it.
-    """
-    text = F.variant_get(v, "$", "string")
-    from_text = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
-    from_number = F.try_variant_get(v, "$", "double")
-    value = F.when(v.isNull() | (t == "VOID"), F.lit(0.0)).when(t == "STRING", from_text)
-    if literal is not None:
-        # Not literals: the optimizer treats the constants -0.0 and 0.0 as equal.
-        signed_zero = F.when(literal.startswith("-"), -F.abs(from_number)).otherwise(F.abs(from_number))
-        value = value.when(_is_numeric(t) & (from_number == 0.0), signed_zero)
-    value = value.when(_is_numeric(t), from_number)
-    bad = (
-        _is_container(t)
-        | (t == "BOOLEAN")
-        | ((t == "STRING") & from_text.isNull())
-        | (_is_numeric(t) & from_number.isNull())
-    )
-    return value, _flag(bad)
+
+def _double_value(field: Field) -> tuple[Column, Column]:
+    """A double field and whether it has a bad type."""
+    from_text = F.when(field.text.rlike(_JSON_NUMBER), field.text.try_cast("double"))
+    return _number_value(field, _literal(field.text).try_cast("double"), from_text, F.lit(0.0))
 
 
-def _long_value(v: Column, t: Column) -> tuple[Column, Column]:
-    """A long field and whether it has a bad type. Absent or null gives 0.
+def _long_value(field: Field) -> tuple[Column, Column]:
+    """A long field and whether it has a bad type.
 
     A fractional or exponent number is read as a double and truncated, as the
     model's reader does; a value outside the long range is a bad type.
     """
-    from_text = F.variant_get(v, "$", "string").try_cast("decimal(38,18)").try_cast("bigint")
-    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    from_number = F.when(integral, F.try_variant_get(v, "$", "bigint")).otherwise(
-        F.try_variant_get(v, "$", "double").try_cast("bigint")
-    )
-    value = (
-        F.when(v.isNull() | (t == "VOID"), F.lit(0).cast("bigint"))
-        .when(t == "STRING", from_text)
-        .when(_is_numeric(t), from_number)
+    literal = _literal(field.text)
+    from_number = F.when(literal.rlike("[.eE]"), literal.try_cast("double").try_cast("bigint")).otherwise(
+        literal.try_cast("bigint")
     )
-    bad = (
-        _is_container(t)
-        | (t == "BOOLEAN")
-        | ((t == "STRING") & from_text.isNull())
-        | (_is_numeric(t) & from_number.isNull())
-    )
-    return value, _flag(bad)
-
-
-def _number_literal(raw: Column, name: str) -> Column:
-    """Literal text of the last numeric value given for field ``name`` in raw JSON text."""
-    pattern = '"' + name + r'"\s*:\s*(-?[0-9][-+.0-9eE]*)'
-    return F.try_element_at(F.regexp_extract_all(raw, F.lit(pattern), 1), F.lit(-1))
-
-
-#: A JSON object without nested objects, at the start of a text. Possessive, so that long strings need no stack.
-_FIRST_OBJECT = r'^\s*+\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+")*+\}'
-
-
-def _first_object(raw: Column) -> Column:
-    """The text without what follows its first flat object; the parser ignores that too."""
-    return F.when(raw.rlike(r"\}\s*\S"), F.regexp_extract(raw, _FIRST_OBJECT, 0)).otherwise(raw)
+    from_text = field.text.try_cast("decimal(38,18)").try_cast("bigint")
+    return _number_value(field, from_number, from_text, F.lit(0).cast("bigint"))
 
 
 def _unknown_keys(members: Column, allowed: tuple[str, ...]) -> Column:
     return _flag(F.size(F.array_except(F.map_keys(members), F.array(*[F.lit(f) for f in allowed]))) > 0)
 
 
-def _field_parts(
-    v: Column, t: Column, dtype: T.DataType, default, literal: Column | None
-) -> tuple[Column, Column]:
+def _field_parts(field: Field, dtype: T.DataType, default) -> tuple[Column, Column]:
     """Decoded value and bad-type flag of one field of a flat record.
 
     Text fields: absent gives ``default``, explicit null stays null. Numbers
     are primitives: absent or null gives ``default`` (0 when none is given).
     """
     if isinstance(dtype, T.StringType):
-        return _text_value(v, t, literal, default), _flag(_is_container(t))
+        return _text_value(field, default), field.is_container
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value, bad = _double_value(v, t, literal)
+        value, bad = _double_value(field)
         if default not in (None, 0, 0.0):
-            value = F.when(v.isNull() | (t == "VOID"), F.lit(float(default))).otherwise(value)
+            value = F.when(field.missing, F.lit(float(default))).otherwise(value)
         return value.cast(dtype), bad
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        value, bad = _long_value(v, t)
+        value, bad = _long_value(field)
         if default not in (None, 0):
-            value = F.when(v.isNull() | (t == "VOID"), F.lit(int(default))).otherwise(value)
+            value = F.when(field.missing, F.lit(int(default))).otherwise(value)
         return value.cast(dtype), bad
     raise TypeError(f"unsupported field type {dtype.simpleString()}")
 
 
 def _record_parts(
-    members: Column,
-    field_value: dict[str, Column],
-    field_type: dict[str, Column],
-    schema: T.StructType,
-    defaults: dict,
-    raw: Column | None,
+    members: Column, fields: dict[str, Field], schema: T.StructType, defaults: dict
 ) -> tuple[Column, Column, Column]:
     """Decoded record struct, unknown-field flag and bad-type flag of one JSON object."""
-    values = {}
-    any_bad = F.lit(False)
-    for field in schema.fields:
-        f = field.name
-        literal = _number_literal(raw, f) if raw is not None else None
-        values[f], bad = _field_parts(field_value[f], field_type[f], field.dataType, defaults.get(f), literal)
+    decoded, any_bad = [], F.lit(False)
+    for f in schema.fields:
+        value, bad = _field_parts(fields[f.name], f.dataType, defaults.get(f.name))
+        decoded.append(value.alias(f.name))
         any_bad = any_bad | bad
-    record = F.struct(*[values[f.name].alias(f.name) for f in schema.fields])
-    return record, _unknown_keys(members, tuple(schema.fieldNames())), any_bad
+    return F.struct(*decoded), _unknown_keys(members, tuple(schema.fieldNames())), any_bad
 
 
 PURCHASE_DEFAULTS = {"currency": DEFAULT_CURRENCY}
 
 
-def _purchase_parts(
-    members: Column, field_value: dict[str, Column], field_type: dict[str, Column], raw: Column | None
-) -> tuple[Column, Column, Column]:
-    return _record_parts(members, field_value, field_type, PURCHASE_TYPE, PURCHASE_DEFAULTS, raw)
-
-
-def _element_purchase(e: Column) -> Column:
-    """Decode one array element as a purchase, with its own flags (used inside ``transform``)."""
-    m = _members(e)
-    t_e = F.schema_of_variant(e)
-    vals = {f: m.getItem(f) for f in PURCHASE_FIELDS}
-    types = {f: F.schema_of_variant(vals[f]) for f in PURCHASE_FIELDS}
-    record, unknown, bad = _purchase_parts(m, vals, types, None)
-    is_null = t_e == "VOID"
-    return F.struct(
-        F.when(is_null, F.lit(None)).otherwise(record).alias("rec"),
-        (~is_null & unknown).alias("unknown"),
-        (~is_null & (bad | m.isNull())).alias("bad"),
-    )
+def _element_purchases(elements: Column) -> Column:
+    """Decode array elements as purchases, each with its own flags.
+
+    Members, their types and records are made in steps of their own, since a
+    lambda evaluates every mention of an expression anew.
+    """
+    split = F.transform(elements, lambda e: F.struct(F.schema_of_variant(e).alias("top"), json_members(e).alias("m")))
+
+    def typed(x: Column) -> Column:
+        parts = [c.alias(k + f) for f in PURCHASE_FIELDS for k, c in zip("ts", Field.of(x["m"].getItem(f)))]
+        return F.struct(x["top"].alias("top"), x["m"].alias("m"), *parts)
 
+    def record(x: Column) -> Column:
+        fields = {f: Field(x["t" + f], x["s" + f]) for f in PURCHASE_FIELDS}
+        rec, unknown, bad = _record_parts(x["m"], fields, PURCHASE_TYPE, PURCHASE_DEFAULTS)
+        is_null = x["top"] == "VOID"
+        return F.struct(
+            F.when(is_null, F.lit(None)).otherwise(rec).alias("rec"),
+            (~is_null & unknown).alias("unknown"),
+            (~is_null & (bad | x["m"].isNull())).alias("bad"),
+        )
 
-def _top_status(raw: Column, parsed: Column, top_type: Column, unknown: Column, bad: Column) -> Column:
+    return F.transform(F.transform(split, typed), record)
+
+
+def _top_status(raw: Column, parsed: Column, top: Column, unknown: Column, bad: Column) -> Column:
     return (
         F.when(raw.isNull(), F.lit(STATUS_NULL_VALUE))
         .when(parsed.isNull(), F.lit(STATUS_MALFORMED))
-        .when(top_type == "VOID", F.lit(STATUS_NULL_VALUE))
-        .when(~top_type.startswith("OBJECT"), F.lit(STATUS_MALFORMED))
+        .when(top == "VOID", F.lit(STATUS_NULL_VALUE))
+        .when(~top.startswith("OBJECT"), F.lit(STATUS_MALFORMED))
         .when(unknown, F.lit(STATUS_UNKNOWN_FIELD))
         .when(bad, F.lit(STATUS_BAD_TYPE))
         .otherwise(F.lit(STATUS_OK))
     )
 
 
+def _with_fields(df: DataFrame, raw: Column, names) -> tuple[DataFrame, dict[str, Field]]:
+    """The frame with its payloads parsed (``__parsed``, ``__top``, ``__m``), and their fields."""
+    staged = df.withColumn("__parsed", parse_payload(raw))
+    staged = staged.withColumn("__top", F.schema_of_variant("__parsed")).withColumn("__m", json_members(F.col("__parsed")))
+    staged = staged.select("*", *[F.col("__m").getItem(f).alias(f"__v_{f}") for f in names])
+    staged = staged.select("*", *[c.alias(f"__{k}_{f}") for f in names for k, c in zip("ts", Field.of(F.col(f"__v_{f}")))])
+    return staged, {f: Field(F.col(f"__t_{f}"), F.col(f"__s_{f}")) for f in names}
+
+
 def decode_json(
     df: DataFrame,
     schema: T.StructType,
@@ -260,24 +264,16 @@ def decode_json(
     metrics named after ``kind``.
     """
     enable_json_duplicate_keys(df.sparkSession)
-    names = schema.fieldNames()
     raw = F.col(value)
-    staged = df.withColumn("__parsed", F.try_parse_json(raw)).withColumn("__text", _first_object(raw))
-    staged = staged.withColumn("__top", F.schema_of_variant("__parsed")).withColumn(
-        "__m", _members(F.col("__parsed"))
-    )
-    staged = staged.select("*", *[F.col("__m").getItem(f).alias(f"__v_{f}") for f in names])
-    staged = staged.select("*", *[F.schema_of_variant(f"__v_{f}").alias(f"__t_{f}") for f in names])
-    vals = {f: F.col(f"__v_{f}") for f in names}
-    types = {f: F.col(f"__t_{f}") for f in names}
-    record, unknown, bad = _record_parts(F.col("__m"), vals, types, schema, defaults or {}, F.col("__text"))
+    staged, fields = _with_fields(df, raw, schema.fieldNames())
+    record, unknown, bad = _record_parts(F.col("__m"), fields, schema, defaults or {})
     status = _top_status(raw, F.col("__parsed"), F.col("__top"), unknown, bad)
     staged = staged.withColumn("status", status).withColumn("__rec", record)
     ok = F.col("status") == STATUS_OK
     out = staged.select(
         *[c for c in df.columns],
         "status",
-        *[F.when(ok, F.col("__rec").getField(f)).alias(f) for f in names],
+        *[F.when(ok, F.col("__rec").getField(f)).alias(f) for f in schema.fieldNames()],
     )
     return _with_decode_metrics(out, kind)
 
@@ -299,29 +295,18 @@ def decode_correlated(df: DataFrame, value: str = "value") -> DataFrame:
     """
     enable_json_duplicate_keys(df.sparkSession)
     raw = F.col(value)
-    staged = df.withColumn("__parsed", F.try_parse_json(raw))
-    staged = staged.withColumn("__top", F.schema_of_variant("__parsed")).withColumn(
-        "__m", _members(F.col("__parsed"))
-    )
-    staged = staged.select(
-        "*", *[F.col("__m").getItem(f).alias(f"__v_{f}") for f in CORRELATED_FIELDS]
-    )
-    staged = staged.select(
-        "*", *[F.schema_of_variant(f"__v_{f}").alias(f"__t_{f}") for f in CORRELATED_FIELDS]
-    )
-    first, first_bad = _long_value(F.col("__v_firstPurchaseDateTime"), F.col("__t_firstPurchaseDateTime"))
-    second, second_bad = _long_value(F.col("__v_secondPurchaseDateTime"), F.col("__t_secondPurchaseDateTime"))
-    total, total_bad = _double_value(
-        F.col("__v_totalPrice"), F.col("__t_totalPrice"), _number_literal(raw, "totalPrice")
-    )
-    v_p, t_p = F.col("__v_purchases"), F.col("__t_purchases")
-    elements = F.try_variant_get(v_p, "$", "array<variant>")
+    staged, fields = _with_fields(df, raw, CORRELATED_FIELDS)
+    first, first_bad = _long_value(fields["firstPurchaseDateTime"])
+    second, second_bad = _long_value(fields["secondPurchaseDateTime"])
+    total, total_bad = _double_value(fields["totalPrice"])
+    listed = fields["purchases"]
+    elements = F.try_variant_get(F.col("__v_purchases"), "$", "array<variant>")
     staged = staged.withColumn(
         "__parts",
-        F.when(v_p.isNull() | (t_p == "VOID"), F.array()).otherwise(F.transform(elements, _element_purchase)),
+        F.when(listed.missing, F.array()).otherwise(_element_purchases(elements)),
     )
     parts = F.col("__parts")
-    list_bad = _flag(v_p.isNotNull() & (t_p != "VOID") & ~t_p.startswith("ARRAY"))
+    list_bad = ~listed.missing & ~listed.type.startswith("ARRAY")
     unknown = _unknown_keys(F.col("__m"), CORRELATED_FIELDS) | _flag(F.exists(parts, lambda x: x["unknown"]))
     bad = first_bad | second_bad | total_bad | list_bad | _flag(F.exists(parts, lambda x: x["bad"]))
     status = _top_status(raw, F.col("__parsed"), F.col("__top"), unknown, bad)
