@@ -1,4 +1,5 @@
 import collections
+import json
 import os
 
 import pytest
@@ -123,7 +124,7 @@ def test_batch_job_runners_write_outputs(spark, scratch_dir):
     _write_file(spark, src, rows)
     out, quarantine, trace = (os.path.join(scratch_dir, n) for n in ("out", "q", "t"))
     pur.run_purchase_job(spark, src, out, job="route", on_error=QUARANTINE, quarantine_path=quarantine, trace_path=trace)
-    routed = {(r.topic, r.id) for r in spark.read.parquet(out).collect()}
+    routed = {(r.topic, json.loads(r.value)["id"]) for r in read_topic(spark, out).where("event_time is not null").collect()}
     assert routed == {("output-less-50-topic", "a"), ("output-above-50-topic", "c")}
     assert [(r.offset, r.status) for r in spark.read.parquet(quarantine).collect()] == [(4, "bad_type")]
     labels = collections.Counter(r.label for r in spark.read.parquet(trace).collect())
@@ -138,9 +139,8 @@ def test_rule_routing_job_and_rules_publishing(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "routed")
     pur.run_rule_routing_job(spark, os.path.join(sf001, "purchase_log.parquet"),
                              os.path.join(sf001, "route_rules.parquet"), out, on_error=QUARANTINE)
-    written = spark.read.parquet(out)
-    assert written.count() == pur.route_by_rules_table(spark, sf001).count()
-    assert written.where("topic <> target_topic").count() == 0
+    written = collections.Counter(r.topic for r in read_topic(spark, out).collect())
+    assert written == collections.Counter(r.target_topic for r in pur.route_by_rules_table(spark, sf001).collect())
     topic_dir = os.path.join(scratch_dir, "rules-topic")
     pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
     pur.publish_rules(spark, os.path.join(sf001, "route_rules.parquet"), topic_dir)
@@ -168,7 +168,8 @@ def test_text_job_runner_outputs_and_fail_mode(spark, scratch_dir):
     _write_file(spark, src, [("string-topic", 2, 1, "n", None, BASE_MS)])
     out, q, trace = (os.path.join(scratch_dir, n) for n in ("out", "q", "t"))
     txt.run_text_job(spark, src, out, on_error=QUARANTINE, quarantine_path=q, trace_path=trace)
-    assert {(r.partition, r.offset, r.key, r.value) for r in spark.read.parquet(out).collect()} == EXPECTED_TEXT
+    written = read_topic(spark, out, "output-topic").where("event_time is not null").collect()
+    assert sorted((str(r.key), r.value) for r in written) == sorted((str(key), value) for _, _, key, value in EXPECTED_TEXT)
     assert {r.topic for r in spark.read.parquet(out).collect()} == {"output-topic"}
     assert [(r.partition, r.status) for r in spark.read.parquet(q).collect()] == [(2, "null_value")]
     labels = collections.Counter(r.label for r in spark.read.parquet(trace).collect())

@@ -12,6 +12,8 @@ before the check sees it.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def bad_record_error(status: Column, payload: str = "value") -> Column:
     return F.raise_error(message)
 
 
+def is_finite(number: Column) -> Column:
+    """Whether JSON can hold the number: it is neither infinite nor NaN."""
+    return F.abs(number) <= sys.float_info.max
+
+
 def keep_good(
     df: DataFrame,
     bad: Column,

@@ -19,11 +19,11 @@ from topicflow.functions.json_codec import correlated_json, decode_correlated
 from topicflow.functions.render import correlated_text, trace_line
 from topicflow.operators.joins import correlate, interval_join
 from topicflow.operators.lateness import late_records as late_record_rows
-from topicflow.operators.quality import FAIL, QUARANTINE, keep_good, quarantined
+from topicflow.operators.quality import FAIL, QUARANTINE, is_finite, keep_good, quarantined
 from topicflow.plans.purchases import decoded_purchases
-from topicflow.schemas import PURCHASE_FIELDS, STATUS_NULL_VALUE, STATUS_OK
+from topicflow.schemas import PURCHASE_FIELDS, STATUS_BAD_NUMBER, STATUS_NULL_VALUE, STATUS_OK
 from topicflow.session import table_path
-from topicflow.sources.topics import distinct_output, distinct_records, read_topic, write_topic
+from topicflow.sources.topics import append_records, distinct_output, distinct_records, read_topic, write_topic
 
 LEFT_TOPIC = "input-topic-join-1"
 RIGHT_TOPIC = "input-topic-join-2"
@@ -91,6 +91,15 @@ def with_correlated_json(df: DataFrame) -> DataFrame:
     )
 
 
+def correlation_output(pairs: DataFrame, topic: str = OUTPUT_TOPIC, on_error: str = FAIL) -> DataFrame:
+    """Correlation records for their topic; one whose total JSON cannot hold is bad."""
+    named = with_correlated_json(pairs).withColumns(
+        {"topic": F.lit(LEFT_TOPIC), "partition": F.col("left_partition"), "offset": F.col("left_offset")}
+    )
+    good = keep_good(named, ~is_finite(F.col("totalPrice")), F.lit(STATUS_BAD_NUMBER), on_error)
+    return good.select(F.lit(topic).alias("topic"), "key", "value", "event_time")
+
+
 def correlation_trace(df: DataFrame, label: str = "joined-data") -> DataFrame:
     text = correlated_text(F.col("firstPurchaseDateTime"), F.col("secondPurchaseDateTime"), F.col("totalPrice"), F.col("purchases"))
     return df.select(*PAIR_ID, trace_line(label, F.col("key"), text).alias("line"))
@@ -109,11 +118,11 @@ def run_correlation_job(
     quarantine_path: str | None = None,
     trace_path: str | None = None,
 ) -> None:
-    """Run the correlation job over two Parquet-backed topic dumps and append its outputs."""
+    """Run the correlation job over two Parquet-backed topic logs and append its records to the one at ``output_path``."""
     left_dec = decoded_purchases(read_topic(spark, left_path, topics=left_topic))
     right_dec = decoded_purchases(read_topic(spark, right_path, topics=right_topic))
     pairs = correlated(join_side(left_dec, on_error), join_side(right_dec, on_error), window_ms)
-    write_topic(with_correlated_json(pairs).withColumn("topic", F.lit(output_topic)), output_path)
+    append_records(correlation_output(pairs, output_topic, on_error), output_path)
     if on_error == QUARANTINE and quarantine_path:
         bad = join_quarantine(left_dec).unionByName(join_quarantine(right_dec))
         write_topic(distinct_records(bad), quarantine_path)
@@ -168,7 +177,8 @@ def interval_pairs(left: DataFrame, right: DataFrame, window_ms: int, lateness:
 def encode_correlated_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation records as compact nested JSON for the output topic."""
     left, right = _sides(spark, tables_dir)
-    return with_correlated_json(correlated(left, right)).select("key", *PAIR_ID, "value")
+    pairs = correlated(left, right).where(~F.isnan("totalPrice"))  # the total of two opposite infinities has no JSON
+    return with_correlated_json(pairs).select("key", *PAIR_ID, "value")
 
 
 def trace_joined_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.json_codec import decode_purchases, purchase_json, purchase_struct
 from topicflow.functions.render import purchase_text, trace_line
-from topicflow.operators.quality import FAIL, QUARANTINE, keep_good, quarantined
+from topicflow.operators.quality import FAIL, QUARANTINE, is_finite, keep_good, quarantined
 from topicflow.operators.records import (
     ABOVE,
     BELOW,
@@ -27,9 +27,17 @@ from topicflow.operators.records import (
     route_by_rules_at_scale,
     select_key_by_id,
 )
-from topicflow.schemas import PURCHASE_FIELDS, STATUS_NULL_NAME, STATUS_OK
-from topicflow.session import table_path
-from topicflow.sources.topics import distinct_output, distinct_records, publish_table, read_topic, write_topic
+from topicflow.schemas import PURCHASE_FIELDS, RECORD_ID, STATUS_BAD_NUMBER, STATUS_NULL_NAME, STATUS_OK
+from topicflow.session import stored, table_path
+from topicflow.sources.topics import (
+    append_records,
+    distinct_output,
+    distinct_records,
+    output_records,
+    publish_table,
+    read_topic,
+    write_topic,
+)
 
 NORMALIZE_TOPIC = "json-topic"
 REKEY_TOPIC = "json-select-key-topic"
@@ -98,6 +106,16 @@ def normalized(decoded: DataFrame, rekey: bool = False, keep_currency: bool = Fa
     return with_json_value(out)
 
 
+def purchase_output(out: DataFrame, topic, on_error: str = FAIL, source: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """A purchase job's output as records for its topic; a price that JSON cannot hold makes a record bad."""
+    good = keep_good(out, _bad_number(), F.lit(STATUS_BAD_NUMBER), on_error, payload="payload")
+    return output_records(good, topic, source)
+
+
+def _bad_number():
+    return ~is_finite(F.col("price"))
+
+
 def price_routed(decoded: DataFrame, threshold: float = 50.0, on_error: str = FAIL,
                  below_topic: str = BELOW_TOPIC, above_topic: str = ABOVE_TOPIC) -> DataFrame:
     """Ok purchases priced below or above ``threshold`` with their ``target_topic``."""
@@ -157,22 +175,25 @@ def run_purchase_job(
     quarantine_path: str | None = None,
     trace_path: str | None = None,
 ) -> None:
-    """Run ``normalize``, ``rekey`` or ``route`` over a Parquet-backed topic dump.
+    """Run ``normalize``, ``rekey`` or ``route`` over a Parquet-backed topic log.
 
-    Outputs are appended as topic rows: ``topic, key, value`` plus the decoded
-    fields, partition, offset and event time. Routing writes both branch
-    topics in one write, partitioned by topic.
+    Output records are appended to the topic log at ``output_path``, under
+    ``output_topic`` or both branch topics, for any job to read. The input is
+    decoded once, however many outputs are asked for.
     """
     default_topic = {"normalize": NORMALIZE_TOPIC, "rekey": REKEY_TOPIC, "route": BRANCH_TOPIC}[job]
     decoded = decoded_purchases(read_topic(spark, input_path, topics=input_topic or default_topic))
+    if quarantine_path or trace_path:
+        decoded = stored(decoded, f"{job}_purchases")
     if job == "route":
-        out = distinct_output(price_routed(decoded, threshold, on_error), ROUTED_COLUMNS, ("target_topic",))
-        write_topic(out.withColumn("topic", F.col("target_topic")), output_path, partition_by=["topic"])
+        out, topic = price_routed(decoded, threshold, on_error), F.col("target_topic")
     else:
-        out = distinct_output(normalized(decoded, rekey=(job == "rekey"), on_error=on_error), NORMALIZED_COLUMNS)
-        write_topic(out.withColumn("topic", F.lit(output_topic)), output_path)
+        out, topic = normalized(decoded, rekey=(job == "rekey"), on_error=on_error), output_topic
+    append_records(purchase_output(out, topic, on_error), output_path)
     if on_error == QUARANTINE and quarantine_path:
-        write_topic(distinct_records(purchase_quarantine(decoded, require_name=(job != "route"))), quarantine_path)
+        bad = purchase_quarantine(decoded, require_name=(job != "route"))
+        numbers = quarantined(out, _bad_number(), F.lit(STATUS_BAD_NUMBER), payload="payload")
+        write_topic(distinct_records(bad.unionByName(numbers)), quarantine_path)
     if trace_path:
         write_topic(job_trace(distinct_output(decoded, TRACE_INPUT_COLUMNS), job, threshold), trace_path)
 
@@ -185,25 +206,24 @@ def run_rule_routing_job(
     on_error: str = FAIL,
     quarantine_path: str | None = None,
 ) -> None:
-    """Route a Parquet-backed purchase dump by a rules table.
+    """Route a Parquet-backed purchase log by a rules table.
 
-    One read of each source topic feeds all of its targets; every target
-    topic's rows land in their own ``topic=<target>`` folder of one write.
+    One read of each source topic feeds all of its targets; every rule set
+    that routes a record appends it to its target topic at ``output_path``.
     """
     rules = load_rules(spark.read.parquet(rules_path))
     sources = None if isinstance(rules, DataFrame) else sorted({r["source_topic"] for r in rules})
     decoded = decoded_purchases(read_topic(spark, input_path, topics=sources))
-    cols = ("rule_set", "rule_id", "target_topic", "topic", "partition", "offset", "key", "event_time") + PURCHASE_FIELDS
-    routed = distinct_output(rule_routed(decoded, rules, on_error), cols, ("rule_set",))
-    out = routed.withColumnRenamed("topic", "source_topic").withColumn("value", purchase_json(purchase_struct()))
-    write_topic(out.withColumn("topic", F.col("target_topic")), output_path, partition_by=["topic"])
+    routed = with_json_value(rule_routed(decoded, rules, on_error))
+    append_records(purchase_output(routed, F.col("target_topic"), on_error, (*RECORD_ID, "rule_set")), output_path)
     if on_error == QUARANTINE and quarantine_path:
         write_topic(distinct_records(purchase_quarantine(decoded)), quarantine_path)
 
 
 def publish_rules(spark: SparkSession, rules_path: str, topic_path: str, topic: str = RULES_TOPIC) -> None:
     """Append the rules table to a topic folder as ``rule_id`` keyed JSON records."""
-    write_topic(publish_table(spark.read.parquet(rules_path), topic, "rule_id"), topic_path)
+    records = publish_table(spark.read.parquet(rules_path), topic, "rule_id")
+    append_records(records.withColumn("event_time", F.current_timestamp()), topic_path)
 
 
 def job_trace(decoded: DataFrame, job: str, threshold: float = 50.0) -> DataFrame:

@@ -19,7 +19,7 @@ from topicflow.operators.quality import FAIL, QUARANTINE, keep_good, quarantined
 from topicflow.operators.records import upper_values
 from topicflow.schemas import STATUS_NULL_VALUE
 from topicflow.session import table_path
-from topicflow.sources.topics import distinct_output, distinct_records, read_topic, write_topic
+from topicflow.sources.topics import append_records, distinct_output, distinct_records, output_records, read_topic, write_topic
 
 TEXT_TOPIC = "string-topic"
 OUTPUT_TOPIC = "output-topic"
@@ -75,19 +75,19 @@ def run_text_job(
     quarantine_path: str | None = None,
     trace_path: str | None = None,
 ) -> None:
-    """Run the text job over a Parquet-backed topic dump and append its outputs.
+    """Run the text job over a Parquet-backed topic log.
 
-    The output folder receives ``topic, key, value, partition, offset,
-    event_time`` rows under ``output_topic``; the quarantine and trace folders
-    are written when given.
+    Output records are appended under ``output_topic`` to the topic log at
+    ``output_path``, for any job to read; the quarantine and trace folders are
+    written when given.
     """
     records = read_topic(spark, input_path, topics=input_topic)
-    out = distinct_output(important_text_records(records, needle, on_error), OUTPUT_COLUMNS)
-    write_topic(out.withColumn("topic", F.lit(output_topic)), output_path)
+    out = important_text_records(records, needle, on_error)
+    append_records(output_records(out, output_topic), output_path)
     if on_error == QUARANTINE and quarantine_path:
         write_topic(distinct_records(text_quarantine(records)), quarantine_path)
     if trace_path:
-        write_topic(text_trace(distinct_records(records), out), trace_path)
+        write_topic(text_trace(distinct_records(records), distinct_records(out)), trace_path)
 
 
 # Queries over a folder of tables -------------------------------------------

@@ -59,3 +59,5 @@ STATUS_UNKNOWN_FIELD = "unknown_field"
 STATUS_BAD_TYPE = "bad_type"
 # Set by the normalizing jobs for an ok purchase without a name.
 STATUS_NULL_NAME = "null_name"
+# Set where a job would have to write a number that JSON cannot hold.
+STATUS_BAD_NUMBER = "bad_number"

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +33,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/topicflow/{job}/{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """The frame written to the shared folder and read back, for results that several steps read."""
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` in a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

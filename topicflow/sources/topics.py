@@ -8,21 +8,28 @@ value as UTF-8 text, event time as the record timestamp in milliseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicflow.schemas import ENVELOPE_SCHEMA, RECORD_ID
+from topicflow.session import stored
 
 RECORD_COLUMNS = ("topic", "partition", "offset", "key", "value", "event_time")
 # Files per micro-batch of a streaming read, so a large backlog is taken in bounded batches.
 DEFAULT_MAX_FILES_PER_TRIGGER = 256
+# Partitions of a topic that a job writes.
+DEFAULT_PARTITIONS = 12
+# Subfolder with the next free offsets of a topic log; readers of the log skip names that begin with an underscore.
+_NEXT_OFFSETS = "_next_offsets"
 
 
-def to_record_frame(raw: DataFrame) -> DataFrame:
+def to_record_frame(raw: DataFrame, *extra: str) -> DataFrame:
     """Envelope rows to record rows: bytes become text, the timestamp becomes event time.
 
-    Text is the bytes read as UTF-8, verbatim; null bytes stay null.
+    Text is the bytes read as UTF-8, verbatim; null bytes stay null. Columns
+    named in ``extra`` are kept.
     """
     return raw.select(
         "topic",
@@ -31,6 +38,7 @@ def to_record_frame(raw: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("event_time"),
+        *extra,
     )
 
 
@@ -166,6 +174,62 @@ def write_topic(
     writer.parquet(path)
 
 
+def output_records(df: DataFrame, topic: Column | str, source: tuple[str, ...] = RECORD_ID) -> DataFrame:
+    """A job's output rows as ``topic, key, value, event_time`` records, one for each value of ``source`` and topic."""
+    target = F.lit(topic) if isinstance(topic, str) else topic
+    rows = df.select(F.struct(*source).alias("source"), target.alias("topic"), "key", "value", "event_time")
+    return group_identical(rows, ["source", "topic"]).drop("source")
+
+
+def read_envelope(spark: SparkSession, path: str) -> DataFrame:
+    """A topic log as it lies there: key and value bytes, topic, partition, offset, timestamp and its type."""
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_SCHEMA.names)
+
+
+def append_records(records: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+    """Append ``topic, key, value, event_time`` records to the topic log at ``path``.
+
+    The log is a folder that :func:`read_topic` reads, so one job's output is
+    another's input. Equal keys of a topic share a partition; records without
+    a key are spread. Offsets go on from the log's last ones. No topic
+    partition is numbered by one task: every task's records of a partition
+    form a block, the blocks' sizes are added up, and each record is numbered
+    within its block. One writer at a time may append to a log.
+    """
+    spark = records.sparkSession
+    spread = F.when(F.col("key").isNull(), F.xxhash64("value", "event_time")).otherwise(F.xxhash64("key"))
+    placed = records.select(
+        F.col("key").cast("binary"), F.col("value").cast("binary"), "topic",
+        F.pmod(spread, F.lit(partitions)).cast("int").alias("partition"),
+        F.col("event_time").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    ordered = placed.sortWithinPartitions("topic", "partition").withColumn("place", F.monotonically_increasing_id())
+    staged = stored(ordered, "append_records").withColumn("block", F.shiftright("place", 33))
+    earlier = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = staged.groupBy("topic", "partition", "block").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    blocks = blocks.join(_next_offsets(spark, path), ["topic", "partition"], "left").withColumn(
+        "start", F.coalesce("next_offset", F.lit(0)) + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    )
+    blocks = stored(blocks.drop("next_offset"), "append_records")
+    # Taken before the records are written: a failed write leaves a gap, never an offset that is given twice.
+    ends = blocks.groupBy("topic", "partition").agg(F.max(F.col("start") + F.col("size")).alias("next_offset"))
+    ends.coalesce(1).write.mode("append").parquet(f"{path}/{_NEXT_OFFSETS}")
+    numbered = staged.join(blocks, ["topic", "partition", "block"]).withColumn("offset", F.col("start") + F.col("place") - F.col("first"))
+    numbered.select(*ENVELOPE_SCHEMA.names).write.mode("append").partitionBy("topic").parquet(path)
+
+
+def _next_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """The first free offset of every topic partition of a log, which may not exist yet."""
+    try:
+        taken = spark.read.parquet(f"{path}/{_NEXT_OFFSETS}")
+    except AnalysisException:
+        try:
+            taken = read_envelope(spark, path).withColumn("next_offset", F.col("offset") + 1)
+        except AnalysisException:
+            taken = spark.createDataFrame([], "topic string, partition int, next_offset long")
+    return taken.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
 def write_kafka_topic(df: DataFrame, bootstrap_servers: str, topic: str | None = None) -> None:
     """Write ``key`` and ``value`` text columns to Kafka.
 
