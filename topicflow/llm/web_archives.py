@@ -190,10 +190,11 @@ def _unpack(with_payload: bool):
     return unpacked
 
 
-def with_originals(pages: DataFrame, least: int = 0) -> DataFrame:
+def with_originals(pages: DataFrame, parts: int, least: int = 0) -> DataFrame:
     """Add `refers_to`: of pages with equal `payload` of `least` bytes or more, the largest `page_id`; null on that page itself.
 
-    The pages of a large group find it in memory, since such groups are few; all others by a join.
+    The pages of a large group find it in memory, since such groups are few; all others by a join. That join
+    deals the pages to `parts` partitions, so that they are shuffled once.
     """
     pages = pages.withColumn("_digest", F.when(F.octet_length("payload") >= least, F.sha1("payload")))
     groups = pages.filter("_digest is not null").groupBy("_digest").agg(F.max("page_id").alias("_original"), F.count("*").alias("_n")).filter("_n > 1")
@@ -201,8 +202,8 @@ def with_originals(pages: DataFrame, least: int = 0) -> DataFrame:
     rest = groups.filter(F.col("_n") < LARGE_GROUP).select(F.col("_digest").alias("_small"), F.col("_original").alias("_second"))
     found = pages.join(small(large), F.col("_digest") == F.col("_large"), "left")
     # A page whose group was large must not meet the others of it again, so it goes by its own id.
-    key = F.when(F.col("_first").isNull(), F.col("_digest")).otherwise(F.col("page_id").cast("string"))
-    found = found.withColumn("_key", key).join(rest, F.col("_key") == F.col("_small"), "left")
+    key = F.coalesce(F.when(F.col("_first").isNull(), F.col("_digest")), F.col("page_id").cast("string"))
+    found = found.withColumn("_key", key).repartition(parts, "_key").join(rest, F.col("_key") == F.col("_small"), "left")
     original = F.coalesce("_first", "_second")
     refers_to = F.when(original.eqNullSafe(F.col("page_id")), F.lit(None)).otherwise(original)
     return found.withColumn("refers_to", refers_to).drop("_digest", "_large", "_first", "_key", "_small", "_second")
@@ -216,8 +217,8 @@ def write_archives(pages: DataFrame, path: str, page_id: str, url: str, html: st
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).cast("string").alias("url"), F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"))
     size = rows.agg(F.sum(F.octet_length("payload") + 512)).first()[0] or 0
-    dealt = with_originals(rows, least).select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
-    frames = dealt.repartition(size // ARCHIVE_BYTES + 1, F.xxhash64("page_id", "url")).mapInArrow(_pack, "frame binary")
+    dealt = with_originals(rows, size // ARCHIVE_BYTES + 1, least).select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
+    frames = dealt.mapInArrow(_pack, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", _SEPARATOR).text(path)
 
 
