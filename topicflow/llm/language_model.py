@@ -38,8 +38,12 @@ STEPS = 24
 STREAMS = 512
 STREAM_TOKENS = 1 << 20
 WEIGHT_BLOCK = 1 << 16
+#: Tasks whose weights are averaged at a time.
+FAN_IN = 64
 PACKET_WORDS = 3 << 20
 RANGE_BYTES = 48 << 20
+#: Words of the vocabulary for each range of hashes that is counted by a task.
+RANGE_WORDS = 1 << 12
 _OTHER, _END = 0, 1
 _MESSAGE = "range long, packet long, words binary, counts binary, docs binary"
 
@@ -97,22 +101,32 @@ def _step(weights: dict, state: np.ndarray, tokens: np.ndarray) -> tuple[np.ndar
     return state + gate * (candidate - state), gate, candidate
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax_at(x: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Log probability of one place in each row of scores, and what `_slopes_at` needs; overwrites the scores."""
+    rows = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    found = x[rows, place]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    return found - np.log(total), (x, total)
+
+
+def _slopes_at(softmax: tuple[np.ndarray, np.ndarray], place: np.ndarray) -> np.ndarray:
+    """Slopes of the negative log probability by the scores."""
+    x, total = softmax
+    x /= total[:, None]
+    x[np.arange(len(x)), place] -= 1
+    return x
 
 
 def _outputs(weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each target after its state; with `slopes`, also adds up gradients and returns those of the states."""
     classes, _, class_words = weights["word"].shape
     group, place = class_and_place(targets, class_words)
-    rows = np.arange(len(targets))
-    scores = _log_softmax(states @ weights["class"] + weights["class_bias"])
-    found = scores[rows, group]
+    found, softmax = _softmax_at(states @ weights["class"] + weights["class_bias"], group)
     back = None
     if slopes is not None:
-        error = np.exp(scores)
-        error[rows, group] -= 1
+        error = _slopes_at(softmax, group)
         slopes["class"] += states.T @ error
         slopes["class_bias"] += error.sum(0)
         back = error @ weights["class"].T
@@ -122,11 +136,10 @@ def _outputs(weights: dict, states: np.ndarray, targets: np.ndarray, slopes: dic
         own = order[edges[c] : edges[c + 1]]
         if not len(own):
             continue
-        scores = _log_softmax(states[own] @ weights["word"][c] + weights["word_bias"][c])
-        found[own] += scores[np.arange(len(own)), place[own]]
+        inner, softmax = _softmax_at(states[own] @ weights["word"][c] + weights["word_bias"][c], place[own])
+        found[own] += inner
         if slopes is not None:
-            error = np.exp(scores)
-            error[np.arange(len(own)), place[own]] -= 1
+            error = _slopes_at(softmax, place[own])
             slopes["word"][c] += states[own].T @ error
             slopes["word_bias"][c] += error.sum(0)
             back[own] += error @ weights["word"][c].T
@@ -227,7 +240,8 @@ def _learn(model: Model, rate: float):
             flat = np.concatenate([w.ravel() for w in trainer.weights.values()])
             for block, first in enumerate(range(0, len(flat), WEIGHT_BLOCK)):
                 part = flat[first : first + WEIGHT_BLOCK]
-                yield pa.RecordBatch.from_pydict({"block": [block], "tokens": [seen], "weights": [part.tobytes()]})
+                task = TaskContext.get().partitionId()
+                yield pa.RecordBatch.from_pydict({"block": [block], "branch": [task // FAN_IN], "tokens": [seen], "weights": [part.tobytes()]})
 
     return learned
 
@@ -238,15 +252,22 @@ def _average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for n, part in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
             total = total + n * np.frombuffer(part.as_buffer(), np.float32).astype(float)
             tokens += n
-    yield pa.RecordBatch.from_pydict({"block": [key[0].as_py()], "tokens": [tokens], "weights": [(total / tokens).astype(np.float32).tobytes()]})
+    average = (total / tokens).astype(np.float32).tobytes()
+    yield pa.RecordBatch.from_pydict({"block": [key[0].as_py()], "branch": [key[1].as_py() // FAN_IN], "tokens": [tokens], "weights": [average]})
 
 
 def _fit_to_all(model: Model, rows: DataFrame, rate: float = 0.003) -> None:
-    """Fit the model's weights to every document, in ROUNDS parts; after each, the tasks' weights are averaged."""
-    schema = "block long, tokens long, weights binary"
+    """Fit the model's weights to every document, in ROUNDS parts; after each, the tasks' weights are averaged, FAN_IN at a time."""
+    schema = "block long, branch long, tokens long, weights binary"
     for part in range(ROUNDS):
         own = rows.filter(F.pmod(F.xxhash64("doc"), F.lit(ROUNDS)) == part)
-        blocks = own.mapInArrow(_learn(model, rate), schema).groupBy("block").applyInArrow(_average, schema).collect()
+        blocks, tasks = own.mapInArrow(_learn(model, rate), schema), own.rdd.getNumPartitions()
+        while True:
+            blocks = blocks.groupBy("block", "branch").applyInArrow(_average, schema)
+            if tasks <= FAN_IN:
+                break
+            tasks = -(-tasks // FAN_IN)
+        blocks = blocks.collect()
         if blocks:
             flat = np.concatenate([np.frombuffer(r.weights, np.float32) for r in sorted(blocks, key=lambda r: r.block)])
             ends = np.cumsum([w.size for w in model.weights.values()])
@@ -277,57 +298,60 @@ def score_texts(weights: dict[str, np.ndarray], tokens: np.ndarray, row: np.ndar
     return total
 
 
-def _frequent(size: int):
-    """The most frequent words of each few million, with their counts there."""
+def _tally(ranges: int):
+    """Counts of each few million words, by range of hashes; range -1 has the numbers of words and documents."""
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
+    def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held, documents = [], 0, 0
 
         def counted() -> pa.RecordBatch:
             word, count = np.unique(np.concatenate(waiting), return_counts=True)
-            top = np.argsort(-count, kind="stable")[: 4 * size]
-            return pa.RecordBatch.from_arrays([pa.array(arrow_text.as_long(word[top])), pa.array(count[top])], ["word", "count"])
+            target = (word % np.uint64(ranges)).astype(np.int64)
+            out = [(-1, None, np.array([held, documents]).tobytes())]
+            out += [(r, word[target == r].tobytes(), count[target == r].tobytes()) for r in range(ranges)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["range", "words", "counts"])
 
         for batch in batches:
             for part in arrow_text.slices(batch, "text"):
                 waiting.append(arrow_text.words(*arrow_text.utf8(part.column("text")), lower=True).hash)
-                held += len(waiting[-1])
+                held, documents = held + len(waiting[-1]), documents + len(part)
                 if held >= PACKET_WORDS:
                     yield counted()
-                    waiting, held = [], 0
-        if held:
+                    waiting, held, documents = [], 0, 0
+        if documents:
             yield counted()
 
-    return frequent
+    return tallied
+
 
+def _most(size: int):
+    """The most frequent words of a range with their counts; for range -1, the totals in rows 0 and 1."""
 
-def _exact_counts(hashes: np.ndarray):
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(hashes) + 2, np.int64)  # then: all words, documents
+    def summed(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for part in arrow_text.slices(batch, "text"):
-                words = arrow_text.words(*arrow_text.utf8(part.column("text")), lower=True).hash
-                if len(hashes):
-                    at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-                    total[: len(hashes)] += np.bincount(at[hashes[at] == words], minlength=len(hashes))
-                total[-2:] += len(words), len(part)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "count"])
+            for word, count in zip(batch.column("words"), batch.column("counts"), strict=True):
+                new = np.frombuffer(word.as_buffer(), np.uint64) if word.is_valid else np.arange(2, dtype=np.uint64)
+                words, place = np.unique(np.append(words, new), return_inverse=True)
+                counts = np.bincount(place, np.append(counts, np.frombuffer(count.as_buffer(), np.int64)), len(words)).astype(np.int64)
+        top = np.lexsort((words, -counts))[:size]
+        total = np.full(len(top), key[0].as_py() < 0)
+        yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(arrow_text.as_long(words[top])), pa.array(counts[top])], ["total", "word", "count"])
 
-    return counted
+    return summed
 
 
 def fit(rows: DataFrame) -> tuple[Model, int, int]:
     """The model of the texts in `rows`, their number of words, and of documents."""
     size = vocabulary_size(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    top = rows.mapInArrow(_frequent(size), "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    chosen = top.orderBy(F.desc("count"), "word").limit(size).collect()
-    hashes = np.sort(np.array([r.word for r in chosen], np.int64).view(np.uint64))
-    counts = np.zeros(len(hashes) + 2, np.int64)
-    for r in rows.mapInArrow(_exact_counts(hashes), "place long, count long").groupBy("place").agg(F.sum("count").alias("count")).collect():
-        counts[r.place] = r["count"]
-    n_words, n_documents = counts[-2:].tolist()
-    counts = counts[:-2]
+    # Distinct words grow about as the root of all words, and so do the ranges that count them.
+    tally = rows.mapInArrow(_tally(1 + size // RANGE_WORDS), "range long, words binary, counts binary")
+    top = stored(tally.groupBy("range").applyInArrow(_most(size), "total boolean, word long, count long"), "likelihoods")
+    n_words, n_documents = ([r["count"] for r in top.filter("total").orderBy("word").collect()] or [0, 0])[:2]
+    chosen = top.filter("not total").orderBy(F.desc("count"), "word").limit(size).collect()
+    hashes = np.array([r.word for r in chosen], np.int64).view(np.uint64)
+    counts = np.array([r["count"] for r in chosen], np.int64)[np.argsort(hashes)]
+    hashes = np.sort(hashes)
     tokens = np.empty(len(hashes), np.int64)
     tokens[np.argsort(-counts, kind="stable")] = np.arange(2, len(hashes) + 2)
     if not len(hashes):
