@@ -146,39 +146,47 @@ def repeated_spans(documents: DataFrame, key: str, text: str, length: int = LENG
     return index.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_factors(length), "doc long, first int, last int")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in arrow_text.slices(batch, "text"):
-            kept, counts, removed = [], [], []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("spans"), strict=True):
-                words = text.encode().split() if text else []  # splits at the same six characters as the index
-                counts.append(len(words))
-                if spans.is_valid and len(spans):
-                    keep = np.zeros(len(words) + 1, np.int32)
-                    first, last = (spans.values.field(i).to_numpy() for i in range(2))
-                    np.add.at(keep, first, 1)
-                    np.add.at(keep, last, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(keep[:-1]) == 0)]
-                removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words).decode())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["key", "kept", "n_words", "n_removed"],
-            )
-
-
-def drop_repeats(documents: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
+def _cut(tidy: bool):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrow_text.slices(batch, "text"):
+                kept, counts, removed = [], [], []
+                for text, spans in zip(part.column("text").to_pylist(), part.column("spans"), strict=True):
+                    words = text.encode().split() if text else []  # splits at the same six characters as the index
+                    counts.append(len(words))
+                    whole = not (spans.is_valid and len(spans))
+                    if not whole:
+                        keep = np.zeros(len(words) + 1, np.int32)
+                        first, last = (spans.values.field(i).to_numpy() for i in range(2))
+                        np.add.at(keep, first, 1)
+                        np.add.at(keep, last, -1)
+                        words = [words[i] for i in np.flatnonzero(np.cumsum(keep[:-1]) == 0)]
+                    removed.append(counts[-1] - len(words))
+                    kept.append(text if whole and not tidy else b" ".join(words).decode())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key"), part.column("others"), pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+                    ["key", "others", "kept", "n_words", "n_removed"],
+                )
+
+    return cut
+
+
+def drop_repeats(documents: DataFrame, key: str, text: str, length: int = LENGTH, others: tuple[str, ...] = (), tidy: bool = True) -> DataFrame:
     """Every document without the passages of `length` words or more that an earlier one holds.
 
     Returns `key`, `kept` (the words left, joined by one space), `n_words` and
-    `n_removed`. A null text has no words.
+    `n_removed`. A null text has no words. Columns named in `others` come along
+    as the fields of a struct `others`, so that no join needs to fetch them. A
+    text that loses nothing is left as it is if not `tidy`.
     """
     spans = repeated_spans(documents, key, text, length)
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    joined = rows.join(spans, F.col("key").cast("long") == F.col("doc"), "left").select("key", "text", "spans")
-    schema = rows.select("key").schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")
-    return joined.mapInArrow(_cut, schema)
+    carried = F.struct(*[F.col(c) for c in others]) if others else F.struct(F.lit(None).cast("int").alias("none"))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), carried.alias("others"))
+    joined = rows.join(spans, F.col("key").cast("long") == F.col("doc"), "left").select("key", "others", "text", "spans")
+    schema = rows.select("key", "others").schema.add("kept", "string").add("n_words", "long").add("n_removed", "long")
+    cut = joined.mapInArrow(_cut(tidy), schema)
+    return cut if others else cut.drop("others")
 
 
 def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
