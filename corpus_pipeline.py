@@ -35,14 +35,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document with nothing left goes."""
-    cut = repeated_passages.drop_repeats(docs, "doc_id", "text").filter("n_removed > 0").select("key", "kept")
-    text = F.coalesce("kept", "text")
-    return (
-        docs.join(cut, F.col("doc_id") == F.col("key"), "left")
-        .filter("kept is null or kept != ''")
-        .withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)})
-        .select(*docs.columns)
-    )
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    cut = repeated_passages.drop_repeats(docs, "doc_id", "text", others=others, tidy=False).filter("n_removed = 0 or kept != ''")
+    columns = {c: F.col("others").getField(c) for c in others} | {"doc_id": F.col("key"), "text": F.col("kept")}
+    if "n_chars" in others:
+        changed = F.length("kept").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, changed).otherwise(columns["n_chars"])
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
