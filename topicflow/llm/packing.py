@@ -13,6 +13,7 @@ from __future__ import annotations
 import array
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,8 @@ END_ID = 1
 _WHOLE_TOKENS = {"<|endoftext|>": 50256}
 #: The split pattern that belongs to the byte-level vocabulary.
 _PATTERN = r"""'(?:[stmd]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: White space too long for the pattern's backtracking; it is one piece, so it can be encoded by itself.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def tokenizer(ranks_path: str) -> Callable[[str], bytes]:
@@ -38,7 +41,20 @@ def tokenizer(ranks_path: str) -> Callable[[str], bytes]:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=_WHOLE_TOKENS)
-    return lambda text: np.array(array.array("I", encoding.encode(text, allowed_special="all")), "<u4").tobytes()
+
+    def encode(text: str) -> bytes:
+        ids, at = array.array("I"), 0
+        for space in _LONG_SPACE.finditer(text):
+            # The pattern leaves the last character to the word that follows, if one does.
+            ends = space.end() == len(text) or text.startswith(tuple(_WHOLE_TOKENS), space.end())
+            end = space.end() - (not ends)
+            ids.extend(encoding.encode(text[at : space.start()], allowed_special="all"))
+            ids.extend(encoding._encode_single_piece(text[space.start() : end]))
+            at = end
+        ids.extend(encoding.encode(text[at:], allowed_special="all"))
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 def fill_patterns(histogram: np.ndarray, window: int, step: int = 8) -> np.ndarray:
