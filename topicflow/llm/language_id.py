@@ -25,7 +25,8 @@ from topicflow.llm import arrow_text
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
-MOST_LANGUAGES = 256
+#: Languages that a model tells apart; each takes some 300 kB.
+MOST_LANGUAGES = 255
 SPANS = ArrayType(StructType().add("start", "long").add("end", "long").add("language", "string"))
 _BLOCK = 4096
 _IMPOSSIBLE = -1e6
@@ -121,15 +122,18 @@ def _add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def fit(labelled: DataFrame, text: str, language: str) -> Model:
-    """Count trigrams and scripts of every labelled text; the model's size depends on the number of languages alone."""
+    """Count trigrams and scripts of every labelled text; the model's size depends on the number of languages alone.
+
+    Of more than MOST_LANGUAGES labels, as a dirty column may hold, those with the most texts are learned.
+    """
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna()
+    common = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES).collect()
+    rows = rows.filter(F.col("language").isin([r.language for r in common]))
     schema = "language string, block long, counts binary"
     blocks = rows.mapInArrow(_count, schema).groupBy("language", "block").applyInArrow(_add, schema)
     totals: dict[str, np.ndarray] = {}
-    for row in blocks.limit(MOST_LANGUAGES * (BUCKETS // _BLOCK + 1)).toLocalIterator():
+    for row in blocks.toLocalIterator():
         totals.setdefault(row.language, np.zeros((BUCKETS // _BLOCK + 1, _BLOCK)))[row.block] = np.frombuffer(row.counts, np.int64)
-    if len(totals) >= MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages in column {language}")
     languages = sorted(totals)
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((SCRIPTS, 0), bool))
