@@ -21,6 +21,8 @@ from pyspark.sql.types import StructField, StructType
 from topicflow.llm import arrow_text
 
 WINDOW = 4
+#: Shorter items are in any text.
+LEAST_WORDS = 4
 #: Share of an item's words that a document must hold.
 COVERED = 0.5
 BLOCK_BYTES = 8 << 20
@@ -119,7 +121,7 @@ class _Items:
         self.words = np.diff(self.template.row)
         self.filter = np.zeros(1 << 20, bool)
         self.filter[(self.hash >> np.uint64(44)).astype(np.int64)] = True
-        whole = np.flatnonzero((np.bincount(self.item, minlength=len(texts)) == 0) & (self.words > 0))
+        whole = np.flatnonzero((np.bincount(self.item, minlength=len(texts)) == 0) & (self.words >= LEAST_WORDS))
         #: Items without windows, by the largest power of two in their length: two runs of so many words cover each.
         self.whole = []
         for width in np.unique(1 << np.log2(self.words[whole]).astype(np.int64)).tolist():
@@ -220,8 +222,8 @@ def contaminated(documents: DataFrame, key: str, text: str, benchmark: DataFrame
 
     Returns `key`, `item`, `share` of the item's words and `replaced` (whether
     values differ), a row for each place. Items too short for windows, or mostly
-    of names and numbers, must be there whole and verbatim. Texts without words
-    never match. The benchmark is taken in blocks of bounded size, with a
+    of names and numbers, must be there whole and verbatim. Items of fewer than
+    LEAST_WORDS words never match, since any text may hold those. The benchmark is taken in blocks of bounded size, with a
     pass over the documents for each.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
