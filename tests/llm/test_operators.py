@@ -319,3 +319,26 @@ def test_empty_tables(spark):
         quotations.unquoted_threads(empty, "doc_id", "doc_id", "text"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_alone_are_no_benchmark_items(spark):
+    documents = spark.createDataFrame([(1, "the town has no name"), (2, "12 23 34 45 56")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "no"), (3, "No name!"), (4, "12 23 34 45")], "item long, text string")
+    assert contamination.contaminated(documents, "doc_id", "text", items, "item", "text").count() == 0
+
+
+def test_of_too_many_languages_the_common_ones_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MOST_LANGUAGES", 2)
+    rows = [("some plain words", "aa"), ("some more words", "aa"), ("слово и дело", "bb"), ("и слово", "bb"), ("typo", "cc")]
+    assert language_id.fit(spark.createDataFrame(rows, "text string, lang string"), "text", "lang").languages == ["aa", "bb"]
+
+
+def test_long_white_space_keeps_its_tokens():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.tokenizer(packing.ranks_file())
+    for text in ["a" + " " * 1_000_000 + "word", "\n" * 20_000 + "é", " " * 12_000, "x" + "\t " * 9_000 + "<|endoftext|> y"]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == expected.encode(text, add_special_tokens=False).ids
