@@ -94,3 +94,17 @@ def test_correlate_pair_with_missing_sides(spark):
         (10, 20, 3.75), (10, 0, -0.0), (0, 20, 7.0), (0, 0, 0.0)]
     assert math.copysign(1, got[1].totalPrice) == -1
     assert [[p.id for p in c.purchases] for c in got] == [["a", "b"], ["a"], ["b"], []]
+
+
+def test_payload_times_near_the_last_timestamp_pair(spark, scratch_dir):
+    from helpers import envelope_rows
+    from topicflow.plans import correlation
+    from topicflow.schemas import ENVELOPE_SCHEMA
+
+    # Made-up purchases; the last time is beyond any timestamp.
+    times = [9_100_000_000_000_000, 9_100_000_000_001_101, 9_007_199_254_740_993, 9_223_372_036_854_775_807]
+    for table, topic in (("left", "input-topic-join-1"), ("right", "input-topic-join-2")):
+        rows = [(topic, 0, i, "k", f'{{"timestamp":{t}}}', 0) for i, t in enumerate(times)]
+        spark.createDataFrame(envelope_rows(rows), ENVELOPE_SCHEMA).write.parquet(f"{scratch_dir}/{table}_purchases.parquet")
+    pairs = correlation.correlate_by_payload_time(spark, scratch_dir).select("left_offset", "right_offset").collect()
+    assert sorted(tuple(p) for p in pairs) == [(0, 0), (1, 1), (2, 2)]

@@ -67,8 +67,10 @@ def interval_join(
     l_ms = F.unix_millis(F.col(lt))
     r_ms = F.unix_millis(F.col(rt))
     if binned:
-        lhs = lhs.withColumn("l_bin", F.explode(F.sequence(F.floor((l_ms - w) / width), F.floor((l_ms + w) / width))))
-        rhs = rhs.withColumn("r_bin", F.floor(r_ms / width))
+        # A bin is known by its first millisecond, in whole numbers, since a division would round large times.
+        first, last = (ms - F.pmod(ms, F.lit(width)) for ms in (l_ms - w, l_ms + w))
+        lhs = lhs.withColumn("l_bin", F.explode(F.sequence(first, last, F.lit(width).cast("bigint"))))
+        rhs = rhs.withColumn("r_bin", r_ms - F.pmod(r_ms, F.lit(width)))
         lkeys, rkeys = [lk, "l_bin"], [rk, "r_bin"]
     else:
         lkeys, rkeys = [lk], [rk]

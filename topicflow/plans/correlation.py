@@ -187,10 +187,14 @@ def trace_joined_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation_trace(correlated(left, right))
 
 
+#: The last millisecond whose distance to any other in a join window still fits in a timestamp.
+_LAST_MILLIS = (2**63 - 1) // 1000 - WINDOW_MS
+
+
 def _payload_time():
     """The payload's own time; null, which pairs with nothing, where no timestamp can hold it."""
-    millis = F.col("timestamp")
-    return F.when(millis.between(-(2**53), 2**53), F.timestamp_millis(F.when(millis.between(-(2**53), 2**53), millis)))
+    millis = F.when(F.col("timestamp").between(-_LAST_MILLIS, _LAST_MILLIS), F.col("timestamp"))
+    return F.timestamp_millis(millis)
 
 
 def correlate_by_payload_time(spark: SparkSession, tables_dir: str) -> DataFrame:

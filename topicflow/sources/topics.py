@@ -186,7 +186,7 @@ def read_envelope(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_SCHEMA.names)
 
 
-def append_records(records: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+def append_records(records: DataFrame, path: str, partitions: int = DEFAULT_PARTITIONS, batch: int | None = None) -> None:
     """Append ``topic, key, value, event_time`` records to the topic log at ``path``.
 
     The log is a folder that :func:`read_topic` reads, so one job's output is
@@ -195,7 +195,11 @@ def append_records(records: DataFrame, path: str, partitions: int = DEFAULT_PART
     partition is numbered by one task: every task's records of a partition
     form a block, the blocks' sizes are added up, and each record is numbered
     within its block. One writer at a time may append to a log.
+
+    A stream gives the number of its micro-batch as ``batch``; a batch that is
+    written again replaces what it wrote before.
     """
+    mode, part = ("append", "") if batch is None else ("overwrite", f"/batch={batch}")
     spark = records.sparkSession
     spread = F.when(F.col("key").isNull(), F.xxhash64("value", "event_time")).otherwise(F.xxhash64("key"))
     placed = records.select(
@@ -207,21 +211,22 @@ def append_records(records: DataFrame, path: str, partitions: int = DEFAULT_PART
     staged = stored(ordered, "append_records").withColumn("block", F.shiftright("place", 33))
     earlier = Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = staged.groupBy("topic", "partition", "block").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    blocks = blocks.join(_next_offsets(spark, path), ["topic", "partition"], "left").withColumn(
+    blocks = blocks.join(_next_offsets(spark, path, batch), ["topic", "partition"], "left").withColumn(
         "start", F.coalesce("next_offset", F.lit(0)) + F.coalesce(F.sum("size").over(earlier), F.lit(0))
     )
     blocks = stored(blocks.drop("next_offset"), "append_records")
     # Taken before the records are written: a failed write leaves a gap, never an offset that is given twice.
     ends = blocks.groupBy("topic", "partition").agg(F.max(F.col("start") + F.col("size")).alias("next_offset"))
-    ends.coalesce(1).write.mode("append").parquet(f"{path}/{_NEXT_OFFSETS}")
+    ends.coalesce(1).write.mode(mode).parquet(f"{path}/{_NEXT_OFFSETS}{part}")
     numbered = staged.join(blocks, ["topic", "partition", "block"]).withColumn("offset", F.col("start") + F.col("place") - F.col("first"))
-    numbered.select(*ENVELOPE_SCHEMA.names).write.mode("append").partitionBy("topic").parquet(path)
+    numbered.select(*ENVELOPE_SCHEMA.names).write.mode(mode).partitionBy("topic").parquet(f"{path}{part}")
 
 
-def _next_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """The first free offset of every topic partition of a log, which may not exist yet."""
+def _next_offsets(spark: SparkSession, path: str, batch: int | None = None) -> DataFrame:
+    """The first free offset of every topic partition of a log, which may not exist yet; for a batch, those before it."""
     try:
         taken = spark.read.parquet(f"{path}/{_NEXT_OFFSETS}")
+        taken = taken if batch is None or "batch" not in taken.columns else taken.where(F.col("batch") < batch)
     except AnalysisException:
         try:
             taken = read_envelope(spark, path).withColumn("next_offset", F.col("offset") + 1)
