@@ -253,3 +253,20 @@ def test_no_record_is_lost_whatever_the_order_of_files(spark, sf001, scratch_dir
     got = runner.read_sink(spark, f"{scratch_dir}/out")
     want = raw.select("topic", "partition", "offset").distinct()
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_delivered_records_are_kept_as_few_ranges(spark, scratch_dir):
+    """Many batches, the last of them late ones and copies: one range for each block, and nothing lost or doubled."""
+    source, order = f"{scratch_dir}/in", [*range(0, 8), *range(10, 14), 8, 9]
+    batches = [[("t", 0, 5 * i + k, "k", "v", BASE_MS) for k in range(5)] for i in order] + [[("t", 0, 3, "k", "v", BASE_MS), ("t", 1, 1 << 20, "k", "v", BASE_MS)]]
+    for rows in batches:
+        spark.createDataFrame(envelope_rows(rows), ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    query = run_topic_stream(
+        read_topic(spark, source, streaming=True, max_files_per_trigger=1),
+        lambda new: {"output": new.select("topic", "partition", "offset")}, {"output": f"{scratch_dir}/out"}, f"{scratch_dir}/checkpoint",
+    )
+    run_to_end(query)
+    got = sorted((r.partition, r.offset) for r in read_sink(spark, f"{scratch_dir}/out").collect())
+    assert got == [(0, i) for i in range(70)] + [(1, 1 << 20)]
+    last = spark.read.parquet(f"{scratch_dir}/checkpoint/delivered/batch={len(batches) - 1}")
+    assert sorted(tuple(r) for r in last.collect()) == [("t", 0, 0, 69), ("t", 1, 1 << 20, 1 << 20)]

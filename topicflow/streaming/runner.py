@@ -5,8 +5,9 @@ Each micro-batch goes through ``foreachBatch``:
 1. Records that an earlier batch has delivered are dropped. A record above its
    topic partition's high-water mark is new. One at or below it may be a
    re-read copy, or may come from a file that was read late; it is looked up
-   among the record ids of earlier batches. Marks and ids are stored beside the
-   checkpoint as ``offsets/batch=N`` and ``delivered/batch=N``.
+   among the ranges of offsets that earlier batches delivered. Marks and ranges
+   are stored beside the checkpoint as ``offsets/batch=N`` and
+   ``delivered/batch=N``, whole for every batch, so only the last one is read.
 2. The job's transform turns the new records into named outputs; copies
    inside one batch are removed there, after narrowing.
 3. Each output is written to ``<sink>/batch=N``, replacing whatever a failed
@@ -22,12 +23,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicflow.schemas import RECORD_ID
-
 Outputs = dict[str, DataFrame]
 _STATE_SCHEMA = T.StructType(
     [
@@ -37,6 +36,9 @@ _STATE_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType()),
     ]
 )
+_RANGES = T.StructType(
+    [*_STATE_SCHEMA.fields[:2], T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]
+)
 # Offset marks are one row per topic partition (tens of bytes each); up to this
 # many are broadcast to the batch, more are joined by a shuffle.
 MAX_TOPIC_PARTITIONS = 100_000
@@ -88,19 +90,34 @@ def _read_state(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame
 
 
 def _delivered(spark: SparkSession, delivered_dir: str, batch_id: int) -> DataFrame | None:
-    """Ids of the records of all batches before this one."""
-    if batch_id == 0:
-        return None
-    fields = [*(f for f in _STATE_SCHEMA if f.name in RECORD_ID), T.StructField("offset", T.LongType()), _STATE_SCHEMA["batch"]]
-    return spark.read.schema(T.StructType(fields)).parquet(delivered_dir).where(F.col("batch") < batch_id)
+    """Ranges of the offsets that all batches before this one delivered."""
+    return None if batch_id == 0 else spark.read.schema(_RANGES).parquet(batch_dir(delivered_dir, batch_id - 1))
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges of offsets, ``low`` to ``high``, with those joined that overlap or touch.
+
+    Ranges never cross a block of a million offsets, so that no topic partition
+    is merged by one task. A range given must lie within a block.
+    """
+    block = ["topic", "partition", _block("low").alias("block")]
+    ordered = Window.partitionBy("topic", "partition", "block").orderBy("low", "high")
+    before = F.max("high").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rows = ranges.select(*block, "low", "high").withColumn("new", F.when(F.col("low") <= before + 1, 0).otherwise(1))
+    rows = rows.withColumn("run", F.sum("new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows.groupBy("topic", "partition", "block", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).select(*_RANGES.names)
+
+
+def _block(offset: str):
+    return F.shiftright(offset, 20)
 
 
 def new_records(batch: DataFrame, marks: DataFrame | None, delivered: DataFrame | None = None) -> DataFrame:
     """Records of ``batch`` that no earlier batch has delivered.
 
-    ``delivered`` holds the ids of earlier records. It is only read when some
-    record lies at or below its partition's mark, and then only in the range of
-    offsets of such records. Without it, all of those count as delivered.
+    ``delivered`` holds the ranges of earlier records. It is only read when some
+    record lies at or below its partition's mark. Without it, all of those
+    count as delivered.
     """
     if marks is None:
         return batch
@@ -113,11 +130,14 @@ def new_records(batch: DataFrame, marks: DataFrame | None, delivered: DataFrame
     if delivered is None:
         return above
     late = joined.where(below).drop("high_offset")
-    low, high = late.agg(F.min("offset"), F.max("offset")).first()
-    if low is None:
+    if late.isEmpty():
         return above
-    seen = delivered.where(F.col("offset").between(low, high)).select(*RECORD_ID)
-    return above.unionByName(late.join(seen, list(RECORD_ID), "left_anti"))
+    ranges = delivered.select(*[F.col(c).alias(f"seen_{c}") for c in _RANGES.names])
+    seen = (
+        (F.col("topic") == F.col("seen_topic")) & (F.col("partition") == F.col("seen_partition"))
+        & (_block("offset") == _block("seen_low")) & F.col("offset").between(F.col("seen_low"), F.col("seen_high"))
+    )
+    return above.unionByName(late.join(ranges, seen, "left_anti"))
 
 
 def run_topic_stream(
@@ -149,7 +169,8 @@ def run_topic_stream(
         batch = batch.persist()
         try:
             previous = _read_state(spark, state_dir, batch_id)
-            fresh = new_records(batch, previous, _delivered(spark, delivered_dir, batch_id))
+            delivered = _delivered(spark, delivered_dir, batch_id)
+            fresh = new_records(batch, previous, delivered)
             prepared = prepare(fresh).persist() if prepare else fresh
             try:
                 for name, out in transform(prepared).items():
@@ -160,7 +181,9 @@ def run_topic_stream(
             finally:
                 if prepare:
                     prepared.unpersist()
-            batch.select(*RECORD_ID).write.mode("overwrite").parquet(batch_dir(delivered_dir, batch_id))
+            ranges = batch.select("topic", "partition", F.col("offset").alias("low"), F.col("offset").alias("high"))
+            ranges = merged_ranges(ranges if delivered is None else ranges.unionByName(delivered))
+            ranges.write.mode("overwrite").parquet(batch_dir(delivered_dir, batch_id))
             marks = batch.select("topic", "partition", F.col("offset").alias("high_offset"))
             if previous is not None:
                 marks = marks.unionByName(previous)
