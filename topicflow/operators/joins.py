@@ -64,6 +64,12 @@ def interval_join(
 
     lhs = _prefixed(left, "l_", key)
     rhs = _prefixed(right, "r_", key)
+    if streaming:
+        # Before rows are copied into bins, so that each record is held once to tell copies.
+        lhs, rhs = lhs.withWatermark(lt, lateness), rhs.withWatermark(rt, lateness)
+        if dedup:
+            lhs = lhs.dropDuplicates([f"l_{c}" for c in RECORD_ID] + [lt])
+            rhs = rhs.dropDuplicates([f"r_{c}" for c in RECORD_ID] + [rt])
     l_ms = F.unix_millis(F.col(lt))
     r_ms = F.unix_millis(F.col(rt))
     if binned:
@@ -75,13 +81,7 @@ def interval_join(
     else:
         lkeys, rkeys = [lk], [rk]
 
-    if streaming:
-        lhs = lhs.withWatermark(lt, lateness)
-        rhs = rhs.withWatermark(rt, lateness)
-        if dedup:
-            lhs = lhs.dropDuplicates([f"l_{c}" for c in RECORD_ID] + [lt] + lkeys[1:])
-            rhs = rhs.dropDuplicates([f"r_{c}" for c in RECORD_ID] + [rt])
-    elif dedup:
+    if dedup and not streaming:
         lhs = _distinct(lhs.repartition(*lkeys), lkeys + [f"l_{c}" for c in RECORD_ID])
         rhs = _distinct(rhs.repartition(*rkeys), rkeys + [f"r_{c}" for c in RECORD_ID])
 

@@ -315,7 +315,8 @@ def branch_by_price_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_by_rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases routed by the ordered rules table, one row per rule set and routed record."""
     rules = load_rules(spark.read.parquet(table_path(tables_dir, "route_rules")))
-    out = rule_routed(purchase_records(spark, tables_dir), rules, on_error=QUARANTINE)
+    sources = None if isinstance(rules, DataFrame) else sorted({r["source_topic"] for r in rules})
+    out = rule_routed(purchase_records(spark, tables_dir, sources), rules, on_error=QUARANTINE)
     return distinct_output(out, ("rule_set", "partition", "offset", "rule_id", "target_topic", "key", "price"), ("rule_set",))
 
 
