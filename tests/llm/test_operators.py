@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from topicflow.llm import (
     arrow_text,
@@ -342,3 +343,20 @@ def test_long_white_space_keeps_its_tokens():
     encode = packing.tokenizer(packing.ranks_file())
     for text in ["a" + " " * 1_000_000 + "word", "\n" * 20_000 + "é", " " * 12_000, "x" + "\t " * 9_000 + "<|endoftext|> y"]:
         assert np.frombuffer(encode(text), "<u4").tolist() == expected.encode(text, add_special_tokens=False).ids
+
+
+def test_tiles_of_one_vector_length_spread_over_tasks(spark):
+    tiles = spark.range(640).selectExpr("id tile", "8 dims", "binary('') ids", "binary('') vectors")
+    pairs = nearest_vectors.tile_pairs(tiles.hint("shuffle_hash"), tiles.limit(3))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put partitions as small as these together
+    try:
+        sizes = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 640 * 3 and max(sizes) < 640 * 3 / 2
+
+
+def test_components_too_large_to_scale_take_no_part(spark):
+    table = spark.createDataFrame([(0, [1.0]), (1, [1.7e308]), (2, [3.0])], "id long, vector array<double>")
+    got = nearest_vectors.top_k(table, table.filter("id = 0"), 5).collect()
+    assert [tuple(r) for r in got] == [(0, 1, 2, 1024 * 3072)]

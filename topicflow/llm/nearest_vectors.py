@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 QUERY_BLOCK = 1024
 SHARD_ROWS = 8192
 FAN_IN = 64
+#: Groups that tiles of one vector length are dealt to; every group gets a copy of the query blocks.
+GROUPS = 32
 _EXACT = 2.0**53
 _PACKED = "tile long, dims int, ids binary, vectors binary"
 
@@ -89,25 +91,32 @@ def _best_of_tile(k: int):
     return best
 
 
+def tile_pairs(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every tile of vectors with every query block of its vector length, spread over tasks also if all have one length."""
+    shards = shards.withColumn("group", F.pmod(F.xxhash64("tile"), F.lit(GROUPS)).cast("int"))
+    blocks = blocks.select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    blocks = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    return shards.join(blocks, ["dims", "group"]).drop("group")
+
+
 def top_k(candidates: DataFrame, queries: DataFrame, k: int, scale: float = 1024.0) -> DataFrame:
     """The k candidates with the highest inner product for each query, ties to the smaller id.
 
     Both tables hold `id` (long) and `vector` (array). Components count as
     floor(scale * x). Vectors that are null or hold null, NaN or infinite
-    components take no part, vectors meet only those of their own length, and a
+    components take no part, nor do those with a component that is infinite once scaled; vectors meet only those of their own length, and a
     query never meets its own id. Returns query_id, rank, vec_id, score; a query
     without candidates has no rows.
     """
 
     def usable(table: DataFrame) -> DataFrame:
-        whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        whole = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < float("inf")))
         cast = table.select(F.col("id").cast("long"), F.col("vector").cast("array<double>").alias("vector"))
         return cast.filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & whole).dropDuplicates(["id"])
 
     shards = usable(candidates).mapInArrow(_pack(SHARD_ROWS, scale), _PACKED)
     blocks = usable(queries).mapInArrow(_pack(QUERY_BLOCK, scale), _PACKED)
-    blocks = blocks.select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    best = shards.join(blocks, "dims").mapInArrow(_best_of_tile(k), "query_id long, vec_id long, score long, tile long")
+    best = tile_pairs(shards, blocks).mapInArrow(_best_of_tile(k), "query_id long, vec_id long, score long, tile long")
     order = [F.desc("score"), F.asc("vec_id")]
     for group in (["query_id", F.pmod("tile", F.lit(FAN_IN))], ["query_id"]):
         best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("rank") <= k)
