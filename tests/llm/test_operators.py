@@ -140,23 +140,63 @@ def shingles(text, n):
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (2, 60)])
 def test_similar_groups_equal_brute_force(documents, words, percent):
     sets = {i: shingles(t, words) for i, t in texts_of(documents).items()}
+    group = linked_groups(sets, percent)
+    got = similarity_join.similar_groups(documents, "doc_id", "text", words, percent).collect()
+    assert {r.doc: (r.size, r.component) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def linked_groups(sets, percent):
+    """The smallest id each set is connected with, by comparing all pairs."""
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    got = similarity_join.similar_groups(documents, "doc_id", "text", words, percent).collect()
-    assert {r.doc: (r.size, r.component) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
+    return group
 
 
-def test_large_groups_are_verified_in_tiles(spark, monkeypatch):
+@pytest.mark.parametrize(("changes", "percent"), [(1, 80), (6, 80), (3, 90)])
+def test_large_groups_are_verified_in_tiles(spark, monkeypatch, changes, percent):
     monkeypatch.setattr(similarity_join, "TILE_DOCUMENTS", 8)
-    base = [f"w{i}" for i in range(60)]
-    texts = [" ".join([*base[:i], "x", *base[i + 1 :]]) for i in range(50)]
+    monkeypatch.setattr(similarity_join, "HUBS", 2)
+    rng = random.Random(changes)
+    texts = []
+    for _ in range(70):
+        words = [f"w{i}" for i in range(90)]
+        for i in rng.sample(range(90), rng.randint(1, changes)):
+            words[i] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(words))
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = similarity_join.similar_groups(documents, "doc_id", "text", 3, 80)
-    assert {r.component for r in got.collect()} == {0}
+    got = similarity_join.similar_groups(documents, "doc_id", "text", 3, percent)
+    assert {r.doc: r.component for r in got.collect()} == linked_groups({i: shingles(t, 3) for i, t in enumerate(texts)}, percent)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90, 100])
+def test_filters_keep_every_linked_pair_and_few_others(percent):
+    rng = np.random.default_rng(percent)
+    sets = [np.unique(rng.zipf(1.3, rng.integers(1, 60)) % 500) for _ in range(60)]
+    sets += [np.unique(np.append(s[rng.random(len(s)) < 0.93], 7)) for s in sets]
+    sets.sort(key=len)
+    tile = similarity_join._Tile(pa.array([s.tolist() for s in sets], pa.list_(pa.int64())), percent)
+    candidates = 0
+    for x, own in enumerate(sets):
+        near = tile.candidates(x, np.arange(len(sets)) < len(sets))
+        alike = [y for y in range(x) if 100 * len(np.intersect1d(own, sets[y])) >= percent * len(np.union1d(own, sets[y]))]
+        assert tile.verified(x, near).tolist() == alike
+        candidates += len(near)
+    assert candidates < len(sets) * (len(sets) - 1) / 2 / 4
+
+
+def test_work_on_a_large_group_of_near_copies_is_in_proportion_to_its_size(spark):
+    def rows(n):
+        groups = spark.range(n).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+        placed = similarity_join._first_tiles(groups)
+        assert placed.groupBy("tile", "low").count().agg(F.max("count")).first()[0] < 2 * similarity_join.TILE_DOCUMENTS
+        assert similarity_join._further_tiles(placed, groups).isEmpty()  # all are connected
+        return placed.count()
+
+    assert rows(100_000) < 11 * rows(10_000)
 
 
 def test_components_of_a_long_chain(spark):

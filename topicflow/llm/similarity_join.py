@@ -6,9 +6,10 @@
 2. The documents left are collapsed to one per set of n-grams. Their n-grams are
    ordered rare-first, and linked documents must share one within their prefixes
    and be of like length, so those lists bound where links can be.
-3. Documents connected through such lists are verified together, in tiles of
-   bounded size, by the exact sizes of their intersections. A tile returns a
-   spanning forest of its links, never all pairs.
+3. Documents connected through such lists meet in tiles of bounded size. There
+   they are joined on their prefixes; length, positional and suffix filters
+   leave few pairs, and each is verified once, by the exact intersection. A tile
+   returns a spanning forest of its links, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ PERCENT = 80
 PACKET_NGRAMS = 1 << 20
 RANGE_BYTES = 24 << 20
 TILE_DOCUMENTS = 1024
+#: About so many documents of a large group are compared with all others of it first.
+HUBS = 64
+#: Ranges of n-grams in which the suffix filter compares what two documents have left.
+SUFFIX_RANGES = 16
 _MESSAGE = "range long, packet long, ngrams binary, counts binary, docs binary"
 
 
@@ -181,43 +187,109 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(lists.join(first, ["ngram", "length"]).select(F.col("doc").alias("a"), "b").distinct())
 
 
+class _Tile:
+    """A join of the documents of one tile on their rarest n-grams, shorter documents first.
+
+    N-grams are numbered rare-first, so two linked documents share one within
+    their prefixes. What a pair shares there bounds what it can share in all:
+    by the n-grams left after the last shared one (positional filter), and by
+    those left in each of a few ranges of numbers (suffix filter).
+    """
+
+    def __init__(self, ngrams: pa.ListArray, percent: int):
+        self.percent = percent
+        self.sizes = np.diff(ngrams.offsets.to_numpy()).astype(np.int64)
+        self.start = np.append(0, np.cumsum(self.sizes))
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        _, code, uses = np.unique(ngrams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        number = np.empty(len(uses), np.int64)
+        number[np.argsort(uses, kind="stable")] = np.arange(len(uses))
+        self.ngram = number[code]
+        self.ngram = self.ngram[np.lexsort((self.ngram, owner))]
+        self.marked = np.zeros(len(uses), bool)
+
+        place = np.arange(len(owner)) - self.start[owner]
+        prefix = self.sizes + percent * -self.sizes // 100 + 1  # the size, less its least share in common, and one
+        entry = np.flatnonzero(place < prefix[owner])
+        self.prefix_start = np.searchsorted(entry, self.start)
+        by_ngram = np.argsort(self.ngram[entry], kind="stable")
+        listed = self.ngram[entry][by_ngram]
+        self.holder, self.place = owner[entry][by_ngram], place[entry][by_ngram]
+        # For each n-gram of a prefix: where its list begins, and how many earlier documents are on it.
+        self.list_start, self.earlier = np.empty(len(entry), np.int64), np.empty(len(entry), np.int64)
+        self.list_start[by_ngram] = np.searchsorted(listed, listed)
+        self.earlier[by_ngram] = np.arange(len(entry)) - np.searchsorted(listed, listed)
+
+        bounds = np.sort(self.ngram)[np.linspace(0, max(0, len(owner) - 1), SUFFIX_RANGES + 1).astype(np.int64)[1:-1]] if len(owner) else []
+        below = [np.bincount(owner[self.ngram < b], minlength=len(self.sizes)) for b in bounds]
+        self.cuts = np.stack([np.zeros_like(self.sizes), *below, self.sizes], axis=1)
+
+    def candidates(self, x: int, allowed: np.ndarray) -> np.ndarray:
+        """Documents before `x` among the `allowed` ones that no filter can tell from a linked one."""
+        own = slice(self.prefix_start[x], self.prefix_start[x + 1])
+        n = self.earlier[own]
+        at = np.arange(n.sum()) + np.repeat(self.list_start[own] - np.cumsum(n) + n, n)
+        holder = self.holder[at]
+        common = np.bincount(holder, minlength=len(self.sizes))
+        last = np.zeros(len(self.sizes), np.int64)
+        last[holder] = np.arange(len(at))  # the last of equal ones stays
+        found = np.flatnonzero((common > 0) & allowed & (100 * self.sizes >= self.percent * self.sizes[x]))
+        i, j = np.repeat(np.arange(len(n)), n)[last[found]] + 1, self.place[at[last[found]]] + 1
+
+        def enough(rest: np.ndarray) -> np.ndarray:
+            return self.linked(x, found, common[found] + rest)
+
+        near = enough(np.minimum(self.sizes[x] - i, self.sizes[found] - j))
+        found, i, j = found[near], i[near], j[near]
+        left = np.diff(np.maximum(self.cuts[x], i[:, None]), axis=1)
+        right = np.diff(np.maximum(self.cuts[found], j[:, None]), axis=1)
+        return found[enough(np.minimum(left, right).sum(axis=1))]
+
+    def linked(self, x: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Whether `x` and each of the others are alike if they have so many n-grams in common."""
+        return 100 * common >= self.percent * (self.sizes[x] + self.sizes[others] - common)
+
+    def verified(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that are linked with `x`, by the exact sizes of the intersections."""
+        if not len(others):
+            return others
+        own = self.ngram[self.start[x] : self.start[x + 1]]
+        self.marked[own] = True
+        n = self.sizes[others]
+        ends = np.cumsum(n)
+        common = np.add.reduceat(self.marked[self.ngram[np.arange(ends[-1]) + np.repeat(self.start[others] - ends + n, n)]], ends - n, dtype=np.int64)
+        self.marked[own] = False
+        return others[self.linked(x, others, common)]
+
+
 def _links(percent: int):
-    """Spanning forest of the links within a tile, or between its two parts."""
+    """Spanning forest of the links within a tile, or between its two parts.
+
+    A pair is verified once at most, and not at all if its documents are
+    connected already (`known`) or have met in another tile (equal `met`).
+    """
 
     def linked(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         across = key[1].as_py() != key[2].as_py()
-        tile = pa.Table.from_batches(batches)
-        docs, part = tile.column("doc").to_numpy(), tile.column("part").to_numpy()
-        sets = tile.column("ngrams").combine_chunks()
-        sizes = np.diff(sets.offsets.to_numpy())
-        ngram, owner = sets.flatten().to_numpy(), np.repeat(np.arange(len(docs)), sizes)
-        order = np.argsort(ngram, kind="stable")
-        ngram, owner = ngram[order], owner[order]
-        new = np.append(True, ngram[1:] != ngram[:-1]) if len(ngram) else np.zeros(0, bool)
-        first = np.flatnonzero(new)
-        holders = np.diff(np.append(first, len(ngram)))
-        which = np.cumsum(new) - 1
-        useful = holders[which] > 1
-        by_doc = np.argsort(owner[useful], kind="stable")
-        which, own = which[useful][by_doc], np.searchsorted(owner[useful][by_doc], np.arange(len(docs) + 1))
-        root = np.arange(len(docs))
+        rows = pa.Table.from_batches(batches)
+        rows = rows.take(pa.array(np.lexsort((rows.column("doc").to_numpy(), pc.list_value_length(rows.column("ngrams")).to_numpy()))))
+        docs, part, met, known = (rows.column(c).to_numpy() for c in ("doc", "part", "met", "known"))
+        tile = _Tile(rows.column("ngrams").combine_chunks(), percent)
+        root = np.unique(known, return_inverse=True)[1]
         edges = []
-        for x in range(len(docs)):
-            if across and part[x] != part.min():
-                continue
-            lists = which[own[x] : own[x + 1]]
-            if not len(lists):
-                continue
-            n = holders[lists]
-            at = np.arange(n.sum()) + np.repeat(first[lists] - np.cumsum(n) + n, n)
-            both = np.bincount(owner[at], minlength=len(docs))
-            alike = 100 * both >= percent * (sizes + sizes[x] - both)
-            alike[x] = False
-            for y in np.unique(root[alike], return_index=True)[1]:
-                y = np.flatnonzero(alike)[y]
-                if root[y] != root[x]:
-                    edges.append((docs[x], docs[y]))
-                    root[root == root[y]] = root[x]
+        for x in range(1, len(docs)):
+            allowed = (root != root[x]) & ((met != met[x]) | (met < 0))
+            if across:
+                allowed &= part != part[x]
+            near = tile.candidates(x, allowed)
+            # One document of each connected set first: its link makes the others needless.
+            one = near[np.unique(root[near], return_index=True)[1]]
+            for first in (True, False):
+                others = one if first else np.setdiff1d(near, one)
+                for y in tile.verified(x, others[root[others] != root[x]]):
+                    if root[y] != root[x]:
+                        edges.append((docs[x], docs[y]))
+                        root[root == root[y]] = root[x]
         if edges:
             a, b = np.array(edges, np.int64).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -225,19 +297,69 @@ def _links(percent: int):
     return linked
 
 
-def _verified_links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links (`a`, `b`) that connect the same documents as all links do."""
+def _in_tiles(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    tiles = sets.select("doc", "ngrams").join(small(placed), "doc").groupBy("tile", "low", "high")
+    return stored(tiles.applyInArrow(_links(percent), "a long, b long"), "similar_groups")
+
+
+def _first_tiles(groups: DataFrame) -> DataFrame:
+    """Where each document of the groups is verified first.
+
+    Small groups share tiles. A large one is dealt to several, and some of its
+    documents, its hubs, go to all of them, so that near copies of each other
+    become connected at a cost in proportion to their number.
+    """
     bins = 1 + groups.count() // TILE_DOCUMENTS
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     parts = F.ceil(F.col("members") / TILE_DOCUMENTS).cast("int")
-    placed = (
+    hubs = F.ceil(F.col("members") / HUBS)
+    return (
         groups.join(sizes, "component")
-        .withColumn("tile", F.when(F.col("members") <= TILE_DOCUMENTS, -1 - F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(F.col("component")))
-        .withColumn("part", F.when(parts == 1, 0).otherwise(F.pmod(F.xxhash64("node"), parts)).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(F.col("node").alias("doc"), "tile", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .withColumn("large", parts > 1)
+        .withColumn("home", F.pmod(F.xxhash64("node"), parts).cast("int"))
+        .withColumn("hub", F.col("large") & (F.pmod(F.xxhash64("node", F.lit("hub")), hubs) == 0))
+        .withColumn("low", F.explode(F.when(F.col("hub"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array("home"))))
+        .select(
+            F.col("node").alias("doc"), "component", "large", "home", "hub",
+            F.when(F.col("large"), F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(bins))).alias("tile"),
+            "low", F.col("low").alias("high"), F.lit(0).alias("part"),
+            F.when(F.col("hub") & (F.col("low") > 0), 0).otherwise(-1).alias("met"),  # hubs meet each other in the first tile
+            F.col("node").alias("known"),
+        )
+    )
+
+
+def _further_tiles(placed: DataFrame, connected: DataFrame) -> DataFrame:
+    """Tiles for the pairs of large groups that have not met and are not connected yet.
+
+    Documents of a group's largest connected set need no comparison with each
+    other, only with the rest of the group.
+    """
+    known = connected.select(F.col("node").alias("doc"), F.col("component").alias("known"))
+    left = placed.filter("large and not hub").select("doc", F.col("component").alias("tile"), F.col("home").alias("met")).join(known, "doc", "left")
+    left = left.withColumn("known", F.coalesce("known", "doc"))
+    sets = left.groupBy("tile", "known").agg(F.count("*").alias("n"))
+    largest = sets.groupBy("tile").agg(F.max_by("known", F.struct("n", "known")).alias("largest"), F.max("n").alias("main"), F.sum("n").alias("n"))
+    rest, main = F.ceil((F.col("n") - F.col("main")) / TILE_DOCUMENTS).cast("int"), F.ceil(F.col("main") / TILE_DOCUMENTS).cast("int")
+    deal = F.xxhash64("doc", F.lit("further"))
+    inside = F.col("known") == F.col("largest")
+    return (
+        left.join(largest.filter("n > main"), "tile")
+        .withColumn("part", F.when(inside, rest + F.pmod(deal, main)).otherwise(F.pmod(deal, rest)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, rest - 1).otherwise(rest + main - 1))))
+        .select("doc", "tile", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "met", "known")
     )
-    return sets.select("doc", "ngrams").join(small(placed), "doc").groupBy("tile", "low", "high").applyInArrow(_links(percent), "a long, b long")
+
+
+def _verified_components(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """`node` and `component` of all documents with links, among groups that hold all links."""
+    placed = stored(_first_tiles(groups), "similar_groups")
+    links = _in_tiles(sets, placed.drop("component", "large", "home", "hub"), percent)
+    connected = connected_components(links)
+    further = _further_tiles(placed, connected)
+    if further.isEmpty():
+        return connected
+    return connected_components(links.unionByName(_in_tiles(sets, further, percent)))
 
 
 def similar_groups(documents: DataFrame, key: str, text: str, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -257,7 +379,7 @@ def similar_groups(documents: DataFrame, key: str, text: str, words: int = WORDS
     members = every.select("doc", *prints).join(classes, prints).groupBy("doc").agg(F.min("first").alias("first"))
     first = classes.withColumnRenamed("first", "doc")
     sets = stored(every.join(small(first), ["doc", *prints], "left_semi").dropDuplicates(["doc", *prints]), "similar_groups")
-    linked = connected_components(_verified_links(sets, _candidate_groups(sets, percent), percent))
+    linked = _verified_components(sets, _candidate_groups(sets, percent), percent)
     known = members.join(linked, F.col("first") == F.col("node"), "left").select("doc", F.coalesce("component", "first").alias("component"))
     return profile.join(known, "doc", "left").select("doc", "size", F.coalesce("component", "doc").alias("component"))
 
