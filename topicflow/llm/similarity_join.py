@@ -32,6 +32,7 @@ PERCENT = 80
 PACKET_NGRAMS = 1 << 20
 RANGE_BYTES = 24 << 20
 TILE_DOCUMENTS = 1024
+COPY_PARTS = 1000
 #: About so many documents of a large group are compared with all others of it first.
 HUBS = 64
 #: Ranges of n-grams in which the suffix filter compares what two documents have left.
@@ -375,8 +376,12 @@ def similar_groups(documents: DataFrame, key: str, text: str, words: int = WORDS
     likely = profile.filter("likely").select("doc").distinct()
     every = stored(rows.join(small(likely), "doc").mapInArrow(_sets(words), "doc long, print_a long, print_b long, ngrams array<long>"), "similar_groups")
     prints = ["print_a", "print_b"]
-    classes = every.groupBy(*prints).agg(F.min("doc").alias("first"))
-    members = every.select("doc", *prints).join(classes, prints).groupBy("doc").agg(F.min("first").alias("first"))
+    # Copies of one text are dealt to many parts, so that no task gets all of them.
+    copies = every.select("doc", *prints, F.pmod(F.xxhash64("doc"), F.lit(COPY_PARTS)).alias("copies"))
+    parts = copies.groupBy(*prints, "copies").agg(F.min("doc").alias("first"))
+    classes = parts.groupBy(*prints).agg(F.min("first").alias("first"))
+    firsts = parts.drop("first").join(classes, prints)
+    members = copies.join(firsts, [*prints, "copies"]).groupBy("doc").agg(F.min("first").alias("first"))
     first = classes.withColumnRenamed("first", "doc")
     sets = stored(every.join(small(first), ["doc", *prints], "left_semi").dropDuplicates(["doc", *prints]), "similar_groups")
     linked = _verified_components(sets, _candidate_groups(sets, percent), percent)
